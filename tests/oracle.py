@@ -1,0 +1,72 @@
+"""Comparison of DataFrame results with DuckDB over the same landed tables."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+FEED_TABLES = ("race_schedule", "session_results", "quali_results", "lap_feed", "circuit_info",
+               "driver_lookup")
+
+
+def duck(feed_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in FEED_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(feed_dir, t)}.parquet')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
+    if v is pd.NaT:
+        return None
+    return v
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def rows_of_sql(con, sql: str) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def _sort_key(row):
+    return tuple((x is None, "" if x is None else (str(type(x)), x if not isinstance(x, float) else round(x, 6)))
+                 for x in row)
+
+
+def _close(a, b, rel=1e-9) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False, rel=1e-9):
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    if not ordered:
+        got = sorted(got, key=_sort_key)
+        want = sorted(want, key=_sort_key)
+    for i, (g, w) in enumerate(zip(got, want)):
+        assert len(g) == len(w), f"row {i}: width {len(g)} != {len(w)}"
+        assert all(_close(x, y, rel) for x, y in zip(g, w)), f"row {i}: {g} != {w}"
