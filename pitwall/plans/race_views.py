@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import scalars as X
-from pitwall.plans.curated import CURATED_CTES
+from pitwall.curated_sql import CURATED_CTES
 from pitwall.schemas import RACE_KEY
 
 #: Compound columns of the usage matrix, alphabetical.
