@@ -11,15 +11,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.operators import dimensions as dim
 from pitwall.operators import laps as lap_ops
 from pitwall.operators import models
 from pitwall.operators.positions import position_deltas as _position_deltas
 from pitwall.operators.quality import constraint_violations as _constraint_violations
+from pitwall.operators.stints import segment_stints
+from pitwall.plans import loads
 from pitwall.plans import race_views as views
 from pitwall.plans import reports
 from pitwall.plans.curated import Curated
+from pitwall.session import fresh_work_dir
 from pitwall.sources.feed import Feed
 
 
@@ -239,3 +243,89 @@ def track_pace(spark: SparkSession, feed_dir: str) -> DataFrame:
 def strategy_comparison(spark: SparkSession, feed_dir: str) -> DataFrame:
     c = _curated(spark, feed_dir)
     return models.strategy_comparison(c.stints, c.lap_times)
+
+
+# ---- loads and stored tables ----------------------------------------------------------------
+
+def load_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Drivers, laps and stints per race as a load would store them."""
+    return loads.load_summary(_curated(spark, feed_dir))
+
+
+def season_load(spark: SparkSession, feed_dir: str, store_root: str | None = None,
+                years: Iterable[int] | None = None,
+                formats: Iterable[str] | None = dim.DEFAULT_FORMATS) -> DataFrame:
+    """Full load of the chosen seasons into a curated store; one summary row per loaded race."""
+    root = store_root or fresh_work_dir(spark, "season_load")
+    return loads.season_load(spark, feed_dir, root, years, formats)
+
+
+def race_load(spark: SparkSession, feed_dir: str, store_root: str, series: str, year: int,
+              grand_prix: str) -> DataFrame:
+    """Merge one named race into the tables of an existing store."""
+    return loads.race_load(spark, feed_dir, store_root, series, year, grand_prix)
+
+
+def replace_race_load(spark: SparkSession, feed_dir: str, store_root: str, series: str,
+                      year: int, grand_prix: str) -> DataFrame:
+    """Replacing load of one named race into a store of the replacing loader."""
+    return loads.replace_race_load(spark, feed_dir, store_root, series, year, grand_prix)
+
+
+def late_lap_merge(spark: SparkSession, feed_dir: str, cutoff, store_root: str | None = None) -> DataFrame:
+    """Store the laps landed by ``cutoff``, then merge the later ones race by race."""
+    root = store_root or fresh_work_dir(spark, "late_lap_merge")
+    feed = Feed.load(spark, feed_dir)
+    early = F.col("landed_at") <= F.lit(cutoff)
+    loads.initial_lap_store(spark, root, feed.replace(lap_feed=feed.lap_feed.where(early)))
+    return loads.late_lap_merge(spark, root, feed, feed.lap_feed.where(~early))
+
+
+def report_export(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the two scheduled reports as headed CSV folders; rows written per report."""
+    out = out_dir or fresh_work_dir(spark, "report_export")
+    c = _curated(spark, feed_dir)
+    return loads.export_reports({
+        "tire_strategies": reports.tire_strategies(c.stints, c.race_names, c.driver_names),
+        "undercut_masters": reports.undercut_masters(c.lap_times, c.driver_names),
+    }, out)
+
+
+def fact_roundtrip(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store lap and stint facts split by race, read them back, count rows per table and race."""
+    out = out_dir or fresh_work_dir(spark, "fact_roundtrip")
+    c = _curated(spark, feed_dir)
+    laps = c.lap_times.checkpoint()
+    loads.write_facts(laps, segment_stints(laps), out)
+    return loads.fact_counts(loads.read_facts(spark, out))
+
+
+def schema_catalog(spark: SparkSession, feed_dir: str, store_root: str | None = None) -> DataFrame:
+    """Create the eight curated tables empty and describe them; the landed feed is checked too."""
+    Feed.load(spark, feed_dir)
+    return loads.schema_catalog(spark, store_root or fresh_work_dir(spark, "schema_catalog"))
+
+
+#: Default SQL of ``stored_table_sql``: lap count and mean lap time per race and driver, for
+#: one race when the bound parameters name it, else for every race.
+RACE_PACE_SQL = """
+SELECT l.series, l.year, l.round_number, r.race_name, l.driver_id, d.driver_name,
+       COUNT(*) AS laps, AVG(CAST(l.lap_time AS DOUBLE)) AS avg_lap_time
+FROM lap_times l
+JOIN races r ON r.series = l.series AND r.season_id = l.year AND r.round_number = l.round_number
+JOIN drivers d ON d.driver_id = l.driver_id
+WHERE (:series IS NULL OR l.series = :series) AND (:year IS NULL OR l.year = :year)
+  AND (:round_number IS NULL OR l.round_number = :round_number)
+GROUP BY l.series, l.year, l.round_number, r.race_name, l.driver_id, d.driver_name
+"""
+
+
+def stored_table_sql(spark: SparkSession, feed_dir: str, sql: str = RACE_PACE_SQL,
+                     args: dict | None = None, store_root: str | None = None) -> DataFrame:
+    """Run SQL with bound parameters over stored curated tables (loaded first if no store given)."""
+    if store_root is None:
+        store_root = fresh_work_dir(spark, "stored_table_sql")
+        loads.season_load(spark, feed_dir, store_root)
+    bound = {"series": None, "year": None, "round_number": None}
+    bound.update(args or {})
+    return loads.stored_table_sql(spark, store_root, sql, bound)

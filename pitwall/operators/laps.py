@@ -77,10 +77,11 @@ def latest_laps(accepted: DataFrame) -> DataFrame:
 def clean_laps_full(laps: DataFrame, schedule: DataFrame, results: DataFrame,
                     checked: DataFrame | None = None) -> DataFrame:
     """Stored lap rows of the full loader: accepted, latest message per lap, times in seconds."""
-    return _full_columns(latest_laps(accepted_laps(laps, schedule, results, checked)))
+    return full_columns(latest_laps(accepted_laps(laps, schedule, results, checked)))
 
 
-def _full_columns(latest: DataFrame) -> DataFrame:
+def full_columns(latest: DataFrame) -> DataFrame:
+    """Stored lap columns of the full loader from latest lap messages (feed columns)."""
     return latest.select(
         "series", "year", F.col("RoundNumber").alias("round_number"),
         F.col("Driver").alias("driver_id"), F.col("LapNumber").cast("int").alias("lap_number"),
