@@ -170,11 +170,12 @@ def driver_list(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def _named_stints(spark, feed_dir, drivers):
     c = _curated(spark, feed_dir)
-    return views.race_stints(c.stints, c.driver_names, drivers)
+    return views.named_stints(c.stints, c.driver_names, drivers)
 
 
 def race_stints(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None) -> DataFrame:
-    return _named_stints(spark, feed_dir, drivers)
+    c = _curated(spark, feed_dir)
+    return views.race_stints(c.stints, c.driver_names, drivers)
 
 
 def race_laps(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None) -> DataFrame:
@@ -184,7 +185,7 @@ def race_laps(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None
 
 def stint_timeline(spark: SparkSession, feed_dir: str,
                    drivers: Sequence[str] | None = None) -> DataFrame:
-    return views.stint_timeline(_named_stints(spark, feed_dir, drivers))
+    return views.stint_timeline(race_stints(spark, feed_dir, drivers))
 
 
 def lap_time_traces(spark: SparkSession, feed_dir: str,

@@ -8,8 +8,10 @@ A lap message is refused when it breaks one of three rules, checked in this orde
 
 Accepted messages collapse to one row per lap, the latest message winning. The two rule
 lookups are small (one row per race, one per driver code) and are broadcast behind a size
-check, so the only shuffle of the lap feed is the grouped collapse, which combines repeats
-map-side.
+check. The accepted messages are hash-partitioned once on ``(race, driver)``: the collapse
+per lap and every later window over a driver's race (stints, position deltas) reuse that one
+exchange. Repeats are about one message in a hundred, so combining them map-side first would
+save little and cost a second shuffle of the largest table.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from pitwall.schemas import FEED_RACE_KEY, LAP_TIMES, SIMPLE_LAP_TIMES
 #: Rule names in the order they are reported.
 LAP_RULES = ("no_lap_number", "unknown_race", "unknown_driver")
 
-LAP_KEY = FEED_RACE_KEY + ["Driver", "LapNumber"]
+DRIVER_RACE_KEY = FEED_RACE_KEY + ["Driver"]
+LAP_KEY = DRIVER_RACE_KEY + ["LapNumber"]
 LAP_VALUES = ["LapTime", "Sector1Time", "Sector2Time", "Sector3Time", "Position", "Compound",
               "TyreLife"]
 
@@ -70,8 +73,8 @@ def accepted_laps(laps: DataFrame, schedule: DataFrame, results: DataFrame,
 
 
 def latest_laps(accepted: DataFrame) -> DataFrame:
-    """One row per lap key from the latest accepted message."""
-    return collapse_messages(accepted, LAP_KEY, last=LAP_VALUES)
+    """One row per lap key from the latest accepted message, partitioned by driver and race."""
+    return collapse_messages(accepted.repartition(*DRIVER_RACE_KEY), LAP_KEY, last=LAP_VALUES)
 
 
 def clean_laps_full(laps: DataFrame, schedule: DataFrame, results: DataFrame,

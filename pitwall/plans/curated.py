@@ -22,6 +22,25 @@ from pitwall.curated_sql import CURATED_CTES
 from pitwall.sources.feed import Feed
 
 
+class _RaceFeed(Feed):
+    """A feed whose race-level tables are restricted lazily to chosen races."""
+
+    RACE_TABLES = ("race_schedule", "session_results", "quali_results", "lap_feed")
+
+    def __init__(self, feed: Feed, only):
+        super().__init__(feed.spark, feed.feed_dir, feed.check, dict(feed._tables))
+        self._base = feed
+        self._only = only
+        self._restricted: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self.RACE_TABLES:
+            return self._base.table(name)
+        if name not in self._restricted:
+            self._restricted[name] = self._only(self._base.table(name))
+        return self._restricted[name]
+
+
 class Curated:
     """Curated tables of a feed: seasons, teams, drivers, races, results, qualifying, laps, stints."""
 
@@ -36,9 +55,7 @@ class Curated:
         def only(df: DataFrame) -> DataFrame:
             return df.join(keys, FEED_RACE_KEY, "left_semi")
 
-        return cls(feed.replace(
-            race_schedule=only(feed.race_schedule), session_results=only(feed.session_results),
-            quali_results=only(feed.quali_results), lap_feed=only(feed.lap_feed)))
+        return cls(_RaceFeed(feed, only))
 
     @classmethod
     def for_formats(cls, feed: Feed, formats: Iterable[str] | None = dim.DEFAULT_FORMATS,

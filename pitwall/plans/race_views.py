@@ -44,12 +44,18 @@ def driver_list(drivers: DataFrame) -> DataFrame:
         F.col("driver_name").asc_nulls_last(), "driver_id")
 
 
+def named_stints(stints: DataFrame, driver_names: DataFrame,
+                 drivers: Sequence[str] | None = None) -> DataFrame:
+    """Stints of the selected drivers with driver names, in no particular order."""
+    s = _select_drivers(stints, drivers).join(driver_names, "driver_id", "inner")
+    return s.select(*RACE_KEY, "driver_id", "driver_name", "stint_number", "tire_compound",
+                    "start_lap", "end_lap", "stint_length", "avg_lap_time")
+
+
 def race_stints(stints: DataFrame, driver_names: DataFrame,
                 drivers: Sequence[str] | None = None) -> DataFrame:
     """Stints with driver names; within a race by start lap, then name and id."""
-    s = _select_drivers(stints, drivers).join(driver_names, "driver_id", "inner")
-    return s.select(*RACE_KEY, "driver_id", "driver_name", "stint_number", "tire_compound",
-                    "start_lap", "end_lap", "stint_length", "avg_lap_time").orderBy(
+    return named_stints(stints, driver_names, drivers).orderBy(
         *RACE_KEY, "start_lap", F.col("driver_name").asc_nulls_last(), "driver_id",
         "stint_number")
 
@@ -127,30 +133,40 @@ def compound_usage(named_stints: DataFrame,
 
 
 def race_kpis(named_stints: DataFrame) -> DataFrame:
-    """Per race highlights: fastest stint, longest stint, most aggressive driver, with labels."""
-    races = named_stints.select(*RACE_KEY).distinct()
-    fast = fastest_stint(named_stints).select(
-        *RACE_KEY, X.name_label("driver_name", "tire_compound").alias("fastest_label"),
-        F.col("avg_lap_time").alias("fastest_avg_lap_time"))
-    long_ = longest_stint(named_stints).select(
-        *RACE_KEY, X.name_label("driver_name", "tire_compound").alias("longest_label"),
-        F.col("stint_length").alias("longest_stint_length"))
-    aggr = most_aggressive(named_stints).select(
-        *RACE_KEY, F.col("driver_name").alias("aggressive_driver"),
-        F.col("avg_stint_length").alias("aggressive_avg_stint_length"))
-    j = races.join(fast, RACE_KEY, "left").join(long_, RACE_KEY, "left").join(aggr, RACE_KEY, "left")
-    return j.select(
-        *RACE_KEY, "fastest_label", "fastest_avg_lap_time",
-        F.when(F.col("fastest_avg_lap_time").isNotNull(),
-               F.format_string("Avg Lap: %.2fs", F.col("fastest_avg_lap_time"))).alias("fastest_text"),
-        "longest_label", "longest_stint_length",
-        F.when(F.col("longest_stint_length").isNotNull(),
-               F.concat(F.col("longest_stint_length").cast("string"), F.lit(" laps")))
-        .alias("longest_text"),
-        "aggressive_driver", "aggressive_avg_stint_length",
-        F.when(F.col("aggressive_avg_stint_length").isNotNull(),
-               F.format_string("Avg stint: %.1f laps", F.col("aggressive_avg_stint_length")))
-        .alias("aggressive_text"))
+    """Per race highlights: fastest stint, longest stint, most aggressive driver, with labels.
+
+    All three picks come from one pass over the stints: a first aggregate per race and driver
+    name keeps that driver's best candidates and stint-length sums, a second per race picks.
+    """
+    fast_key = F.when(F.col("avg_lap_time").isNotNull(), F.struct(
+        F.col("avg_lap_time").alias("o1"), F.col("start_lap").alias("o2"),
+        F.col("driver_name").alias("o3"), F.col("driver_id").alias("o4"),
+        F.col("stint_number").alias("o5"), F.col("tire_compound").alias("c")))
+    long_key = F.struct(
+        (-F.col("stint_length")).alias("o1"), F.col("start_lap").alias("o2"),
+        F.col("driver_name").alias("o3"), F.col("driver_id").alias("o4"),
+        F.col("stint_number").alias("o5"), F.col("tire_compound").alias("c"))
+    per_driver = named_stints.groupBy(*RACE_KEY, "driver_name").agg(
+        F.min(fast_key).alias("fast"), F.min(long_key).alias("long"),
+        F.avg("stint_length").alias("avg_len"))
+    per_race = per_driver.groupBy(*RACE_KEY).agg(
+        F.min("fast").alias("fast"), F.min("long").alias("long"),
+        F.min(F.struct(F.col("avg_len").alias("o1"), F.col("driver_name").alias("o2")))
+        .alias("aggr"))
+    fast_avg = F.col("fast.o1")
+    long_len = -F.col("long.o1")
+    aggr_avg = F.col("aggr.o1")
+    return per_race.select(
+        *RACE_KEY,
+        F.when(F.col("fast").isNotNull(), X.name_label(F.col("fast.o3"), F.col("fast.c")))
+        .alias("fastest_label"),
+        fast_avg.alias("fastest_avg_lap_time"),
+        F.when(fast_avg.isNotNull(), F.format_string("Avg Lap: %.2fs", fast_avg)).alias("fastest_text"),
+        X.name_label(F.col("long.o3"), F.col("long.c")).alias("longest_label"),
+        long_len.alias("longest_stint_length"),
+        F.concat(long_len.cast("string"), F.lit(" laps")).alias("longest_text"),
+        F.col("aggr.o2").alias("aggressive_driver"), aggr_avg.alias("aggressive_avg_stint_length"),
+        F.format_string("Avg stint: %.1f laps", aggr_avg).alias("aggressive_text"))
 
 
 # Reference SQL (DuckDB dialect) of the race views, on top of the curated table expressions.

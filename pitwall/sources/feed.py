@@ -8,8 +8,6 @@ other types is refused with :class:`FeedSchemaError` rather than coerced into NU
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,44 +31,67 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
                check: bool = True) -> DataFrame:
     """Read one landed table with an explicit schema, refusing files that disagree with it.
 
-    For Parquet the check merges the footers of every file (a metadata-only job), so a single
-    odd file among thousands is still caught. Text formats are read with the schema and in
+    For Parquet the check merges the footers of every file (a metadata-only job when the table
+    has several files), so a single odd file among thousands is still caught. Text formats are read with the schema and in
     ``FAILFAST`` mode, which refuses rows that do not parse.
     """
     if fmt == "parquet":
+        df = spark.read.schema(schema).parquet(path)
         if check:
-            found = spark.read.option("mergeSchema", "true").parquet(path).schema
+            files = df.inputFiles()
+            if len(files) > 1:
+                found = spark.read.option("mergeSchema", "true").parquet(path).schema
+            else:
+                found = spark.read.parquet(*files).schema
             if _shape(found) != _shape(schema):
                 raise FeedSchemaError(
                     f"{path}: columns {_shape(found)} differ from declared {_shape(schema)}")
-        return spark.read.schema(schema).parquet(path)
+        return df
     reader = spark.read.schema(schema).option("mode", "FAILFAST")
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.format(fmt).load(path)
 
 
-@dataclass
 class Feed:
-    """The landed feed tables of one landing folder, read lazily with their declared schemas."""
+    """The landed feed tables of one landing folder.
+
+    Each table is read (and its files checked against the declared schema) on first use, so a
+    job pays only for the tables it touches. ``replace`` swaps tables, e.g. for the rows of
+    chosen races.
+    """
 
-    race_schedule: DataFrame
-    session_results: DataFrame
-    quali_results: DataFrame
-    lap_feed: DataFrame
-    circuit_info: DataFrame
-    driver_lookup: DataFrame
+    def __init__(self, spark: SparkSession, feed_dir: str | None = None, check: bool = True,
+                 tables: dict[str, DataFrame] | None = None):
+        self.spark = spark
+        self.feed_dir = feed_dir
+        self.check = check
+        self._tables: dict[str, DataFrame] = dict(tables or {})
 
     @classmethod
     def load(cls, spark: SparkSession, feed_dir: str, check: bool = True) -> "Feed":
-        tables = {
-            name: read_table(spark, table_path(feed_dir, name), schema, check=check)
-            for name, schema in FEED_SCHEMAS.items()
-        }
-        return cls(**tables)
+        return cls(spark, feed_dir, check)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if self.feed_dir is None:
+                raise KeyError(f"feed table {name} was not given")
+            self._tables[name] = read_table(self.spark, table_path(self.feed_dir, name),
+                                            FEED_SCHEMAS[name], check=self.check)
+        return self._tables[name]
+
+    race_schedule = property(lambda self: self.table("race_schedule"))
+    session_results = property(lambda self: self.table("session_results"))
+    quali_results = property(lambda self: self.table("quali_results"))
+    lap_feed = property(lambda self: self.table("lap_feed"))
+    circuit_info = property(lambda self: self.table("circuit_info"))
+    driver_lookup = property(lambda self: self.table("driver_lookup"))
 
     def replace(self, **tables: DataFrame) -> "Feed":
-        """A copy with some tables swapped, e.g. restricted to chosen races."""
-        current = dict(self.__dict__)
-        current.update(tables)
-        return Feed(**current)
+        """A copy with some tables swapped; the others are still read lazily."""
+        unknown = set(tables) - set(FEED_SCHEMAS)
+        if unknown:
+            raise KeyError(f"not feed tables: {sorted(unknown)}")
+        merged = dict(self._tables)
+        merged.update(tables)
+        return Feed(self.spark, self.feed_dir, self.check, merged)
