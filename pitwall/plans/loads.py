@@ -107,7 +107,7 @@ def season_load(spark: SparkSession, feed_dir: str, store_root: str,
     def write(name: str, build, partition_by: Sequence[str] = ()) -> DataFrame:
         if name not in paths:
             paths[name] = store.write(name, build(), version, partition_by)
-        return spark.read.parquet(paths[name])
+        return store.read_path(paths[name])
 
     write("failed_races", lambda: failed)
     write("seasons", lambda: c.seasons)
@@ -119,7 +119,7 @@ def season_load(spark: SparkSession, feed_dir: str, store_root: str,
     stints = write("stints", lambda: segment_stints(laps), RACE_KEY)
     rejects = write("rejected_laps", lambda: c.rejected_laps, RACE_KEY)
     store.publish(version, paths)
-    races = spark.read.parquet(paths["races"])
+    races = store.read_path(paths["races"])
     return load_counts(races, results, laps, stints, rejects).select(*SUMMARY_COLUMNS)
 
 
@@ -308,7 +308,7 @@ def initial_lap_store(spark: SparkSession, store_root: str, feed: Feed) -> None:
     c = Curated(feed)
     version = input_fingerprint([feed.lap_feed], "laps", store.published_version())
     paths = {"lap_times": store.write("lap_times", c.lap_times, version, RACE_KEY)}
-    laps = spark.read.parquet(paths["lap_times"])
+    laps = store.read_path(paths["lap_times"])
     paths["stints"] = store.write("stints", segment_stints(laps), version, RACE_KEY)
     paths["rejected_laps"] = store.write("rejected_laps", c.rejected_laps, version, RACE_KEY)
     store.publish(version, paths)
@@ -325,6 +325,20 @@ def write_facts(laps: DataFrame, stints: DataFrame, root: str, mode: str = "over
          .partitionBy(*RACE_KEY).parquet(f"{root}/{name}"))
 
 
+def clear_races(spark: SparkSession, root: str, races: DataFrame) -> None:
+    """Leave the given races without rows in the stored facts below ``root``.
+
+    Each race partition is overwritten with an empty file, so readers of the table see no rows
+    for it; partitions of other races are untouched. ``races`` is a short list of race keys.
+    """
+    for r in races.select(*RACE_KEY).distinct().collect():
+        for spec in (LAP_TIMES, STINTS):
+            part = (f"{root}/{spec.name}/series={r.series}/year={r.year}"
+                    f"/round_number={r.round_number}")
+            cols = [c for c in spec.schema.fields if c.name not in RACE_KEY]
+            spark.createDataFrame([], T.StructType(cols)).write.mode("overwrite").parquet(part)
+
+
 def read_facts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Read the stored facts back with their declared column order and types."""
     out = {}
@@ -341,18 +355,30 @@ def fact_counts(facts: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+#: CSV options that keep values exactly as they are on the way out and back in.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read an exported report folder back with the report's schema."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+
+
 def export_reports(reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each report as a headed CSV folder ``output_<name>``; count the rows written.
 
-    Reports are top-k results, so each is written as a single file. The counts come from
-    reading the folders back with each report's schema.
+    Reports are top-k results, so each is written as a single file. Values are written as
+    they are (Spark trims surrounding spaces by default, which would change padded names);
+    NULL becomes an empty field. The counts come from reading the folders back with each
+    report's schema.
     """
     spark = next(iter(reports.values())).sparkSession
     counts = []
     for name, df in reports.items():
         path = f"{out_dir}/output_{name}"
-        df.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
-        back = spark.read.schema(df.schema).option("header", True).csv(path)
+        df.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+        back = read_report(spark, path, df.schema)
         counts.append(back.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("report_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()), T.StructField("table_name", T.StringType()),
     T.StructField("path", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("tables", T.StringType()),
+    T.StructField("tables", T.StringType()), T.StructField("schema", T.StringType()),
 ])
 
 
@@ -64,7 +64,8 @@ class CuratedStore:
 
     def _append(self, log: str, rows: list[dict]) -> None:
         seq = time.time_ns()
-        data = [dict({"tables": None, "path": None, "table_name": None}, seq=seq, **r) for r in rows]
+        blank = {"tables": None, "path": None, "table_name": None, "schema": None}
+        data = [dict(blank, seq=seq, **r) for r in rows]
         (self.spark.createDataFrame(data, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self._log(log)))
 
@@ -84,6 +85,11 @@ class CuratedStore:
                 out[r.table_name] = (r.seq, r.path)
         return {k: v[1] for k, v in out.items()}
 
+    def _schemas(self) -> dict[str, T.StructType]:
+        """Schema of every written table folder, by folder."""
+        return {r.path: T.StructType.fromJson(json.loads(r.schema))
+                for r in self._read_log("_progress") if r.schema}
+
     def published(self) -> dict[str, str]:
         """Table folders of the latest complete publication (empty before the first load)."""
         rows = self._read_log("_published")
@@ -105,7 +111,8 @@ class CuratedStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._append("_progress", [{"version": version, "table_name": table, "path": path}])
+        self._append("_progress", [{"version": version, "table_name": table, "path": path,
+                                    "schema": df.schema.json()}])
         return path
 
     def publish(self, version: str, tables: dict[str, str]) -> None:
@@ -115,9 +122,15 @@ class CuratedStore:
         self._append("_published", [{"version": version, "tables": json.dumps(current)}])
 
     def read(self, table: str) -> DataFrame:
-        """The published version of a table."""
+        """The published version of a table, read with the schema it was written with."""
         path = self.published()[table]
-        return self.spark.read.parquet(path)
+        return self.read_path(path)
+
+    def read_path(self, path: str) -> DataFrame:
+        schema = self._schemas().get(path)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        df = reader.parquet(path)
+        return df.select(*schema.fieldNames()) if schema is not None else df
 
     def has(self, table: str) -> bool:
         return table in self.published()
