@@ -23,6 +23,7 @@ from pitwall.plans import loads
 from pitwall.plans import race_views as views
 from pitwall.plans import reports
 from pitwall.plans.curated import Curated
+from pitwall.schemas import FEED_SCHEMAS
 from pitwall.session import fresh_work_dir
 from pitwall.sources.feed import Feed
 
@@ -302,9 +303,12 @@ def fact_roundtrip(spark: SparkSession, feed_dir: str, out_dir: str | None = Non
 
 
 def schema_catalog(spark: SparkSession, feed_dir: str, store_root: str | None = None) -> DataFrame:
-    """Create the eight curated tables empty and describe them; the landed feed is checked too."""
-    Feed.load(spark, feed_dir)
-    return loads.schema_catalog(spark, store_root or fresh_work_dir(spark, "schema_catalog"))
+    """Create the eight curated tables empty and describe them, after checking every landed
+    feed table against its declared schema (a differing file is refused)."""
+    feed = Feed.load(spark, feed_dir)
+    landed = {name: feed.table(name) for name in FEED_SCHEMAS}
+    catalog = loads.schema_catalog(spark, store_root or fresh_work_dir(spark, "schema_catalog"))
+    return catalog.unionByName(loads.feed_catalog(spark, landed))
 
 
 #: Default SQL of ``stored_table_sql``: lap count and mean lap time per race and driver, for

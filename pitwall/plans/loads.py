@@ -321,7 +321,7 @@ def initial_lap_store(spark: SparkSession, store_root: str, feed: Feed) -> None:
 def write_facts(laps: DataFrame, stints: DataFrame, root: str, mode: str = "overwrite") -> None:
     """Write lap and stint facts split by race (dynamic partition overwrite of present races)."""
     for name, df in (("lap_times", laps), ("stints", stints)):
-        (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        (df.repartition(*RACE_KEY).write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy(*RACE_KEY).parquet(f"{root}/{name}"))
 
 
@@ -404,6 +404,16 @@ def schema_catalog(spark: SparkSession, store_root: str, version: str = "empty")
     return spark.createDataFrame(rows, schema)
 
 
+def feed_catalog(spark: SparkSession, landed: dict[str, DataFrame]) -> DataFrame:
+    """Catalog rows of the landed feed tables, in the shape of ``schema_catalog``."""
+    rows = [(f"feed.{name}", i + 1, f.name, f.dataType.simpleString(), False,
+             False, None, None)
+            for name, df in landed.items() for i, f in enumerate(df.schema.fields)]
+    schema = ("table_name string, position int, column_name string, data_type string, "
+              "is_key boolean, not_null boolean, max_length int, references_column string")
+    return spark.createDataFrame(rows, schema)
+
+
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)

@@ -13,6 +13,9 @@ previous complete set or the new one, never a mix. Nothing is ever deleted or ov
 place except by :meth:`CuratedStore.replace_races`, which replaces whole race partitions of a
 fact table with Spark's dynamic partition overwrite.
 
+Partitioned tables are hash-partitioned on their partition columns before writing, so each
+race folder receives one file instead of one per writing task.
+
 A stopped load leaves at most some unpublished attempt folders behind; a restarted load with
 the same version finds the finished tables in ``_progress`` and writes only the rest.
 """
@@ -57,6 +60,7 @@ class CuratedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._logs: dict[str, list] = {}
 
     # logs ------------------------------------------------------------------------------------
     def _log(self, name: str) -> str:
@@ -68,14 +72,19 @@ class CuratedStore:
         data = [dict(blank, seq=seq, **r) for r in rows]
         (self.spark.createDataFrame(data, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self._log(log)))
+        self._logs.pop(log, None)
 
     def _read_log(self, log: str) -> list:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self._log(log)).collect()
-        except Exception as e:  # the log does not exist yet
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return []
-            raise
+        """Rows of a log (a handful per load); re-read after this instance appends to it."""
+        if log not in self._logs:
+            try:
+                self._logs[log] = self.spark.read.schema(_LOG_SCHEMA).json(self._log(log)).collect()
+            except Exception as e:  # the log does not exist yet
+                if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+                    self._logs[log] = []
+                else:
+                    raise
+        return self._logs[log]
 
     def written(self, version: str) -> dict[str, str]:
         """Tables already written for ``version`` (by this or an earlier, stopped run)."""
@@ -107,6 +116,8 @@ class CuratedStore:
               partition_by: Sequence[str] = ()) -> str:
         """Write one table version to a fresh folder and record it as written."""
         path = f"{self.root}/tables/{table}/{version}-{uuid.uuid4().hex[:8]}"
+        if partition_by:
+            df = df.repartition(*partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -141,6 +152,6 @@ class CuratedStore:
         Partitions of other races are untouched (dynamic partition overwrite).
         """
         path = self.published()[table]
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(path))
 

@@ -85,8 +85,10 @@ class LapBatchMerger:
     def __init__(self, store_root: str, schedule: DataFrame, results: DataFrame,
                  track_compound_pace: bool = True):
         self.paths = _paths(store_root)
-        self.schedule = schedule
-        self.results = results
+        # Only the race keys and driver codes of the fixed inputs are used; keep them cached
+        # so each micro-batch does not recompute them.
+        self.schedule = schedule.select(*FEED_RACE_KEY).distinct().cache()
+        self.results = results.select("Abbreviation").distinct().cache()
         self.track_compound_pace = track_compound_pace
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
