@@ -56,6 +56,18 @@ def _count_by_race(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy(*RACE_KEY).agg(F.count(F.lit(1)).alias(name))
 
 
+def load_report(c: Curated, failed: DataFrame) -> DataFrame:
+    """One row per load: drivers the lookup enriched, drivers loaded, races left out."""
+    matched = c.loaded_drivers.join(c.feed.driver_lookup.select("driver_id").distinct(),
+                                    "driver_id", "left_semi")
+    tagged = (matched.select(F.lit("enriched").alias("k"))
+              .unionByName(c.loaded_drivers.select(F.lit("loaded").alias("k")))
+              .unionByName(failed.select(F.lit("failed").alias("k"))))
+    return tagged.agg(*[F.count(F.when(F.col("k") == tag, 1)).alias(name) for tag, name in (
+        ("enriched", "drivers_enriched"), ("loaded", "drivers_loaded"),
+        ("failed", "races_failed"))])
+
+
 def load_counts(races: DataFrame, results: DataFrame, laps: DataFrame, stints: DataFrame,
                 rejects: DataFrame | None = None) -> DataFrame:
     """Per race of ``races``: rows in results, laps, stints (and rejects), 0 when none."""
@@ -114,6 +126,7 @@ def season_load(spark: SparkSession, feed_dir: str, store_root: str,
     write("teams", lambda: c.teams)
     write("races", lambda: c.races)
     write("drivers", lambda: c.drivers)
+    write("load_report", lambda: load_report(c, failed))
     results = write("race_results", lambda: c.race_results)
     laps = write("lap_times", lambda: c.lap_times, RACE_KEY)
     stints = write("stints", lambda: segment_stints(laps), RACE_KEY)
@@ -134,7 +147,7 @@ def find_race(schedule: DataFrame, series: str, year: int, grand_prix: str) -> D
 
 
 def _publish_race_load(spark, store, version, tables: dict[str, DataFrame],
-                       facts: dict[str, DataFrame]) -> None:
+                       facts: dict[str, DataFrame], races: DataFrame) -> None:
     done = store.written(version)
     paths = {}
     for name, df in tables.items():
@@ -142,7 +155,7 @@ def _publish_race_load(spark, store, version, tables: dict[str, DataFrame],
     published = store.published()
     for name, rows in facts.items():
         if name in published:
-            store.replace_races(name, rows.checkpoint(), RACE_KEY)
+            store.replace_races(name, rows.checkpoint(), RACE_KEY, races)
         else:
             paths[name] = done.get(name) or store.write(name, rows, version, RACE_KEY)
     store.publish(version, paths)
@@ -154,8 +167,7 @@ def race_load(spark: SparkSession, feed_dir: str, store_root: str, series: str,
     feed = Feed.load(spark, feed_dir)
     store = CuratedStore(spark, store_root)
     race = find_race(feed.race_schedule, series, year, grand_prix)
-    keys = race.collect()
-    if not keys:
+    if race.isEmpty():
         return spark.createDataFrame([], _summary_schema())
     c = Curated.for_races(feed, race)
     cur = {t: (store.read(t) if store.has(t) else None)
@@ -172,7 +184,8 @@ def race_load(spark: SparkSession, feed_dir: str, store_root: str, series: str,
     facts = {"lap_times": laps, "stints": segment_stints(laps), "rejected_laps": c.rejected_laps}
     version = input_fingerprint([feed.race_schedule, feed.session_results, feed.lap_feed],
                                 "race_load", series, year, grand_prix, store.published_version())
-    _publish_race_load(spark, store, version, tables, facts)
+    _publish_race_load(spark, store, version, tables, facts,
+                       race.withColumnRenamed("RoundNumber", "round_number"))
     races = store.read("races").join(race.withColumnRenamed("year", "season_id")
                                      .withColumnRenamed("RoundNumber", "round_number"),
                                      ["series", "season_id", "round_number"], "left_semi")
@@ -241,7 +254,7 @@ def replace_race_load(spark: SparkSession, feed_dir: str, store_root: str, serie
     store = CuratedStore(spark, store_root)
     race = find_race(feed.race_schedule, series, year, grand_prix)
     schema = "series string, year int, round_number int, driver_count bigint, lap_count bigint"
-    if not race.collect():
+    if race.isEmpty():
         return spark.createDataFrame([], schema)
     c = Curated.for_races(feed, race)
     new = replacing_tables(c.feed)
@@ -253,7 +266,8 @@ def replace_race_load(spark: SparkSession, feed_dir: str, store_root: str, serie
     version = input_fingerprint([feed.race_schedule, feed.session_results, feed.lap_feed],
                                 "replace_race_load", series, year, grand_prix,
                                 store.published_version())
-    _publish_race_load(spark, store, version, tables, {"lap_times": laps})
+    _publish_race_load(spark, store, version, tables, {"lap_times": laps},
+                       race.withColumnRenamed("RoundNumber", "round_number"))
     only = F.broadcast(race.withColumnRenamed("RoundNumber", "round_number"))
     res = store.read("race_results").join(only, RACE_KEY, "left_semi")
     lap_rows = store.read("lap_times").join(only, RACE_KEY, "left_semi")

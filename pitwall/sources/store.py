@@ -146,12 +146,24 @@ class CuratedStore:
     def has(self, table: str) -> bool:
         return table in self.published()
 
-    def replace_races(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace the race partitions present in ``rows`` of a published fact table in place.
+    def replace_races(self, table: str, rows: DataFrame, partition_by: Sequence[str],
+                      races: DataFrame | None = None) -> None:
+        """Replace race partitions of a published fact table in place.
 
-        Partitions of other races are untouched (dynamic partition overwrite).
+        Partitions present in ``rows`` are overwritten (dynamic partition overwrite); races
+        listed in ``races`` (a few keys, collected) but absent from ``rows`` are left with no
+        rows. Partitions of other races are untouched.
         """
         path = self.published()[table]
-        (rows.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(path))
+        (rows.repartition(*partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+        if races is None:
+            return
+        emptied = races.select(*partition_by).distinct().join(
+            rows.select(*partition_by).distinct(), list(partition_by), "left_anti").collect()
+        schema = self._schemas().get(path)
+        for r in emptied:
+            part = path + "".join(f"/{c}={r[c]}" for c in partition_by)
+            cols = [f for f in schema.fields if f.name not in partition_by]
+            self.spark.createDataFrame([], T.StructType(cols)).write.mode("overwrite").parquet(part)
 

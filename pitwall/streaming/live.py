@@ -108,11 +108,11 @@ class LapBatchMerger:
         merged = collapse_messages(both, lap_ops.LAP_KEY, last=lap_ops.LAP_VALUES).select(
             *lap_ops.LAP_KEY, *lap_ops.LAP_VALUES, F.col("last_load_order").alias("load_order"),
             F.col("last_msg_id").alias("msg_id")).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.repartition(*FEED_RACE_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*FEED_RACE_KEY).parquet(self.paths["state"]))
         if self.track_compound_pace:
             partials = compound_partials(stored_laps(merged)).checkpoint()
-            (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (partials.repartition(*RACE_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*RACE_KEY).parquet(self.paths["partials"]))
 
 
