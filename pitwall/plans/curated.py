@@ -28,7 +28,7 @@ class _RaceFeed(Feed):
     RACE_TABLES = ("race_schedule", "session_results", "quali_results", "lap_feed")
 
     def __init__(self, feed: Feed, only):
-        super().__init__(feed.spark, feed.feed_dir, feed.check, dict(feed._tables))
+        super().__init__(feed.spark, feed.feed_dir, feed.check, dict(feed._tables), feed.fmt)
         self._base = feed
         self._only = only
         self._restricted: dict[str, DataFrame] = {}

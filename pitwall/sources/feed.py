@@ -22,9 +22,9 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def table_path(feed_dir: str, table: str) -> str:
-    """Location of a feed table under a landing folder (``<dir>/<table>.parquet``)."""
-    return os.path.join(feed_dir, f"{table}.parquet")
+def table_path(feed_dir: str, table: str, fmt: str = "parquet") -> str:
+    """Location of a feed table under a landing folder (``<dir>/<table>.<fmt>``)."""
+    return os.path.join(feed_dir, f"{table}.{fmt}")
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
@@ -47,7 +47,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
                 raise FeedSchemaError(
                     f"{path}: columns {_shape(found)} differ from declared {_shape(schema)}")
         return df
-    reader = spark.read.schema(schema).option("mode", "FAILFAST")
+    # The feed's times carry microseconds; Spark's text formats default to milliseconds.
+    reader = (spark.read.schema(schema).option("mode", "FAILFAST")
+              .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.format(fmt).load(path)
@@ -62,22 +64,25 @@ class Feed:
     """
 
     def __init__(self, spark: SparkSession, feed_dir: str | None = None, check: bool = True,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None, fmt: str = "parquet"):
         self.spark = spark
         self.feed_dir = feed_dir
         self.check = check
+        self.fmt = fmt
         self._tables: dict[str, DataFrame] = dict(tables or {})
 
     @classmethod
-    def load(cls, spark: SparkSession, feed_dir: str, check: bool = True) -> "Feed":
-        return cls(spark, feed_dir, check)
+    def load(cls, spark: SparkSession, feed_dir: str, check: bool = True,
+             fmt: str = "parquet") -> "Feed":
+        """The feed landed under ``feed_dir`` as ``parquet``, ``json`` or ``csv``."""
+        return cls(spark, feed_dir, check, fmt=fmt)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             if self.feed_dir is None:
                 raise KeyError(f"feed table {name} was not given")
-            self._tables[name] = read_table(self.spark, table_path(self.feed_dir, name),
-                                            FEED_SCHEMAS[name], check=self.check)
+            self._tables[name] = read_table(self.spark, table_path(self.feed_dir, name, self.fmt),
+                                            FEED_SCHEMAS[name], fmt=self.fmt, check=self.check)
         return self._tables[name]
 
     race_schedule = property(lambda self: self.table("race_schedule"))
@@ -94,4 +99,4 @@ class Feed:
             raise KeyError(f"not feed tables: {sorted(unknown)}")
         merged = dict(self._tables)
         merged.update(tables)
-        return Feed(self.spark, self.feed_dir, self.check, merged)
+        return Feed(self.spark, self.feed_dir, self.check, merged, self.fmt)
