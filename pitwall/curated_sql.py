@@ -1,6 +1,6 @@
-"""Reference SQL of the curated tables, for checking the DataFrame plans with DuckDB."""
+"""DuckDB SQL of the curated tables, for checking the DataFrame plans."""
 
-#: Reference SQL (DuckDB dialect) for the curated tables, as common table expressions over the
+#: DuckDB SQL for the curated tables, as common table expressions over the
 #: landed feed tables registered under their own names. Tests prefix a query's SQL with it and
 #: compare the result with the DataFrame plan.
 # NaN is tested through its text form: DuckDB 2.0 compares some NaN bit patterns as ordinary

@@ -26,6 +26,7 @@ from pitwall.plans.curated import Curated
 from pitwall.schemas import FEED_SCHEMAS
 from pitwall.session import fresh_work_dir
 from pitwall.sources.feed import Feed
+from pitwall.sources.store import CuratedStore
 
 
 def _curated(spark: SparkSession, feed_dir: str) -> Curated:
@@ -295,11 +296,11 @@ def report_export(spark: SparkSession, feed_dir: str, out_dir: str | None = None
 
 def fact_roundtrip(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store lap and stint facts split by race, read them back, count rows per table and race."""
-    out = out_dir or fresh_work_dir(spark, "fact_roundtrip")
+    store = CuratedStore(spark, out_dir or fresh_work_dir(spark, "fact_roundtrip"))
     c = _curated(spark, feed_dir)
     laps = c.lap_times.checkpoint()
-    loads.write_facts(laps, segment_stints(laps), out)
-    return loads.fact_counts(loads.read_facts(spark, out))
+    loads.write_facts(store, laps, segment_stints(laps), "facts")
+    return loads.fact_counts(loads.read_facts(store))
 
 
 def schema_catalog(spark: SparkSession, feed_dir: str, store_root: str | None = None) -> DataFrame:

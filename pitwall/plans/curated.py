@@ -136,7 +136,7 @@ class Curated:
 
 
 
-# Reference SQL of the curated tables, each on top of CURATED_CTES.
+# DuckDB SQL of the curated tables, each on top of CURATED_CTES.
 CLEAN_LAPS_FULL_SQL = CURATED_CTES + "SELECT * FROM c_laps"
 QUARANTINE_LAPS_SQL = CURATED_CTES + "SELECT * FROM c_rejects"
 STINTS_SQL = CURATED_CTES + "SELECT * FROM c_stints"

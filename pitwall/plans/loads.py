@@ -148,17 +148,21 @@ def find_race(schedule: DataFrame, series: str, year: int, grand_prix: str) -> D
 
 def _publish_race_load(spark, store, version, tables: dict[str, DataFrame],
                        facts: dict[str, DataFrame], races: DataFrame) -> None:
+    """Write merged dimensions and the race's facts, then publish them in one step.
+
+    Facts of a stored table become an overlay covering the race, so the other races' folders
+    are neither rewritten nor removed.
+    """
     done = store.written(version)
-    paths = {}
+    paths, overlays = {}, {}
     for name, df in tables.items():
         paths[name] = done.get(name) or store.write(name, df, version)
-    published = store.published()
     for name, rows in facts.items():
-        if name in published:
-            store.replace_races(name, rows.checkpoint(), RACE_KEY, races)
+        if store.has(name):
+            overlays[name] = store.overlay(name, rows, races, RACE_KEY, version)
         else:
             paths[name] = done.get(name) or store.write(name, rows, version, RACE_KEY)
-    store.publish(version, paths)
+    store.publish(version, paths, overlays)
 
 
 def race_load(spark: SparkSession, feed_dir: str, store_root: str, series: str, year: int,
@@ -297,10 +301,14 @@ def late_lap_merge(spark: SparkSession, store_root: str, feed: Feed, late: DataF
     after = c.lap_times.checkpoint()
     stints = segment_stints(after).checkpoint()
     rejects = c.rejected_laps.checkpoint()
-    store.replace_races("lap_times", after, RACE_KEY)
-    store.replace_races("stints", stints, RACE_KEY)
+    version = input_fingerprint([feed.lap_feed, late], "late_lap_merge",
+                                store.published_version())
+    overlays = {"lap_times": store.overlay("lap_times", after, touched_c, RACE_KEY, version),
+                "stints": store.overlay("stints", stints, touched_c, RACE_KEY, version)}
     if store.has("rejected_laps"):
-        store.replace_races("rejected_laps", rejects, RACE_KEY)
+        overlays["rejected_laps"] = store.overlay("rejected_laps", rejects, touched_c, RACE_KEY,
+                                                  version)
+    store.publish(version, overlays=overlays)
     key = LAP_TIMES.key
     vals = [c for c in LAP_TIMES.columns if c not in key]
     b = before.select(*key, F.struct(*vals).alias("_b"))
@@ -332,34 +340,28 @@ def initial_lap_store(spark: SparkSession, store_root: str, feed: Feed) -> None:
 # Fact round trip, report export, schema catalog, SQL over stored tables
 # ---------------------------------------------------------------------------------------------
 
-def write_facts(laps: DataFrame, stints: DataFrame, root: str, mode: str = "overwrite") -> None:
-    """Write lap and stint facts split by race (dynamic partition overwrite of present races)."""
-    for name, df in (("lap_times", laps), ("stints", stints)):
-        (df.repartition(*RACE_KEY).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*RACE_KEY).parquet(f"{root}/{name}"))
+FACT_SPECS = (LAP_TIMES, STINTS)
+
 
+def write_facts(store: CuratedStore, laps: DataFrame, stints: DataFrame, version: str) -> None:
+    """Store lap and stint facts split by race, as new base folders published together."""
+    paths = {spec.name: store.write(spec.name, df.select(*spec.columns), version, RACE_KEY)
+             for spec, df in zip(FACT_SPECS, (laps, stints))}
+    store.publish(version, paths)
 
-def clear_races(spark: SparkSession, root: str, races: DataFrame) -> None:
-    """Leave the given races without rows in the stored facts below ``root``.
 
-    Each race partition is overwritten with an empty file, so readers of the table see no rows
-    for it; partitions of other races are untouched. ``races`` is a short list of race keys.
-    """
-    for r in races.select(*RACE_KEY).distinct().collect():
-        for spec in (LAP_TIMES, STINTS):
-            part = (f"{root}/{spec.name}/series={r.series}/year={r.year}"
-                    f"/round_number={r.round_number}")
-            cols = [c for c in spec.schema.fields if c.name not in RACE_KEY]
-            spark.createDataFrame([], T.StructType(cols)).write.mode("overwrite").parquet(part)
+def rewrite_races(store: CuratedStore, laps: DataFrame, stints: DataFrame, races: DataFrame,
+                  version: str) -> None:
+    """Replace the facts of ``races`` with the given rows; a race without rows ends empty."""
+    overlays = {spec.name: store.overlay(spec.name, df.select(*spec.columns), races, RACE_KEY,
+                                         version)
+                for spec, df in zip(FACT_SPECS, (laps, stints))}
+    store.publish(version, overlays=overlays)
 
 
-def read_facts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def read_facts(store: CuratedStore) -> dict[str, DataFrame]:
     """Read the stored facts back with their declared column order and types."""
-    out = {}
-    for spec in (LAP_TIMES, STINTS):
-        out[spec.name] = spark.read.schema(spec.schema).parquet(f"{root}/{spec.name}").select(
-            *spec.columns)
-    return out
+    return {spec.name: store.read(spec.name).select(*spec.columns) for spec in FACT_SPECS}
 
 
 def fact_counts(facts: dict[str, DataFrame]) -> DataFrame:

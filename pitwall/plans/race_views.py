@@ -169,7 +169,7 @@ def race_kpis(named_stints: DataFrame) -> DataFrame:
         F.format_string("Avg stint: %.1f laps", aggr_avg).alias("aggressive_text"))
 
 
-# Reference SQL (DuckDB dialect) of the race views, on top of the curated table expressions.
+# DuckDB SQL of the race views, on top of the curated table expressions.
 _STINTS_NAMED = """
 SELECT s.*, d.driver_name FROM c_stints s JOIN c_driver_names d USING (driver_id)
 """

@@ -2,22 +2,26 @@
 
 Layout below a store root::
 
-    <root>/tables/<table>/<version>-<attempt>/...   one folder per written table version
-    <root>/_progress/                               append-only log: table versions written
-    <root>/_published/                              append-only log: complete table sets
-
-A load writes every table of its version to a fresh attempt folder, records each finished
-write in ``_progress`` and, once all are written, appends one publication row naming every
-table's folder. Readers resolve tables through the latest publication, so they see either the
-previous complete set or the new one, never a mix. Nothing is ever deleted or overwritten in
-place except by :meth:`CuratedStore.replace_races`, which replaces whole race partitions of a
-fact table with Spark's dynamic partition overwrite.
+    <root>/tables/<table>/<version>-<attempt>/...   immutable folders of table rows
+    <root>/_progress/                               append-only log: folders written
+    <root>/_published/                              append-only log: published table sets
+
+A load writes every table of its version to a fresh folder, records each finished write in
+``_progress`` and, once all are written, appends one publication row naming every table's
+folders. Readers resolve tables through the latest publication, so they see either the
+previous complete set or the new one, never a mix.
+
+Race-level replacement never rewrites or deletes anything: the new rows of the touched races
+go to a fresh *overlay* folder together with the list of races they cover, and the table's
+publication entry gains that overlay. A reader takes each race from the latest overlay that
+covers it, else from the base folder, so an overlay may also leave a race with no rows, and
+untouched races are not rewritten. :meth:`CuratedStore.compact` folds the overlays into a new
+base folder when they pile up.
 
 Partitioned tables are hash-partitioned on their partition columns before writing, so each
-race folder receives one file instead of one per writing task.
-
-A stopped load leaves at most some unpublished attempt folders behind; a restarted load with
-the same version finds the finished tables in ``_progress`` and writes only the rest.
+race folder receives one file instead of one per writing task. Library code never removes a
+file: a stopped load leaves at most some unpublished folders, and a restarted load with the
+same version finds the finished tables in ``_progress`` and writes only the rest.
 """
 
 from __future__ import annotations
@@ -38,6 +42,8 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("tables", T.StringType()), T.StructField("schema", T.StringType()),
 ])
 
+RACE_COLUMNS = ("series", "year", "round_number")
+
 
 def fingerprint(*parts: object) -> str:
     """A short stable digest of parameters and input file lists, used as a version name."""
@@ -95,26 +101,31 @@ class CuratedStore:
         return {k: v[1] for k, v in out.items()}
 
     def _schemas(self) -> dict[str, T.StructType]:
-        """Schema of every written table folder, by folder."""
+        """Schema of every written folder, by folder."""
         return {r.path: T.StructType.fromJson(json.loads(r.schema))
                 for r in self._read_log("_progress") if r.schema}
 
-    def published(self) -> dict[str, str]:
-        """Table folders of the latest complete publication (empty before the first load)."""
+    def _entries(self) -> dict[str, dict]:
         rows = self._read_log("_published")
         if not rows:
             return {}
-        last = max(rows, key=lambda r: r.seq)
-        return json.loads(last.tables)
+        return json.loads(max(rows, key=lambda r: r.seq).tables)
+
+    def published(self) -> dict[str, str]:
+        """Base folder of every table of the latest publication (empty before the first)."""
+        return {k: v["base"] for k, v in self._entries().items()}
 
     def published_version(self) -> str | None:
         rows = self._read_log("_published")
         return max(rows, key=lambda r: r.seq).version if rows else None
 
+    def was_published(self, version: str) -> bool:
+        return any(r.version == version for r in self._read_log("_published"))
+
     # tables ----------------------------------------------------------------------------------
     def write(self, table: str, df: DataFrame, version: str,
               partition_by: Sequence[str] = ()) -> str:
-        """Write one table version to a fresh folder and record it as written."""
+        """Write rows to a fresh folder and record it as written for ``version``."""
         path = f"{self.root}/tables/{table}/{version}-{uuid.uuid4().hex[:8]}"
         if partition_by:
             df = df.repartition(*partition_by)
@@ -126,16 +137,55 @@ class CuratedStore:
                                     "schema": df.schema.json()}])
         return path
 
-    def publish(self, version: str, tables: dict[str, str]) -> None:
-        """Make a complete set of table folders current for readers, in one appended row."""
-        current = self.published()
-        current.update(tables)
+    def overlay(self, table: str, rows: DataFrame, races: DataFrame, keys: Sequence[str],
+                version: str) -> tuple[str, str]:
+        """Write replacement rows for some races of ``table``; publish with :meth:`publish`.
+
+        The overlay covers the races in ``races`` and those in ``rows``; a covered race
+        without rows ends with none.
+        """
+        keys = list(keys)
+        covered = races.select(*keys).unionByName(rows.select(*keys)).distinct()
+        rows_path = self.write(table, rows, version, keys)
+        races_path = self.write(f"{table}.races", covered, version)
+        return rows_path, races_path
+
+    def publish(self, version: str, tables: dict[str, str] | None = None,
+                overlays: dict[str, tuple[str, str]] | None = None) -> None:
+        """Make new base folders and overlays current for readers, in one appended row."""
+        current = self._entries()
+        for name, path in (tables or {}).items():
+            current[name] = {"base": path, "overlays": []}
+        for name, pair in (overlays or {}).items():
+            current[name]["overlays"] = current[name]["overlays"] + [list(pair)]
         self._append("_published", [{"version": version, "tables": json.dumps(current)}])
 
-    def read(self, table: str) -> DataFrame:
-        """The published version of a table, read with the schema it was written with."""
-        path = self.published()[table]
-        return self.read_path(path)
+    def has(self, table: str) -> bool:
+        return table in self._entries()
+
+    def overlay_count(self, table: str) -> int:
+        return len(self._entries()[table]["overlays"])
+
+    def read(self, table: str, keys: Sequence[str] = RACE_COLUMNS) -> DataFrame:
+        """The published rows of a table, each race from the latest overlay covering it.
+
+        The lists of covered races are small (races touched by later loads) and are broadcast.
+        """
+        entry = self._entries()[table]
+        base = self.read_path(entry["base"])
+        if not entry["overlays"]:
+            return base
+        keys = list(keys)
+        levels = None
+        for i, (_, races_path) in enumerate(entry["overlays"], start=1):
+            lv = self.read_path(races_path).select(*keys, F.lit(i).alias("_level"))
+            levels = lv if levels is None else levels.unionByName(lv)
+        winners = F.broadcast(levels.groupBy(*keys).agg(F.max("_level").alias("_level")))
+        out = base.join(winners.select(*keys), keys, "left_anti")
+        for i, (rows_path, _) in enumerate(entry["overlays"], start=1):
+            mine = winners.where(F.col("_level") == i).select(*keys)
+            out = out.unionByName(self.read_path(rows_path).join(mine, keys, "left_semi"))
+        return out
 
     def read_path(self, path: str) -> DataFrame:
         schema = self._schemas().get(path)
@@ -143,27 +193,15 @@ class CuratedStore:
         df = reader.parquet(path)
         return df.select(*schema.fieldNames()) if schema is not None else df
 
-    def has(self, table: str) -> bool:
-        return table in self.published()
-
     def replace_races(self, table: str, rows: DataFrame, partition_by: Sequence[str],
-                      races: DataFrame | None = None) -> None:
-        """Replace race partitions of a published fact table in place.
-
-        Partitions present in ``rows`` are overwritten (dynamic partition overwrite); races
-        listed in ``races`` (a few keys, collected) but absent from ``rows`` are left with no
-        rows. Partitions of other races are untouched.
-        """
-        path = self.published()[table]
-        (rows.repartition(*partition_by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-        if races is None:
-            return
-        emptied = races.select(*partition_by).distinct().join(
-            rows.select(*partition_by).distinct(), list(partition_by), "left_anti").collect()
-        schema = self._schemas().get(path)
-        for r in emptied:
-            part = path + "".join(f"/{c}={r[c]}" for c in partition_by)
-            cols = [f for f in schema.fields if f.name not in partition_by]
-            self.spark.createDataFrame([], T.StructType(cols)).write.mode("overwrite").parquet(part)
-
+                      races: DataFrame | None = None, version: str | None = None) -> None:
+        """Replace the rows of the races in ``rows`` (and in ``races``) of a published table."""
+        version = version or f"replace-{uuid.uuid4().hex[:8]}"
+        pair = self.overlay(table, rows, races if races is not None else rows, partition_by,
+                            version)
+        self.publish(version, overlays={table: pair})
+
+    def compact(self, table: str, partition_by: Sequence[str], version: str) -> None:
+        """Fold a table's overlays into a new base folder (nothing is removed)."""
+        path = self.write(table, self.read(table, partition_by), version, partition_by)
+        self.publish(version, tables={table: path})

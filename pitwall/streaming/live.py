@@ -3,13 +3,12 @@
 The lap feed is read as a file stream with its declared schema. Each micro-batch is merged into
 a stored lap state in ``foreachBatch``:
 
-* messages are checked against the fixed schedule and results; refused ones go to a
-  quarantine folder partitioned by batch id, so replaying a batch after a restart overwrites
-  its own output instead of duplicating it;
+* messages are checked against the fixed schedule and results; refused ones join the stored
+  quarantine of their race, one row per distinct message;
 * accepted messages are collapsed to the latest per lap and merged with the stored state of
-  the races they touch, again keeping the latest message per lap; only those race partitions
-  are rewritten (dynamic partition overwrite). Taking the latest is idempotent, so a replayed
-  batch changes nothing;
+  the races they touch, again keeping the latest message per lap; only those races get new
+  folders (store overlays), and nothing is deleted. A batch replayed after a restart finds
+  its own publication and changes nothing;
 * for the compound pace, exact per race and compound power sums are recomputed for the
   touched races and stored beside the state; the comparison is a small aggregate over them.
 
@@ -30,23 +29,13 @@ from pitwall.operators import laps as lap_ops
 from pitwall.operators.joins import broadcast_if_small
 from pitwall.operators.messages import ORDER_FIELDS, collapse_messages
 from pitwall.schemas import FEED_RACE_KEY, LAP_FEED, LAP_TIMES, RACE_KEY
+from pitwall.sources.store import CuratedStore
 
 STATE_COLUMNS = lap_ops.LAP_KEY + lap_ops.LAP_VALUES + list(ORDER_FIELDS)
 
 
-def _paths(root: str) -> dict[str, str]:
-    root = root.rstrip("/")
-    return {"state": f"{root}/lap_state", "rejects": f"{root}/rejected_laps",
-            "partials": f"{root}/compound_partials", "checkpoint": f"{root}/_checkpoint"}
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
+#: Overlays a stored table may collect before the merger folds them into a new base folder.
+COMPACT_AFTER = 16
 
 
 def _state_schema() -> T.StructType:
@@ -54,6 +43,10 @@ def _state_schema() -> T.StructType:
     return T.StructType([fields[c] for c in STATE_COLUMNS])
 
 
+def _checkpoint_location(root: str) -> str:
+    return f"{root.rstrip('/')}/_stream_checkpoint"
+
+
 def stored_laps(state: DataFrame) -> DataFrame:
     """The public lap table (``clean_laps_full`` columns) of a lap state."""
     return lap_ops.full_columns(state)
@@ -80,11 +73,17 @@ def compound_pace(partials: DataFrame) -> DataFrame:
 
 
 class LapBatchMerger:
-    """``foreachBatch`` function merging micro-batches of lap messages into a stored state."""
+    """``foreachBatch`` function merging micro-batches of lap messages into a stored state.
+
+    The state (latest message per lap), the quarantine and the compound partial sums live in a
+    :class:`~pitwall.sources.store.CuratedStore`. Each batch writes overlays for the races it
+    touches and publishes them in one step named after the batch id; a batch replayed after a
+    restart finds its publication and does nothing.
+    """
 
     def __init__(self, store_root: str, schedule: DataFrame, results: DataFrame,
                  track_compound_pace: bool = True):
-        self.paths = _paths(store_root)
+        self.store_root = store_root
         # Only the race keys and driver codes of the fixed inputs are used; keep them cached
         # so each micro-batch does not recompute them.
         self.schedule = schedule.select(*FEED_RACE_KEY).distinct().cache()
@@ -92,28 +91,45 @@ class LapBatchMerger:
         self.track_compound_pace = track_compound_pace
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
+        store = CuratedStore(batch.sparkSession, self.store_root)
+        version = f"batch-{epoch_id}"
+        if store.was_published(version):
+            return
         checked = lap_ops.checked_laps(batch, self.schedule, self.results).checkpoint()
         rejects = lap_ops.quarantine_laps(batch, self.schedule, self.results, checked)
-        (rejects.withColumn("batch_id", F.lit(epoch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(self.paths["rejects"]))
-
-        accepted = lap_ops.accepted_laps(batch, self.schedule, self.results, checked)
-        incoming = accepted.select(*STATE_COLUMNS)
-        touched = broadcast_if_small(incoming.select(*FEED_RACE_KEY).distinct())
-        old = _read_or_empty(spark, self.paths["state"], _state_schema()).join(
-            touched, FEED_RACE_KEY, "left_semi")
-        both = old.unionByName(incoming)
-        merged = collapse_messages(both, lap_ops.LAP_KEY, last=lap_ops.LAP_VALUES).select(
+        incoming = lap_ops.accepted_laps(batch, self.schedule, self.results, checked).select(
+            *STATE_COLUMNS)
+        touched = broadcast_if_small(
+            incoming.select(*FEED_RACE_KEY).unionByName(
+                rejects.select("series", "year", F.col("round_number").alias("RoundNumber")))
+            .distinct()).checkpoint()
+        touched_c = touched.withColumnRenamed("RoundNumber", "round_number")
+
+        old = (store.read("lap_state", FEED_RACE_KEY).join(touched, FEED_RACE_KEY, "left_semi")
+               if store.has("lap_state") else None)
+        both = incoming if old is None else old.unionByName(incoming)
+        state = collapse_messages(both, lap_ops.LAP_KEY, last=lap_ops.LAP_VALUES).select(
             *lap_ops.LAP_KEY, *lap_ops.LAP_VALUES, F.col("last_load_order").alias("load_order"),
             F.col("last_msg_id").alias("msg_id")).checkpoint()
-        (merged.repartition(*FEED_RACE_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*FEED_RACE_KEY).parquet(self.paths["state"]))
+        old_rej = (store.read("rejected_laps").join(touched_c, RACE_KEY, "left_semi")
+                   if store.has("rejected_laps") else None)
+        rej = (rejects if old_rej is None else old_rej.unionByName(rejects)).dropDuplicates(
+            ["msg_id"]).checkpoint()
+        new = {"lap_state": (state, touched, FEED_RACE_KEY),
+               "rejected_laps": (rej, touched_c, RACE_KEY)}
         if self.track_compound_pace:
-            partials = compound_partials(stored_laps(merged)).checkpoint()
-            (partials.repartition(*RACE_KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*RACE_KEY).parquet(self.paths["partials"]))
+            new["compound_partials"] = (compound_partials(stored_laps(state)).checkpoint(),
+                                        touched_c, RACE_KEY)
+        bases, overlays = {}, {}
+        for name, (rows, races, keys) in new.items():
+            if store.has(name):
+                overlays[name] = store.overlay(name, rows, races, keys, version)
+            else:
+                bases[name] = store.write(name, rows, version, keys)
+        store.publish(version, bases, overlays)
+        for name, (_, _, keys) in new.items():
+            if store.overlay_count(name) >= COMPACT_AFTER:
+                store.compact(name, keys, f"{version}-compact")
 
 
 def start_lap_ingest(spark: SparkSession, source_dir: str, schedule: DataFrame,
@@ -130,7 +146,7 @@ def start_lap_ingest(spark: SparkSession, source_dir: str, schedule: DataFrame,
     stream = reader.parquet(source_dir).select(*[f.name for f in LAP_FEED.fields])
     writer = (stream.writeStream.foreachBatch(
         LapBatchMerger(store_root, schedule, results, track_compound_pace))
-        .option("checkpointLocation", _paths(store_root)["checkpoint"]))
+        .option("checkpointLocation", _checkpoint_location(store_root)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
@@ -138,16 +154,17 @@ def start_lap_ingest(spark: SparkSession, source_dir: str, schedule: DataFrame,
 
 def read_live_laps(spark: SparkSession, store_root: str) -> DataFrame:
     """Current stored lap table of a live ingestion."""
-    return stored_laps(_read_or_empty(spark, _paths(store_root)["state"], _state_schema())
-                       ).select(*LAP_TIMES.columns)
+    store = CuratedStore(spark, store_root)
+    if not store.has("lap_state"):
+        return stored_laps(spark.createDataFrame([], _state_schema()))
+    return stored_laps(store.read("lap_state", FEED_RACE_KEY)).select(*LAP_TIMES.columns)
 
 
 def read_live_rejects(spark: SparkSession, store_root: str) -> DataFrame:
     """Quarantined messages of a live ingestion, one row per distinct message."""
-    df = spark.read.parquet(_paths(store_root)["rejects"]).drop("batch_id")
-    return df.dropDuplicates(["msg_id"])
+    return CuratedStore(spark, store_root).read("rejected_laps")
 
 
 def read_live_compound_pace(spark: SparkSession, store_root: str) -> DataFrame:
     """Current compound comparison of a live ingestion."""
-    return compound_pace(spark.read.parquet(_paths(store_root)["partials"]))
+    return compound_pace(CuratedStore(spark, store_root).read("compound_partials"))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from oracle import assert_same_rows, rows_of_spark
+from sqlcheck import assert_same_rows, rows_of_spark
 from pitwall import jobs
 from pitwall.operators.stints import segment_stints
 from pitwall.plans import loads
@@ -55,29 +55,41 @@ def test_resume_after_stop_equals_uninterrupted(spark, sf0001):
 
 
 def test_fact_roundtrip_rewrite_and_emptied_race(spark, sf0001):
-    root = fresh_work_dir(spark, "test-facts")
+    store = CuratedStore(spark, fresh_work_dir(spark, "test-facts"))
     c = Curated(Feed.load(spark, sf0001))
     laps = c.lap_times.checkpoint()
     stints = segment_stints(laps).checkpoint()
-    loads.write_facts(laps, stints, root)
-    back = loads.read_facts(spark, root)
+    loads.write_facts(store, laps, stints, "v1")
+    back = loads.read_facts(store)
     assert back["lap_times"].schema == laps.schema
     assert_same_rows(rows_of_spark(back["lap_times"]), rows_of_spark(laps))
     assert_same_rows(rows_of_spark(back["stints"]), rows_of_spark(stints))
-    one = laps.select("series", "year", "round_number").distinct().orderBy("series", "year", "round_number").first()
-    cond = ((F.col("series") == one.series) & (F.col("year") == one.year)
-            & (F.col("round_number") == one.round_number))
-    fewer = laps.where(cond & (F.col("lap_number") <= 3))
-    loads.write_facts(fewer, segment_stints(fewer), root)
-    back = loads.read_facts(spark, root)
-    assert back["lap_times"].where(cond).count() == fewer.count()
-    assert back["lap_times"].where(~cond).count() == laps.where(~cond).count()
-    empty_root = fresh_work_dir(spark, "test-facts-empty")
-    loads.write_facts(laps, stints, empty_root)
-    loads.clear_races(spark, empty_root, laps.where(cond).select("series", "year", "round_number").distinct())
-    back = loads.read_facts(spark, empty_root)
-    assert back["lap_times"].where(cond).count() == 0
-    assert back["lap_times"].count() == laps.where(~cond).count()
+    key = ["series", "year", "round_number"]
+    races = laps.select(*key).distinct().orderBy(*key).collect()
+    one, two = races[0], races[1]
+
+    def race(r):
+        return ((F.col("series") == r.series) & (F.col("year") == r.year)
+                & (F.col("round_number") == r.round_number))
+
+    fewer = laps.where(race(one) & (F.col("lap_number") <= 3))
+    loads.rewrite_races(store, fewer, segment_stints(fewer),
+                        laps.where(race(one)).select(*key), "v2")
+    back = loads.read_facts(store)
+    assert_same_rows(rows_of_spark(back["lap_times"].where(race(one))), rows_of_spark(fewer))
+    assert_same_rows(rows_of_spark(back["lap_times"].where(~race(one))),
+                     rows_of_spark(laps.where(~race(one))))
+    nothing = laps.where(F.lit(False))
+    loads.rewrite_races(store, nothing, segment_stints(nothing),
+                        laps.where(race(two)).select(*key), "v3")
+    back = loads.read_facts(store)
+    assert back["lap_times"].where(race(two)).count() == 0
+    assert back["stints"].where(race(two)).count() == 0
+    assert back["lap_times"].where(race(one)).count() == fewer.count()
+    assert back["lap_times"].count() == laps.where(~race(one) & ~race(two)).count() + fewer.count()
+    again = CuratedStore(spark, fresh_work_dir(spark, "test-facts-again"))
+    loads.write_facts(again, laps, stints, "v1")
+    assert_same_rows(rows_of_spark(loads.read_facts(again)["lap_times"]), rows_of_spark(laps))
 
 
 def test_late_lap_merge_ends_equal_to_full_load(spark, sf001):

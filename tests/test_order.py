@@ -1,10 +1,10 @@
-"""Ordered outputs: row order and NULL placement match the reference SQL exactly."""
+"""Ordered outputs: row order and NULL placement match the DuckDB SQL exactly."""
 
 from __future__ import annotations
 
 import pytest
 
-from oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
+from sqlcheck import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from pitwall import jobs
 from pitwall.plans import race_views, reports
 

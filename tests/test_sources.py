@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same_rows, rows_of_spark
+from sqlcheck import assert_same_rows, rows_of_spark
 from pitwall.session import fresh_work_dir
 from pitwall.sources.feed import Feed, FeedSchemaError
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from oracle import assert_same_rows, rows_of_spark
+from sqlcheck import assert_same_rows, rows_of_spark
 from pitwall.plans import reports
 from pitwall.plans.curated import Curated
 from pitwall.session import fresh_work_dir
