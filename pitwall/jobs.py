@@ -1,9 +1,9 @@
 """Runnable jobs: one function per named query, taking a session and a landing folder.
 
 Each job reads the landed feed tables under ``feed_dir`` with their declared schemas, builds the
-curated tables it needs, and returns the result as a lazy DataFrame. Parameters keep the
-defaults of the original reports. Jobs that store tables write below ``work_dir`` when given,
-else below a fresh folder in the session's ``spark.checkpoint.dir``.
+curated tables it needs, and returns the result as a lazy DataFrame. Parameters default to the
+scheduled reports' settings (season 2023, top 10 or 20). Jobs that store tables write below the
+folder they are given, else below a fresh folder in the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
