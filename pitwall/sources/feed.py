@@ -27,6 +27,38 @@ def table_path(feed_dir: str, table: str, fmt: str = "parquet") -> str:
     return os.path.join(feed_dir, f"{table}.{fmt}")
 
 
+def _footer_columns(batches):
+    """Column names in the footer of each Parquet file path (runs inside tasks)."""
+    import pandas as pd
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    for pdf in batches:
+        names = []
+        for path in pdf["path"]:
+            if path.startswith("file:"):
+                fs, local = pafs.LocalFileSystem(), path[len("file:"):]
+            else:
+                fs, local = pafs.FileSystem.from_uri(path)
+            with fs.open_input_file(local) as f:
+                names.append(",".join(pq.read_schema(f).names))
+        yield pd.DataFrame({"path": pdf["path"], "columns": names})
+
+
+def files_with_other_columns(spark: SparkSession, files: list[str],
+                             schema: T.StructType) -> list[str]:
+    """Files whose footer does not list exactly the declared columns, in order.
+
+    The footers are read in parallel, one task per slice of the file list, so the check
+    scales with the number of files rather than running on the driver.
+    """
+    expected = ",".join(schema.fieldNames())
+    listing = spark.createDataFrame([(f,) for f in files], "path string")
+    found = listing.repartition(max(1, min(len(files) // 64, 1024))).mapInPandas(
+        _footer_columns, "path string, columns string")
+    return [r.path for r in found.where(found["columns"] != expected).select("path").collect()]
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                check: bool = True) -> DataFrame:
     """Read one landed table with an explicit schema, refusing files that disagree with it.
@@ -40,7 +72,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         if check:
             files = df.inputFiles()
             if len(files) > 1:
+                # Merging the footers refuses conflicting types; it cannot see a file that
+                # lacks a column, so the column list of every file is checked as well.
                 found = spark.read.option("mergeSchema", "true").parquet(path).schema
+                odd = files_with_other_columns(spark, files, schema)
+                if odd:
+                    raise FeedSchemaError(f"{path}: {len(odd)} file(s) with other columns, "
+                                          f"e.g. {odd[0]}")
             else:
                 found = spark.read.parquet(*files).schema
             if _shape(found) != _shape(schema):

@@ -123,32 +123,40 @@ class CuratedStore:
         return any(r.version == version for r in self._read_log("_published"))
 
     # tables ----------------------------------------------------------------------------------
-    def write(self, table: str, df: DataFrame, version: str,
-              partition_by: Sequence[str] = ()) -> str:
-        """Write rows to a fresh folder and record it as written for ``version``."""
+    def _write_folder(self, table: str, df: DataFrame, version: str,
+                      partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> dict:
         path = f"{self.root}/tables/{table}/{version}-{uuid.uuid4().hex[:8]}"
-        if partition_by:
-            df = df.repartition(*partition_by)
+        if partition_by or cluster_by:
+            df = df.repartition(*(partition_by or cluster_by))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._append("_progress", [{"version": version, "table_name": table, "path": path,
-                                    "schema": df.schema.json()}])
-        return path
+        return {"version": version, "table_name": table, "path": path,
+                "schema": df.schema.json()}
+
+    def write(self, table: str, df: DataFrame, version: str,
+              partition_by: Sequence[str] = ()) -> str:
+        """Write rows to a fresh folder and record it as written for ``version``."""
+        entry = self._write_folder(table, df, version, partition_by)
+        self._append("_progress", [entry])
+        return entry["path"]
 
     def overlay(self, table: str, rows: DataFrame, races: DataFrame, keys: Sequence[str],
                 version: str) -> tuple[str, str]:
         """Write replacement rows for some races of ``table``; publish with :meth:`publish`.
 
         The overlay covers the races in ``races`` and those in ``rows``; a covered race
-        without rows ends with none.
+        without rows ends with none. Overlays are short-lived (until :meth:`compact`), so
+        their rows are clustered by race into a few files rather than split into race
+        folders.
         """
         keys = list(keys)
         covered = races.select(*keys).unionByName(rows.select(*keys)).distinct()
-        rows_path = self.write(table, rows, version, keys)
-        races_path = self.write(f"{table}.races", covered, version)
-        return rows_path, races_path
+        entries = [self._write_folder(table, rows, version, cluster_by=keys),
+                   self._write_folder(f"{table}.races", covered, version)]
+        self._append("_progress", entries)
+        return entries[0]["path"], entries[1]["path"]
 
     def publish(self, version: str, tables: dict[str, str] | None = None,
                 overlays: dict[str, tuple[str, str]] | None = None) -> None:
