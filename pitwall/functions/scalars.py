@@ -17,14 +17,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def not_nan(c: str | Column) -> Column:
-    """The value, with NaN turned into NULL (the feed writes NaN for many missing numbers)."""
-    c = _col(c)
-    return F.when(~F.isnan(c), c)
-
-
 def seconds(c: str | Column) -> Column:
-    """Double seconds to ``decimal(9,3)``; NULL when null, NaN, zero or out of range."""
+    """Double seconds to ``decimal(9,3)``; NULL when null, NaN, zero or out of range.
+
+    The feed writes NaN for many missing numbers, so every numeric rule treats NaN as NULL.
+    """
     c = _col(c)
     return F.when(~F.isnan(c) & (c != 0), c.try_cast(SECONDS))
 

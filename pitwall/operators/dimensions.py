@@ -194,11 +194,6 @@ def enrich_drivers(drivers: DataFrame, lookup: DataFrame) -> DataFrame:
         "team_id", "driver_number")
 
 
-def enrichment_matches(drivers: DataFrame, lookup: DataFrame) -> int:
-    """How many stored drivers the lookup matches (the number enrich_drivers overwrites)."""
-    return drivers.join(lookup.select("driver_id").distinct(), "driver_id", "left_semi").count()
-
-
 def upsert_results(results: DataFrame, schedule: DataFrame,
                    current: DataFrame | None = None) -> DataFrame:
     """Race classifications of scheduled races; a later message changes only the position."""
@@ -241,7 +236,7 @@ def qualifying_load(quali: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "DEFAULT_FORMATS", "RACE_KEY", "assign_keys", "enrich_drivers", "enrichment_matches",
+    "DEFAULT_FORMATS", "RACE_KEY", "assign_keys", "enrich_drivers",
     "ensure_seasons", "ensure_teams", "insert_missing", "merge_upsert", "qualifying_load",
     "race_id_of", "replace_by_key", "replace_results", "restrict_to_scheduled",
     "scheduled_races", "season_schedule", "session_scan", "upsert_drivers", "upsert_races",

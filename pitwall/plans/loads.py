@@ -33,12 +33,6 @@ from pitwall.sources.store import CuratedStore, input_fingerprint
 SUMMARY_COLUMNS = ["series", "year", "round_number", "race_name", "driver_count", "lap_count",
                    "rejected_laps", "stint_count"]
 
-FAILED_RACES = T.StructType([
-    T.StructField("series", T.StringType()), T.StructField("year", T.IntegerType()),
-    T.StructField("round_number", T.IntegerType()), T.StructField("reason", T.StringType()),
-])
-
-
 def _feed_key(races: DataFrame) -> DataFrame:
     return races.select("series", "year", F.col("round_number").alias("RoundNumber"))
 

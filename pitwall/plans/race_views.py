@@ -86,10 +86,10 @@ def lap_time_traces(named_laps: DataFrame) -> DataFrame:
     return named_laps.select(*RACE_KEY, "driver_id", "driver_name", "lap_number", "lap_time")
 
 
-def _pick(df: DataFrame, order: list, fields: list[str], use_max: bool = False) -> DataFrame:
-    agg = F.max if use_max else F.min
+def _pick(df: DataFrame, order: list, fields: list[str]) -> DataFrame:
+    """Per race, the ``fields`` of the row that is smallest in ``order``."""
     packed = F.struct(*order, *[F.col(f).alias(f"v_{f}") for f in fields])
-    return df.groupBy(*RACE_KEY).agg(agg(packed).alias("_p")).select(
+    return df.groupBy(*RACE_KEY).agg(F.min(packed).alias("_p")).select(
         *RACE_KEY, *[F.col(f"_p.v_{f}").alias(f) for f in fields])
 
 
