@@ -8,15 +8,14 @@ from pyspark.sql import SparkSession
 
 #: Settings the jobs are written for: adaptive execution with partition coalescing and skew
 #: handling, ANSI semantics (unreadable feed values go through try_cast, never a failing cast)
-#: and UTC session time. Shuffle partitions are sized by AQE towards the advisory size, so a
-#: cluster sets ``spark.sql.shuffle.partitions`` high (about shuffle bytes / 128 MB for the
-#: lap feed) and lets AQE coalesce; scans split files at ``maxPartitionBytes``.
+#: and UTC session time. AQE coalesces shuffle partitions towards its advisory size (64 MB by
+#: default), so a cluster sets ``spark.sql.shuffle.partitions`` high (about the lap feed's
+#: shuffle bytes / 64 MB) and lets AQE merge small ones; scans split files at
+#: ``spark.sql.files.maxPartitionBytes`` (128 MB by default).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
