@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import dimensions as dim
 from pitwall.operators import laps as lap_ops
 from pitwall.operators import models
+from pitwall.operators.pitstops import pit_stops as _pit_stops
 from pitwall.operators.positions import position_deltas as _position_deltas
 from pitwall.operators.quality import constraint_violations as _constraint_violations
 from pitwall.operators.stints import segment_stints
@@ -122,6 +123,12 @@ def position_deltas(spark: SparkSession, feed_dir: str, timed_only: bool = False
     return _position_deltas(_curated(spark, feed_dir).lap_times, timed_only=timed_only)
 
 
+def pit_stops(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Pit stops of every driver and race, from the pit-lane times of the lap feed."""
+    feed = Feed.load(spark, feed_dir)
+    return _pit_stops(feed.lap_feed, feed.race_schedule, feed.session_results)
+
+
 # ---- reports --------------------------------------------------------------------------------
 
 def shortest_stints(spark: SparkSession, feed_dir: str, season: int = 2023, k: int = 10) -> DataFrame:
