@@ -39,3 +39,9 @@ def test_rule_lookups_are_broadcast(spark, sf001):
     plan = _plan(jobs.clean_laps_full(spark, sf001))
     assert plan.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in plan
+
+
+def test_pit_stops_reuse_the_lap_partitioning(spark, sf001):
+    plan = _plan(jobs.pit_stops(spark, sf001))
+    keyed = [ln for ln in plan.splitlines() if "Exchange hashpartitioning(series" in ln and "Driver" in ln]
+    assert len(keyed) == 1, plan
