@@ -21,7 +21,7 @@ from pitwall.llm.quality_rules import measure
 
 STATISTICS = ("n_words", "n_dup_lines", "symbol_share", "capital_share", "repeat_share",
               "mean_word_chars", "dup_line_share")
-#: Most labelled rows that a model is fitted on, chosen by a hash of their ids.
+#: Labelled rows that a model is fitted on; of more, about as many are chosen by a hash of their ids.
 MAX_LABELLED = 50_000
 #: Scores from this value on count as good quality.
 GOOD = 0.7
@@ -86,8 +86,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: Column,
     rows = counted.select("document.doc_id", *[F.col(f"counts.{c}").cast("double").alias(c)
                                                for c in STATISTICS])
     known = labels.where(~held_out & F.col("quality").isNotNull()).select("doc_id", "quality")
-    sample = (rows.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(max_labelled).toPandas())
+    sample = texts.sampled(rows.join(known, "doc_id"), max_labelled, "doc_id").toPandas()
+    sample = sample.sort_values(["doc_id", *STATISTICS])
     model = fit(sample[list(STATISTICS)].to_numpy(float), sample["quality"].to_numpy(float))
     scored = rows.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                          model.score({c: F.col(c) for c in STATISTICS}).alias("score"))

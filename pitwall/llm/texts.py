@@ -45,6 +45,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def sampled(rows: DataFrame, most: int, *key: str) -> DataFrame:
+    """All rows if there are at most ``most``, else about that many, chosen by a hash of ``key``."""
+    share = most / max(most, rows.count())
+    return rows.where(F.pmod(F.xxhash64(*key), F.lit(1 << 40)) < int(share * (1 << 40)))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that a slice holds about ``max_bytes`` of ``column``, or one row."""
