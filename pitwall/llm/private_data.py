@@ -15,7 +15,6 @@ Missing and empty texts have no spans; repeated rows get equal results; columns
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
