@@ -76,8 +76,10 @@ def upsert_results(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _curated(spark, feed_dir).race_results
 
 
-def qualifying_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return _curated(spark, feed_dir).qualifying_results
+def qualifying_load(spark: SparkSession, feed_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store qualifying times and starting grid per race and driver; the stored rows."""
+    return loads.qualifying_load(spark, feed_dir,
+                                 store_root or fresh_work_dir(spark, "qualifying_load"))
 
 
 def replace_by_key(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -234,9 +236,9 @@ def degradation_exp_fit(spark: SparkSession, feed_dir: str) -> DataFrame:
     return models.degradation_exp_fit(_curated(spark, feed_dir).lap_times)
 
 
-def fuel_corrected_laps(spark: SparkSession, feed_dir: str, sec_per_kg: float = 0.03,
-                        start_kg: float = 110.0) -> DataFrame:
-    """Fuel-corrected lap times; the constants are the caller's (these are typical values)."""
+def fuel_corrected_laps(spark: SparkSession, feed_dir: str, sec_per_kg: float,
+                        start_kg: float) -> DataFrame:
+    """Fuel-corrected lap times, given a time cost per kilogram and the fuel at the start."""
     return models.fuel_corrected_laps(_curated(spark, feed_dir).lap_times, sec_per_kg, start_kg)
 
 

@@ -2,15 +2,15 @@
 
 A lap message is refused when it breaks one of three rules, checked in this order:
 
-* ``no_lap_number``: ``LapNumber`` null, NaN, fractional or below 1;
+* ``no_lap_number``: ``LapNumber`` null, NaN, fractional, below 1 or too large for an integer;
 * ``unknown_race``: its race has no schedule message;
 * ``unknown_driver``: its ``Driver`` is no ``Abbreviation`` of any race result (exact match).
 
 Accepted messages collapse to one row per lap, the latest message winning. The two rule
 lookups are small (one row per race, one per driver code) and are broadcast behind a size
-check. The accepted messages are hash-partitioned once on ``(race, driver)``: the collapse
-per lap and every later window over a driver's race (stints, position deltas) reuse that one
-exchange. Repeats are about one message in a hundred, so combining them map-side first would
+check. The accepted messages are hash-partitioned once by race, which has about a thousand laps
+whatever the size of the feed: the collapse per lap and every later window over a race or a
+driver's race (stints, position deltas, fuel) reuse that one exchange. Repeats are about one message in a hundred, so combining them map-side first would
 save little and cost a second shuffle of the largest table.
 """
 
@@ -44,7 +44,8 @@ def checked_laps(laps: DataFrame, schedule: DataFrame, results: DataFrame) -> Da
     j = laps.join(races, FEED_RACE_KEY, "left").join(codes, "Driver", "left")
     return j.select(
         *laps.columns,
-        (n.isNull() | F.isnan(n) | (n != F.floor(n)) | (n < 1)).alias("no_lap_number"),
+        (n.isNull() | F.isnan(n) | (n != F.floor(n)) | (n < 1) | (n > (1 << 31) - 1))
+        .alias("no_lap_number"),
         F.col("_race_ok").isNull().alias("unknown_race"),
         F.col("_driver_ok").isNull().alias("unknown_driver"))
 
@@ -73,8 +74,8 @@ def accepted_laps(laps: DataFrame, schedule: DataFrame, results: DataFrame,
 
 
 def latest_laps(accepted: DataFrame) -> DataFrame:
-    """One row per lap key from the latest accepted message, partitioned by driver and race."""
-    return collapse_messages(accepted.repartition(*DRIVER_RACE_KEY), LAP_KEY, last=LAP_VALUES)
+    """One row per lap key from the latest accepted message, partitioned by race."""
+    return collapse_messages(accepted.repartition(*FEED_RACE_KEY), LAP_KEY, last=LAP_VALUES)
 
 
 def clean_laps_full(laps: DataFrame, schedule: DataFrame, results: DataFrame,

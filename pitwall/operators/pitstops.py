@@ -1,7 +1,8 @@
 """Pit stops from the lap feed's pit-lane times.
 
 A stop starts on a lap whose latest accepted message has a pit-in time (the in-lap) and ends on
-the first later lap of the same driver with a pit-out time (the out-lap). The time lost is the
+the first later lap of the same driver with a pit-out time (the out-lap). Without one before the next
+in-lap, the stop has no out-lap. The time lost is the
 pit-lane time between the two marks. The window runs per race and driver over the laps already
 partitioned that way by the lap collapse, so it adds no shuffle of the lap feed.
 """
@@ -21,7 +22,7 @@ def pit_stops(laps: DataFrame, schedule: DataFrame, results: DataFrame) -> DataF
     """One row per pit stop: in-lap, out-lap, pit-lane seconds, compounds before and after."""
     acc = lap_ops.accepted_laps(laps, schedule, results)
     latest = lap_ops.collapse_messages(
-        acc.repartition(*lap_ops.DRIVER_RACE_KEY), lap_ops.LAP_KEY,
+        acc.repartition(*lap_ops.FEED_RACE_KEY), lap_ops.LAP_KEY,
         last=["Compound", "PitInTime", "PitOutTime"])
     rows = latest.select(
         "series", "year", F.col("RoundNumber").alias("round_number"),
@@ -33,7 +34,9 @@ def pit_stops(laps: DataFrame, schedule: DataFrame, results: DataFrame) -> DataF
     after = w.rowsBetween(1, Window.unboundedFollowing)
     out_mark = F.struct(F.col("lap_number").alias("lap"), F.col("pit_out").alias("t"),
                         F.col("tire_compound").alias("c"))
-    nxt = F.first(F.when(F.col("pit_out").isNotNull(), out_mark), ignorenulls=True).over(after)
+    marked = F.col("pit_out").isNotNull() | F.col("pit_in").isNotNull()
+    nxt = F.first(F.when(marked, out_mark), ignorenulls=True).over(after)
+    nxt = F.when(nxt["t"].isNotNull(), nxt)
     stops = (rows.withColumn("_out", nxt).where(F.col("pit_in").isNotNull())
              .withColumn("stop_number", F.row_number().over(w).cast("int")))
     return stops.select(

@@ -2,8 +2,8 @@
 
 ``season_load`` is the full loader: every race of the chosen seasons and formats in one set of
 Spark jobs, not a loop over races. Stints are segmented from the lap table as written, so the
-two always agree, and the per-race summary is counted from the written tables. A race whose
-own row breaks a race-level rule is reported in ``failed_races`` and left out; the others load.
+two always agree, and the per-race summary is counted from the written tables. A race without a
+name is reported in ``failed_races`` and left out; the others load.
 
 Every write goes to a versioned folder of :class:`~pitwall.sources.store.CuratedStore` and the
 whole table set is published at once, so a rerun with the same inputs changes nothing and a
@@ -26,24 +26,24 @@ from pitwall.operators.joins import broadcast_if_small
 from pitwall.operators.messages import collapse_messages
 from pitwall.operators.stints import segment_stints
 from pitwall.plans.curated import Curated
-from pitwall.schemas import CURATED, DRIVERS, FEED_RACE_KEY, LAP_TIMES, RACE_KEY, RACES, STINTS, TEAMS
+from pitwall.schemas import (CURATED, DRIVERS, FEED_RACE_KEY, LAP_TIMES, QUALIFYING_RESULTS, RACE_KEY,
+                             RACES, STINTS, TEAMS)
 from pitwall.sources.feed import Feed
-from pitwall.sources.store import CuratedStore, input_fingerprint
+from pitwall.sources.store import CuratedStore, fingerprint, input_fingerprint
 
 SUMMARY_COLUMNS = ["series", "year", "round_number", "race_name", "driver_count", "lap_count",
                    "rejected_laps", "stint_count"]
 
+
 def _feed_key(races: DataFrame) -> DataFrame:
     return races.select("series", "year", F.col("round_number").alias("RoundNumber"))
 
 
 def race_rule_failures(races: DataFrame) -> DataFrame:
-    """Races whose own row cannot be stored: no name, or a name or circuit over 100 characters."""
-    reason = (F.when(F.col("race_name").isNull(), "race_name is NULL")
-              .when(F.length("race_name") > 100, "race_name longer than 100")
-              .when(F.length("circuit_name") > 100, "circuit_name longer than 100"))
-    return races.select("series", F.col("season_id").alias("year"), "round_number",
-                        reason.alias("reason")).where(F.col("reason").isNotNull())
+    """Races whose own row cannot be stored because they have no name."""
+    return races.where(F.col("race_name").isNull()).select(
+        "series", F.col("season_id").alias("year"), "round_number",
+        F.lit("race_name is NULL").alias("reason"))
 
 
 def _count_by_race(df: DataFrame, name: str) -> DataFrame:
@@ -86,48 +86,110 @@ def load_summary(curated: Curated) -> DataFrame:
 # Full season load
 # ---------------------------------------------------------------------------------------------
 
+def merged_dimensions(store: CuratedStore, c: Curated) -> dict[str, DataFrame]:
+    """The stored dimensions and results with those of ``c`` merged in by the upsert rules."""
+    cur = {t: (store.read(t) if store.has(t) else None)
+           for t in ("seasons", "teams", "drivers", "races", "race_results")}
+    schedule, results = c.feed.race_schedule, c.feed.session_results
+    return {
+        "seasons": dim.ensure_seasons(schedule, cur["seasons"]),
+        "teams": dim.ensure_teams(results, cur["teams"]),
+        "drivers": dim.upsert_drivers(results, cur["drivers"]),
+        "races": dim.upsert_races(schedule, cur["races"]),
+        "race_results": dim.upsert_results(results, schedule, cur["race_results"]),
+    }
+
+
+def season_load_version(store: CuratedStore, feed: Feed, years: Sequence[int] | None = None,
+                        formats: Sequence[str] | None = dim.DEFAULT_FORMATS) -> str:
+    """The name of a season load: its files and parameters, and the publication it builds on.
+
+    It is the last publication's own name if that is the same load, which is then complete.
+    """
+    inputs = input_fingerprint(
+        [feed.race_schedule, feed.session_results, feed.lap_feed, feed.driver_lookup],
+        "season_load", sorted(years) if years is not None else None,
+        sorted(formats) if formats is not None else None)
+    last = store.published_version()
+    return last if last and last.startswith(f"{inputs}-") else f"{inputs}-{fingerprint(last)}"
+
+
+def _write_seasons(store: CuratedStore, version: str, c: Curated, races: DataFrame,
+                   failed: DataFrame) -> None:
+    """Write and publish what a season load changes, but for what a stopped run has written."""
+    done = store.written(version)
+    paths: dict[str, str] = {}
+    overlays: dict[str, tuple[str, str]] = {}
+
+    def write(name: str, build) -> None:
+        paths[name] = done.get(name) or store.write(name, build(), version)
+
+    def replace(name: str, build) -> DataFrame:
+        """Facts of the loaded races; those of other races stay."""
+        if not store.has(name):
+            paths[name] = done.get(name) or store.write(name, build(), version,
+                                                        cluster_by=RACE_KEY)
+            return store.read_path(paths[name])
+        overlays[name] = (done[name], done[f"{name}.races"]) if name in done else store.overlay(
+            name, build(), races, RACE_KEY, version)
+        return store.read_path(overlays[name][0])
+
+    write("failed_races", lambda: failed)
+    write("load_report", lambda: load_report(c, failed))
+    for name, rows in merged_dimensions(store, c).items():
+        write(name, lambda rows=rows, name=name: dim.enrich_drivers(rows, c.feed.driver_lookup)
+              if name == "drivers" else rows)
+    laps = replace("lap_times", lambda: c.lap_times)
+    replace("stints", lambda: segment_stints(laps))
+    replace("rejected_laps", lambda: c.rejected_laps)
+    store.publish(version, paths, overlays)
+
+
 def season_load(spark: SparkSession, feed_dir: str, store_root: str,
                 years: Iterable[int] | None = None,
                 formats: Iterable[str] | None = dim.DEFAULT_FORMATS) -> DataFrame:
     """Load the chosen seasons into the store and return one summary row per loaded race.
 
-    Running it again with the same landed files and parameters writes nothing new; running it
-    after a stopped run writes only the tables that run did not finish, then publishes.
+    Dimensions are merged into the stored ones and the loaded races' facts replaced; all other
+    races stay. Running it again with the same landed files and parameters writes nothing new;
+    running it after a stopped run writes only the tables that run did not finish.
     """
     feed = Feed.load(spark, feed_dir)
-    years = sorted(years) if years is not None else None
-    formats = sorted(formats) if formats is not None else None
+    years = list(years) if years is not None else None
+    formats = list(formats) if formats is not None else None
     store = CuratedStore(spark, store_root)
-    version = input_fingerprint(
-        [feed.race_schedule, feed.session_results, feed.lap_feed, feed.driver_lookup],
-        "season_load", years, formats)
+    version = season_load_version(store, feed, years, formats)
 
     listed = dim.season_schedule(feed.race_schedule, formats, years)
     failed = race_rule_failures(Curated.for_races(feed, _feed_key(listed)).races)
-    good = listed.join(failed.select(*RACE_KEY), RACE_KEY, "left_anti")
-    c = Curated.for_races(feed, _feed_key(good))
+    good = listed.join(failed.select(*RACE_KEY), RACE_KEY, "left_anti").select(*RACE_KEY)
+    if not store.was_published(version):
+        _write_seasons(store, version, Curated.for_races(feed, _feed_key(good)), good, failed)
+    return _summary(store, good)
 
-    done = store.written(version)
-    paths = dict(done)
 
-    def write(name: str, build, partition_by: Sequence[str] = ()) -> DataFrame:
-        if name not in paths:
-            paths[name] = store.write(name, build(), version, partition_by)
-        return store.read_path(paths[name])
+def _summary(store: CuratedStore, loaded: DataFrame) -> DataFrame:
+    """Names and stored row counts of the races in ``loaded``."""
+    only = broadcast_if_small(loaded.select(*RACE_KEY))
+    races = store.read("races").join(only.withColumnRenamed("year", "season_id"), RACES.key,
+                                     "left_semi")
+    facts = [store.read(t).join(only, RACE_KEY, "left_semi")
+             for t in ("race_results", "lap_times", "stints", "rejected_laps")]
+    return load_counts(races, *facts).select(*SUMMARY_COLUMNS)
 
-    write("failed_races", lambda: failed)
-    write("seasons", lambda: c.seasons)
-    write("teams", lambda: c.teams)
-    write("races", lambda: c.races)
-    write("drivers", lambda: c.drivers)
-    write("load_report", lambda: load_report(c, failed))
-    results = write("race_results", lambda: c.race_results)
-    laps = write("lap_times", lambda: c.lap_times, RACE_KEY)
-    stints = write("stints", lambda: segment_stints(laps), RACE_KEY)
-    rejects = write("rejected_laps", lambda: c.rejected_laps, RACE_KEY)
-    store.publish(version, paths)
-    races = store.read_path(paths["races"])
-    return load_counts(races, results, laps, stints, rejects).select(*SUMMARY_COLUMNS)
+
+def qualifying_load(spark: SparkSession, feed_dir: str, store_root: str) -> DataFrame:
+    """Store the landed qualifying results, replacing stored rows of the same race and driver."""
+    feed = Feed.load(spark, feed_dir)
+    store = CuratedStore(spark, store_root)
+    name = QUALIFYING_RESULTS.name
+    rows = dim.replace_by_key(store.read(name) if store.has(name) else None,
+                              dim.qualifying_load(feed.quali_results, feed.race_schedule),
+                              QUALIFYING_RESULTS.key)
+    version = input_fingerprint([feed.race_schedule, feed.quali_results], "qualifying_load",
+                                store.published_version())
+    store.publish(version, {name: store.write(name, rows, version, cluster_by=RACE_KEY)})
+    return store.read(name)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -168,32 +230,13 @@ def race_load(spark: SparkSession, feed_dir: str, store_root: str, series: str,
     if race.isEmpty():
         return spark.createDataFrame([], _summary_schema())
     c = Curated.for_races(feed, race)
-    cur = {t: (store.read(t) if store.has(t) else None)
-           for t in ("seasons", "teams", "drivers", "races", "race_results")}
-    tables = {
-        "seasons": dim.ensure_seasons(c.feed.race_schedule, cur["seasons"]),
-        "teams": dim.ensure_teams(c.feed.session_results, cur["teams"]),
-        "drivers": dim.upsert_drivers(c.feed.session_results, cur["drivers"]),
-        "races": dim.upsert_races(c.feed.race_schedule, cur["races"]),
-        "race_results": dim.upsert_results(c.feed.session_results, c.feed.race_schedule,
-                                           cur["race_results"]),
-    }
     laps = c.lap_times.checkpoint()
     facts = {"lap_times": laps, "stints": segment_stints(laps), "rejected_laps": c.rejected_laps}
     version = input_fingerprint([feed.race_schedule, feed.session_results, feed.lap_feed],
                                 "race_load", series, year, grand_prix, store.published_version())
-    _publish_race_load(spark, store, version, tables, facts,
-                       race.withColumnRenamed("RoundNumber", "round_number"))
-    races = store.read("races").join(race.withColumnRenamed("year", "season_id")
-                                     .withColumnRenamed("RoundNumber", "round_number"),
-                                     ["series", "season_id", "round_number"], "left_semi")
-    only = F.broadcast(race.withColumnRenamed("RoundNumber", "round_number"))
-
-    def of_race(t):
-        return store.read(t).join(only, RACE_KEY, "left_semi")
-
-    return load_counts(races, of_race("race_results"), of_race("lap_times"), of_race("stints"),
-                       of_race("rejected_laps")).select(*SUMMARY_COLUMNS)
+    race = race.withColumnRenamed("RoundNumber", "round_number")
+    _publish_race_load(spark, store, version, merged_dimensions(store, c), facts, race)
+    return _summary(store, race)
 
 
 def _summary_schema() -> T.StructType:
@@ -247,7 +290,11 @@ REPLACE_KEYS = {"seasons": ["season_id"], "races": RACES.key, "teams": TEAMS.key
 
 def replace_race_load(spark: SparkSession, feed_dir: str, store_root: str, series: str,
                       year: int, grand_prix: str) -> DataFrame:
-    """Replacing load of one named race; returns its stored result and lap counts."""
+    """Replacing load of one named race; returns its stored result and lap counts.
+
+    Its laps have no sector times. Stints that are stored for the race came from its earlier
+    laps and are taken away.
+    """
     feed = Feed.load(spark, feed_dir)
     store = CuratedStore(spark, store_root)
     race = find_race(feed.race_schedule, series, year, grand_prix)
@@ -260,11 +307,16 @@ def replace_race_load(spark: SparkSession, feed_dir: str, store_root: str, serie
     for name, key in REPLACE_KEYS.items():
         current = store.read(name) if store.has(name) else None
         tables[name] = dim.replace_by_key(current, new[name], key)
-    laps = new["lap_times"].checkpoint()
+    laps = new["lap_times"].select(*[
+        f.name if f.name in new["lap_times"].columns else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in LAP_TIMES.schema]).checkpoint()
+    facts = {"lap_times": laps}
+    if store.has("stints"):
+        facts["stints"] = spark.createDataFrame([], STINTS.schema)
     version = input_fingerprint([feed.race_schedule, feed.session_results, feed.lap_feed],
                                 "replace_race_load", series, year, grand_prix,
                                 store.published_version())
-    _publish_race_load(spark, store, version, tables, {"lap_times": laps},
+    _publish_race_load(spark, store, version, tables, facts,
                        race.withColumnRenamed("RoundNumber", "round_number"))
     only = F.broadcast(race.withColumnRenamed("RoundNumber", "round_number"))
     res = store.read("race_results").join(only, RACE_KEY, "left_semi")
@@ -290,7 +342,8 @@ def late_lap_merge(spark: SparkSession, store_root: str, feed: Feed, late: DataF
     store = CuratedStore(spark, store_root)
     touched = broadcast_if_small(late.select(*FEED_RACE_KEY).distinct())
     touched_c = touched.withColumnRenamed("RoundNumber", "round_number")
-    c = Curated.for_races(feed, touched)
+    # A driver is known by any race's results, so only the laps are restricted.
+    c = Curated(feed.replace(lap_feed=feed.lap_feed.join(touched, FEED_RACE_KEY, "left_semi")))
     before = store.read("lap_times").join(touched_c, RACE_KEY, "left_semi").checkpoint()
     after = c.lap_times.checkpoint()
     stints = segment_stints(after).checkpoint()
@@ -371,8 +424,12 @@ CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an exported report folder back with the report's schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read an exported report folder back with the report's schema.
+
+    Spark takes an empty text for NULL unless another text, here one that never occurs, is said to
+    stand for NULL; an empty field without quotes is NULL all the same.
+    """
+    return spark.read.schema(schema).options(nullValue="\u0001", **CSV_OPTIONS).csv(path)
 
 
 def export_reports(reports: dict[str, DataFrame], out_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ other types is refused with :class:`FeedSchemaError` rather than coerced into NU
 from __future__ import annotations
 
 import os
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,9 +40,9 @@ def _footer_columns(batches):
         names = []
         for path in pdf["path"]:
             if path.startswith("file:"):
-                fs, local = pafs.LocalFileSystem(), path[len("file:"):]
+                fs, local = pafs.LocalFileSystem(), unquote(path[len("file:"):])
             else:
-                fs, local = pafs.FileSystem.from_uri(path)
+                fs, local = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
             with fs.open_input_file(local) as f:
                 names.append(",".join(pq.read_schema(f).names))
         yield pd.DataFrame({"path": pdf["path"], "columns": names})

@@ -36,6 +36,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.operators.joins import broadcast_if_small
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()), T.StructField("table_name", T.StringType()),
     T.StructField("path", T.StringType()), T.StructField("seq", T.LongType()),
@@ -66,7 +68,8 @@ class CuratedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._logs: dict[str, list] = {}
+        self._logs: dict[tuple, list] = {}
+        self._shapes: dict[str, T.StructType] = {}
 
     # logs ------------------------------------------------------------------------------------
     def _log(self, name: str) -> str:
@@ -78,38 +81,44 @@ class CuratedStore:
         data = [dict(blank, seq=seq, **r) for r in rows]
         (self.spark.createDataFrame(data, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self._log(log)))
-        self._logs.pop(log, None)
+        self._logs = {k: v for k, v in self._logs.items() if k[0] != log}
+
+    def _read_log(self, log: str, column: str | None = None, value: str | None = None) -> list:
+        """Rows of a log whose ``column`` is ``value``, or its last row.
 
-    def _read_log(self, log: str) -> list:
-        """Rows of a log (a handful per load); re-read after this instance appends to it."""
-        if log not in self._logs:
+        Only these rows reach the driver, however long the log has become.
+        """
+        key = log, column, value
+        if key not in self._logs:
             try:
-                self._logs[log] = self.spark.read.schema(_LOG_SCHEMA).json(self._log(log)).collect()
+                rows = self.spark.read.schema(_LOG_SCHEMA).json(self._log(log))
             except Exception as e:  # the log does not exist yet
                 if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                    self._logs[log] = []
-                else:
-                    raise
-        return self._logs[log]
+                    return []
+                raise
+            rows = rows.where(F.col(column) == value) if column else rows.orderBy(
+                F.desc("seq")).limit(1)
+            self._logs[key] = rows.collect()
+        return self._logs[key]
 
     def written(self, version: str) -> dict[str, str]:
         """Tables already written for ``version`` (by this or an earlier, stopped run)."""
         out: dict[str, tuple[int, str]] = {}
-        for r in self._read_log("_progress"):
-            if r.version == version and (r.table_name not in out or r.seq > out[r.table_name][0]):
+        for r in self._read_log("_progress", "version", version):
+            if r.table_name not in out or r.seq > out[r.table_name][0]:
                 out[r.table_name] = (r.seq, r.path)
         return {k: v[1] for k, v in out.items()}
 
-    def _schemas(self) -> dict[str, T.StructType]:
-        """Schema of every written folder, by folder."""
-        return {r.path: T.StructType.fromJson(json.loads(r.schema))
-                for r in self._read_log("_progress") if r.schema}
+    def _schema(self, path: str) -> T.StructType:
+        """Schema of a written folder."""
+        if path not in self._shapes:
+            row = self._read_log("_progress", "path", path)[0]
+            self._shapes[path] = T.StructType.fromJson(json.loads(row.schema))
+        return self._shapes[path]
 
     def _entries(self) -> dict[str, dict]:
         rows = self._read_log("_published")
-        if not rows:
-            return {}
-        return json.loads(max(rows, key=lambda r: r.seq).tables)
+        return json.loads(rows[0].tables) if rows else {}
 
     def published(self) -> dict[str, str]:
         """Base folder of every table of the latest publication (empty before the first)."""
@@ -117,10 +126,10 @@ class CuratedStore:
 
     def published_version(self) -> str | None:
         rows = self._read_log("_published")
-        return max(rows, key=lambda r: r.seq).version if rows else None
+        return rows[0].version if rows else None
 
     def was_published(self, version: str) -> bool:
-        return any(r.version == version for r in self._read_log("_published"))
+        return bool(self._read_log("_published", "version", version))
 
     # tables ----------------------------------------------------------------------------------
     def _write_folder(self, table: str, df: DataFrame, version: str,
@@ -128,17 +137,24 @@ class CuratedStore:
         path = f"{self.root}/tables/{table}/{version}-{uuid.uuid4().hex[:8]}"
         if partition_by or cluster_by:
             df = df.repartition(*(partition_by or cluster_by))
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._shapes[path] = df.schema
         return {"version": version, "table_name": table, "path": path,
                 "schema": df.schema.json()}
 
     def write(self, table: str, df: DataFrame, version: str,
-              partition_by: Sequence[str] = ()) -> str:
-        """Write rows to a fresh folder and record it as written for ``version``."""
-        entry = self._write_folder(table, df, version, partition_by)
+              partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> str:
+        """Write rows to a fresh folder and record it as written for ``version``.
+
+        ``partition_by`` makes a folder for each value; ``cluster_by`` only keeps equal values
+        together and sorted, so that readers skip files and row groups by their statistics.
+        """
+        entry = self._write_folder(table, df, version, partition_by, cluster_by)
         self._append("_progress", [entry])
         return entry["path"]
 
@@ -160,11 +176,18 @@ class CuratedStore:
 
     def publish(self, version: str, tables: dict[str, str] | None = None,
                 overlays: dict[str, tuple[str, str]] | None = None) -> None:
-        """Make new base folders and overlays current for readers, in one appended row."""
+        """Make new base folders and overlays current for readers, in one appended row.
+
+        An overlay whose columns differ from its table's is refused before anything changes.
+        """
         current = self._entries()
         for name, path in (tables or {}).items():
             current[name] = {"base": path, "overlays": []}
         for name, pair in (overlays or {}).items():
+            new, old = ({f.name: f.dataType.simpleString() for f in self._schema(path)}
+                        for path in (pair[0], current[name]["base"]))
+            if new != old:
+                raise ValueError(f"rows for {name} have columns {new}; the table has {old}")
             current[name]["overlays"] = current[name]["overlays"] + [list(pair)]
         self._append("_published", [{"version": version, "tables": json.dumps(current)}])
 
@@ -177,7 +200,7 @@ class CuratedStore:
     def read(self, table: str, keys: Sequence[str] = RACE_COLUMNS) -> DataFrame:
         """The published rows of a table, each race from the latest overlay covering it.
 
-        The lists of covered races are small (races touched by later loads) and are broadcast.
+        The lists of covered races are broadcast if they are small.
         """
         entry = self._entries()[table]
         base = self.read_path(entry["base"])
@@ -188,7 +211,7 @@ class CuratedStore:
         for i, (_, races_path) in enumerate(entry["overlays"], start=1):
             lv = self.read_path(races_path).select(*keys, F.lit(i).alias("_level"))
             levels = lv if levels is None else levels.unionByName(lv)
-        winners = F.broadcast(levels.groupBy(*keys).agg(F.max("_level").alias("_level")))
+        winners = broadcast_if_small(levels.groupBy(*keys).agg(F.max("_level").alias("_level")))
         out = base.join(winners.select(*keys), keys, "left_anti")
         for i, (rows_path, _) in enumerate(entry["overlays"], start=1):
             mine = winners.where(F.col("_level") == i).select(*keys)
@@ -196,10 +219,9 @@ class CuratedStore:
         return out
 
     def read_path(self, path: str) -> DataFrame:
-        schema = self._schemas().get(path)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        df = reader.parquet(path)
-        return df.select(*schema.fieldNames()) if schema is not None else df
+        """The rows of a written folder, with the columns in the order they were written."""
+        schema = self._schema(path)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def replace_races(self, table: str, rows: DataFrame, partition_by: Sequence[str],
                       races: DataFrame | None = None, version: str | None = None) -> None:

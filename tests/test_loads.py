@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+import feedrows
 from sqlcheck import assert_same_rows, rows_of_spark
 from pitwall import jobs
+from pitwall.operators import dimensions as dim
 from pitwall.operators.stints import segment_stints
 from pitwall.plans import loads
 from pitwall.plans.curated import Curated
 from pitwall.session import fresh_work_dir
 from pitwall.sources.feed import Feed
-from pitwall.sources.store import CuratedStore, input_fingerprint
+from pitwall.sources.store import CuratedStore
 
 TABLES = ("seasons", "teams", "drivers", "races", "race_results", "lap_times", "stints",
           "rejected_laps")
@@ -43,9 +46,7 @@ def test_resume_after_stop_equals_uninterrupted(spark, sf0001):
     stopped = fresh_work_dir(spark, "test-stopped")
     feed = Feed.load(spark, sf0001)
     store = CuratedStore(spark, stopped)
-    version = input_fingerprint(
-        [feed.race_schedule, feed.session_results, feed.lap_feed, feed.driver_lookup],
-        "season_load", None, ["conventional"])
+    version = loads.season_load_version(store, feed)
     c = Curated.for_formats(feed)
     store.write("seasons", c.seasons, version)
     store.write("lap_times", c.lap_times, version, ["series", "year", "round_number"])
@@ -116,11 +117,15 @@ def test_report_export_reads_back_the_reports(spark, sf001):
     ts = reports.tire_strategies(c.stints, c.race_names, c.driver_names)
     back = loads.read_report(spark, f"{out}/output_tire_strategies", ts.schema)
     assert counts == {"tire_strategies": 20, "undercut_masters": 10}
-    # Spark's CSV reader returns NULL for both an empty field and a quoted empty string, so an
-    # empty compound text reads back as NULL; every other value comes back exactly.
-    def blank(rows):
-        return [tuple(None if v == "" else v for v in r) for r in rows]
-    assert_same_rows(blank(rows_of_spark(back)), blank(rows_of_spark(ts)))
+    assert_same_rows(rows_of_spark(back), rows_of_spark(ts))
+
+
+def test_exported_texts_keep_empty_and_null_apart(spark):
+    rows = spark.createDataFrame([("a", ""), ("b", None), ("c", " x "), ("d", '"')], "k string, v string")
+    out = fresh_work_dir(spark, "test-csv")
+    loads.export_reports({"texts": rows}, out)
+    back = loads.read_report(spark, f"{out}/output_texts", rows.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
 
 
 def test_race_load_changes_only_that_race(spark, sf0001):
@@ -146,3 +151,86 @@ def test_stored_table_sql_binds_parameters(spark, sf0001):
     assert 0 < len(some) <= len(all_rows)
     assert {(r.series, r.year, r.round_number) for r in some} == {
         (one.series, one.year, one.round_number)}
+
+
+def _rows(spark, root, table):
+    return rows_of_spark(CuratedStore(spark, root).read(table))
+
+
+def test_season_loads_add_to_the_store(spark, sf0001):
+    years = sorted(r.year for r in jobs.season_schedule(spark, sf0001).select("year").distinct()
+                   .collect())
+    root = fresh_work_dir(spark, "test-seasons")
+    one = rows_of_spark(loads.season_load(spark, sf0001, root, years[:1]))
+    two = rows_of_spark(loads.season_load(spark, sf0001, root, years[1:]))
+    # A race that a season load would not list stays when a season is loaded again.
+    other = jobs.season_schedule(spark, sf0001, None).where("event_format != 'conventional'") \
+        .orderBy("series", "year", "round_number").first()
+    jobs.race_load(spark, sf0001, root, other.series, other.year, other.event_name).collect()
+    before = {t: _rows(spark, root, t) for t in TABLES}
+    assert {r[2] for r in before["seasons"]} | {r[1] for r in before["seasons"]} >= set(years)
+    assert_same_rows(rows_of_spark(loads.season_load(spark, sf0001, root, years[:1])), one)
+    for t in ("seasons", "races", "race_results", "lap_times", "stints", "rejected_laps"):
+        assert_same_rows(_rows(spark, root, t), before[t])
+    whole = fresh_work_dir(spark, "test-whole")
+    assert_same_rows(one + two, rows_of_spark(loads.season_load(spark, sf0001, whole)))
+
+
+def test_a_long_race_name_loads(spark, sf0001):
+    long = "x" * 101
+    races = feedrows.feed(spark, [feedrows.race(name=long, location=long)]).race_schedule
+    assert loads.race_rule_failures(dim.upsert_races(races)).count() == 0
+
+
+def test_replacing_a_race_keeps_a_loaded_store_readable(spark, sf0001):
+    root = fresh_work_dir(spark, "test-replace")
+    loads.season_load(spark, sf0001, root).collect()
+    race = jobs.season_schedule(spark, sf0001).orderBy("series", "year", "round_number").first()
+    key = (race.series, race.year, race.round_number)
+    before = {t: [r for r in map(tuple, CuratedStore(spark, root).read(t).select(
+        "series", "year", "round_number", "*").collect()) if r[:3] != key]
+        for t in ("lap_times", "stints", "race_results")}
+    out = jobs.replace_race_load(spark, sf0001, root, *key[:2], race.event_name).collect()
+    store = CuratedStore(spark, root)
+    for t, rows in before.items():
+        now = list(map(tuple, store.read(t).select("series", "year", "round_number", "*").collect()))
+        assert_same_rows([r for r in now if r[:3] != key], rows)
+        if t == "lap_times":
+            assert sum(r[:3] == key for r in now) == out[0].lap_count > 0
+        if t == "stints":
+            assert not any(r[:3] == key for r in now)
+
+
+def test_other_columns_are_refused_before_publication(spark):
+    store = CuratedStore(spark, fresh_work_dir(spark, "test-refuse"))
+    key = ["series", "year", "round_number"]
+    rows = spark.createDataFrame([("Test Cup", 2023, 1, 5)], "series string, year int, "
+                                                             "round_number int, n int")
+    store.publish("a", {"t": store.write("t", rows, "a")})
+    pair = store.overlay("t", rows.drop("n"), rows, key, "b")
+    with pytest.raises(ValueError):
+        store.publish("b", overlays={"t": pair})
+    assert store.read("t").count() == 1
+
+
+def test_late_laps_of_a_session_without_results(spark):
+    """A testing session has laps but no results; its drivers are known from other races."""
+    f = feedrows.feed(
+        spark, [feedrows.race(), feedrows.race(rnd=0, name="Test Days", fmt="testing")],
+        [feedrows.result("AAA")],
+        [feedrows.lap("AAA", 1), feedrows.lap("AAA", 2), feedrows.lap("AAA", 1, rnd=0)])
+    root = fresh_work_dir(spark, "test-testing")
+    late = F.col("RoundNumber") == 0
+    laps = f.lap_feed.checkpoint()
+    f = f.replace(lap_feed=laps)
+    loads.initial_lap_store(spark, root, f.replace(lap_feed=laps.where(~late)))
+    out = loads.late_lap_merge(spark, root, f, laps.where(late)).collect()
+    assert [tuple(r) for r in out] == [("Test Cup", 2023, 0, 1, 0, 1)]
+    assert_same_rows(_rows(spark, root, "lap_times"), rows_of_spark(Curated(f).lap_times))
+
+
+def test_qualifying_results_are_stored(spark, sf0001):
+    root = fresh_work_dir(spark, "test-qualifying")
+    once = rows_of_spark(loads.qualifying_load(spark, sf0001, root))
+    assert once and "qualifying_results" in CuratedStore(spark, root).published()
+    assert_same_rows(rows_of_spark(loads.qualifying_load(spark, sf0001, root)), once)

@@ -28,6 +28,15 @@ def test_stops_pair_in_and_out_laps(spark):
     assert got[2][6:] == (None, None, "SOFT", None)
 
 
+def test_a_missing_out_mark_does_not_take_the_next_stops(spark):
+    f = feed(spark, [race()], [result("AAA")], [
+        lap("AAA", 2, PitInTime=1000.0), lap("AAA", 3), lap("AAA", 8, PitInTime=1500.0),
+        lap("AAA", 9, PitInTime=1600.0, PitOutTime=1520.0), lap("AAA", 10, PitOutTime=1621.0)])
+    got = sorted((r.in_lap, r.out_lap, r.pit_lane_seconds) for r in pit_stops(
+        f.lap_feed, f.race_schedule, f.session_results).collect())
+    assert got == [(2, None, None), (8, 9, 20.0), (9, 10, 21.0)]
+
+
 def test_runs_on_sample_tables(spark, sf001):
     from pitwall import jobs
     df = jobs.pit_stops(spark, sf001)

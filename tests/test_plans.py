@@ -11,13 +11,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _lap_shuffles(plan: str) -> int:
+    """Exchanges of laps: the one by race, and any other that has a race's drivers as keys."""
+    keys = re.findall(r"Exchange hashpartitioning\((series.*)", plan)
+    return sum("REPARTITION_BY_COL" in k or "river" in k for k in keys)
+
+
 def test_stints_shuffle_lap_rows_once(spark, sf001):
     plan = _plan(jobs.stints(spark, sf001))
-    # Exchanges outside broadcast subtrees: the single (race, driver) partitioning of laps.
-    lines = plan.splitlines()
-    keyed = [ln for ln in lines if "Exchange hashpartitioning(series" in ln and "Driver" in ln]
-    assert len(keyed) == 1, plan
-    assert "RoundNumber" in keyed[0] and "LapNumber" not in keyed[0]
+    assert _lap_shuffles(plan) == 1, plan
 
 
 def test_lap_rules_reach_the_scan(spark, sf001):
@@ -43,5 +45,9 @@ def test_rule_lookups_are_broadcast(spark, sf001):
 
 def test_pit_stops_reuse_the_lap_partitioning(spark, sf001):
     plan = _plan(jobs.pit_stops(spark, sf001))
-    keyed = [ln for ln in plan.splitlines() if "Exchange hashpartitioning(series" in ln and "Driver" in ln]
-    assert len(keyed) == 1, plan
+    assert _lap_shuffles(plan) == 1, plan
+
+
+def test_fuel_correction_reuses_the_lap_partitioning(spark, sf001):
+    plan = _plan(jobs.fuel_corrected_laps(spark, sf001, 0.03, 110.0))
+    assert _lap_shuffles(plan) == 1 and plan.count("lap_feed") == 1, plan
