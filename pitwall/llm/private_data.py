@@ -131,17 +131,26 @@ class Selector:
 
     def select(self, rows: list[dict], scores: np.ndarray, strict: list[tuple[int, int, int]]
                ) -> list[tuple[int, int, int]]:
-        """Selected proposals that overlap neither a strict span nor one with a higher score."""
+        """Selected proposals that overlap no other one with a higher score and no strict span.
+
+        A secret may hold strict spans, such as digits that happen to look like a card number.
+        """
         good = sorted((-s, r["start"], r["end"], r["kind"]) for r, s in zip(rows, scores.tolist())
                       if s >= self.thresholds.get(r["kind"], np.inf))
         if not good:
             return []
-        taken = np.zeros(max([g[2] for g in good] + [s[2] for s in strict]) + 1, bool)
+        size = max([g[2] for g in good] + [s[2] for s in strict]) + 2
+        known, taken, within = np.zeros(size, bool), np.zeros(size, bool), np.zeros(size, int)
         for start, _, end in strict:
-            taken[start:end] = True
+            known[start:end] = True
+            within[start + 1] += 1
+            within[end] -= 1
+        within = np.cumsum(within)  # strict spans that would be cut in two at each place
         added = []
         for _, start, end, kind in good:
-            if not taken[start:end].any():
+            clash = (within[start] or within[end] or known[start:end].all() if kind == SECRET
+                     else known[start:end].any())
+            if not clash and not taken[start:end].any():
                 taken[start:end] = True
                 added.append((start, kind, end))
         return added
