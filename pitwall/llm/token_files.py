@@ -13,6 +13,8 @@ repeat one stay together. Columns other than ``doc_id`` and ``text`` are ignored
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -74,6 +76,11 @@ class Grammar:
         return self.expand(self.symbols[a:b])[start - begin:stop - begin]
 
 
+def _place(pairs: np.ndarray) -> np.ndarray:
+    """The place of each pair in a table of hashes."""
+    return (pairs * 0x9E3779B1 >> 20) & 0x3FFFF
+
+
 def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs by new symbols until a round gains little."""
     s = ids.astype(np.int32)
@@ -82,7 +89,7 @@ def compress(ids: np.ndarray) -> Grammar:
     while len(s) > 1:
         pair = s[:-1].astype(np.int64) << 32 | s[1:]
         # Count in a table of hashes first; only pairs in well-filled places are counted exactly.
-        place = (pair * 0x9E3779B1 >> 20) & 0x3FFFF
+        place = _place(pair)
         often = np.bincount(place, minlength=1 << 18)[place] >= LEAST_COUNT
         found, counts = np.unique(pair[often], return_counts=True)
         found, counts = found[counts >= LEAST_COUNT], counts[counts >= LEAST_COUNT]
@@ -90,17 +97,23 @@ def compress(ids: np.ndarray) -> Grammar:
             found = np.sort(found[np.argpartition(counts, -RULES_A_ROUND)[-RULES_A_ROUND:]])
         if not len(found):
             break
-        rule = np.searchsorted(found, pair)
-        hit = found[np.minimum(rule, len(found) - 1)] == pair
+        # Only pairs that share a place with a chosen one can be a hit.
+        chosen = np.zeros(1 << 18, bool)
+        chosen[_place(found)] = True
+        at = np.flatnonzero(chosen[place])
+        rule = np.searchsorted(found, pair[at])
+        hit = found[np.minimum(rule, len(found) - 1)] == pair[at]
+        at, rule = at[hit], rule[hit]
         # Of hits that overlap, every second one from the left is replaced.
-        at = np.arange(len(pair))
-        hit &= (at - np.maximum.accumulate(np.where(hit, -1, at))) % 2 == 1
-        at = np.flatnonzero(hit)
+        order = np.arange(len(at))
+        first_of_run = np.append(True, np.diff(at) != 1)
+        even = (order - np.maximum.accumulate(np.where(first_of_run, order, 0))) % 2 == 0
+        at, rule = at[even], rule[even]
         gain = len(at) / len(s)
         new = np.stack([found >> 32, found & 0xFFFFFFFF], axis=1).astype(np.int32)
         known = np.concatenate([np.ones(first, np.int64), lengths])
         lengths = np.concatenate([lengths, known[new[:, 0]] + known[new[:, 1]]])
-        s[at] = rule[at] + rounds[-1]
+        s[at] = rule + rounds[-1]
         s = np.delete(s, at + 1)
         rules.append(new)
         rounds.append(rounds[-1] + len(new))
@@ -109,28 +122,62 @@ def compress(ids: np.ndarray) -> Grammar:
     return Grammar(s, np.concatenate(rules), lengths, rounds)
 
 
+#: Letters, symbols and digits that a word of plain Latin text, in lower case, is made of.
+_PARTS = re.compile(r"[a-zß-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+|[0-9]")
+_NOT_PLAIN = r"[^!-&(-~À-ÖØ-öø-ÿ]"
+
+
 class WordEncoder:
-    """Ids of texts by a tokenizer that drops white space, so that each word stands alone."""
+    """Ids of texts by a tokenizer that drops white space, so that each word stands alone.
+
+    Most tokenizers of this kind ignore case and take letters, symbols and digits apart. With such
+    a one, the model encodes each part of plain words only once; other words, such as those with
+    apostrophes or other scripts, go through the whole tokenizer.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
-        special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()
-                   if t.special}
+        self.model = self.tokenizer.model
+        special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         #: Stands between words that are encoded in one call.
         self.mark_id, self.mark = next(iter(special.items()), (-1, None))
         self.known: dict[str, bytes] = {}
+        self.not_plain = re.compile("|".join([_NOT_PLAIN, *map(re.escape, special.values())]))
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): to_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(192, 256))}
+        probe = "Ab1.É22!?xß{}-öÀÀ"
+        if b"".join(map(self._part, _PARTS.findall(probe.lower()))) != self._ids(probe).tobytes():
+            self.not_plain = re.compile("")
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
+    def _part(self, part: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(part.translate(self.letters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def learn(self, words: list[str]) -> None:
-        """Encode new words, all but those that hold the mark itself in one call."""
+        """Encode new words."""
+        known, odd = self.known, self.not_plain.search
+        for word in words:
+            if not odd(word):
+                parts = _PARTS.findall(word.lower())
+                for part in parts:
+                    if part not in known:
+                        known[part] = self._part(part)
+                known[word] = b"".join([known[part] for part in parts])
+        self._learn_odd([w for w in words if w not in known])
+
+    def _learn_odd(self, words: list[str]) -> None:
+        """Encode words by the whole tokenizer, all but those that hold the mark in one call."""
         alone = [w for w in words if self.mark is None or self.mark in w]
         self.known.update((w, self._ids(w).tobytes()) for w in alone)
         rest = [w for w in words if w not in self.known]
+        if not rest:
+            return
         ids = self._ids((self.mark or "").join(rest))
         marks = np.flatnonzero(ids == self.mark_id)
         data = ids.tobytes()
