@@ -156,7 +156,8 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _part(self, part: str) -> bytes:
-        ids = [t.id for t in self.model.tokenize(part.translate(self.letters))]
+        letters = part if part.isascii() else part.translate(self.letters)
+        ids = [t.id for t in self.model.tokenize(letters)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def learn(self, words: list[str]) -> None:
