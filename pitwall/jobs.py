@@ -3,7 +3,8 @@
 Each job reads the landed feed tables under ``feed_dir`` with their declared schemas, builds the
 curated tables it needs, and returns the result as a lazy DataFrame. Parameters default to the
 scheduled reports' settings (season 2023, top 10 or 20). Jobs that store tables write below the
-folder they are given, else below a fresh folder in the session's ``spark.checkpoint.dir``.
+folder they are given, else below a fresh folder in the session's ``spark.checkpoint.dir``. Reports and race views
+read a loaded store instead of the feed if ``store_root`` names one.
 """
 
 from __future__ import annotations
@@ -23,17 +24,28 @@ from pitwall.operators.stints import segment_stints
 from pitwall.plans import loads
 from pitwall.plans import race_views as views
 from pitwall.plans import reports
-from pitwall.plans.curated import Curated
+from pitwall.plans.curated import Curated, StoredCurated
+from pitwall.plans.refresh import refresh_reports
 from pitwall.schemas import FEED_SCHEMAS
 from pitwall.session import fresh_work_dir
 from pitwall.sources.feed import Feed
 from pitwall.sources.store import CuratedStore
 
 
-def _curated(spark: SparkSession, feed_dir: str) -> Curated:
+def _curated(spark: SparkSession, feed_dir: str, store_root: str | None = None) -> Curated:
+    """Curated tables from a loaded store if one is given, else from the landed feed."""
+    if store_root is not None:
+        return StoredCurated(CuratedStore(spark, store_root))
     return Curated(Feed.load(spark, feed_dir))
 
 
+def _loaded(spark: SparkSession, feed_dir: str, store_root: str | None, purpose: str) -> CuratedStore:
+    """The store at ``store_root``, or a new one into which the whole feed is loaded."""
+    if store_root is not None:
+        return CuratedStore(spark, store_root)
+    return loads.store_all(spark, fresh_work_dir(spark, purpose), Feed.load(spark, feed_dir))
+
+
 # ---- schedule and scans ---------------------------------------------------------------------
 
 def season_schedule(spark: SparkSession, feed_dir: str,
@@ -133,40 +145,56 @@ def pit_stops(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ---- reports --------------------------------------------------------------------------------
 
-def shortest_stints(spark: SparkSession, feed_dir: str, season: int = 2023, k: int = 10) -> DataFrame:
-    c = _curated(spark, feed_dir)
+def shortest_stints(spark: SparkSession, feed_dir: str, season: int = 2023, k: int = 10,
+                    store_root: str | None = None) -> DataFrame:
+    c = _curated(spark, feed_dir, store_root)
     return reports.shortest_stints(c.stints, c.race_names, c.driver_names, season, k)
 
 
-def tire_strategies(spark: SparkSession, feed_dir: str, season: int = 2023, k: int = 20) -> DataFrame:
-    c = _curated(spark, feed_dir)
+def tire_strategies(spark: SparkSession, feed_dir: str, season: int = 2023, k: int = 20,
+                    store_root: str | None = None) -> DataFrame:
+    c = _curated(spark, feed_dir, store_root)
     return reports.tire_strategies(c.stints, c.race_names, c.driver_names, season, k)
 
 
-def undercut_effectiveness(spark: SparkSession, feed_dir: str, min_gains: int = 2,
-                           k: int = 20) -> DataFrame:
-    c = _curated(spark, feed_dir)
+def undercut_effectiveness(spark: SparkSession, feed_dir: str, min_gains: int = 2, k: int = 20,
+                           store_root: str | None = None) -> DataFrame:
+    c = _curated(spark, feed_dir, store_root)
     return reports.undercut_effectiveness(c.lap_times, c.race_names, c.driver_names, min_gains, k)
 
 
-def undercut_masters(spark: SparkSession, feed_dir: str, min_gains: int = 6, k: int = 10) -> DataFrame:
-    c = _curated(spark, feed_dir)
+def undercut_masters(spark: SparkSession, feed_dir: str, min_gains: int = 6, k: int = 10,
+                     store_root: str | None = None) -> DataFrame:
+    c = _curated(spark, feed_dir, store_root)
     return reports.undercut_masters(c.lap_times, c.driver_names, min_gains, k)
 
 
-def position_changes(spark: SparkSession, feed_dir: str, k: int = 20) -> DataFrame:
-    c = _curated(spark, feed_dir)
+def position_changes(spark: SparkSession, feed_dir: str, k: int = 20,
+                     store_root: str | None = None) -> DataFrame:
+    c = _curated(spark, feed_dir, store_root)
     return reports.position_changes(c.lap_times, c.race_names, c.driver_names, k)
 
 
-def quali_vs_race(spark: SparkSession, feed_dir: str, min_races: int = 5) -> DataFrame:
-    c = _curated(spark, feed_dir)
+def quali_vs_race(spark: SparkSession, feed_dir: str, min_races: int = 5,
+                  store_root: str | None = None) -> DataFrame:
+    c = _curated(spark, feed_dir, store_root)
     return reports.quali_vs_race(c.qualifying_results, c.race_results, c.drivers, c.teams,
                                  min_races)
 
 
-def compound_performance(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return reports.compound_performance(_curated(spark, feed_dir).lap_times)
+def compound_performance(spark: SparkSession, feed_dir: str, store_root: str | None = None) -> DataFrame:
+    return reports.compound_performance(_curated(spark, feed_dir, store_root).lap_times)
+
+
+def championship_standings(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Drivers' standings of every series and season after each round, with corrected points."""
+    return reports.championship_standings(replace_by_key(spark, feed_dir))
+
+
+def reports_refresh(spark: SparkSession, feed_dir: str, store_root: str | None = None,
+                    race: Sequence | None = None) -> DataFrame:
+    """Refresh the stored reports and race views, for all races or one; rows per table."""
+    return refresh_reports(_loaded(spark, feed_dir, store_root, "reports_refresh"), race)
 
 
 # ---- race views -----------------------------------------------------------------------------
@@ -179,51 +207,66 @@ def driver_list(spark: SparkSession, feed_dir: str) -> DataFrame:
     return views.driver_list(_curated(spark, feed_dir).drivers)
 
 
-def _named_stints(spark, feed_dir, drivers):
-    c = _curated(spark, feed_dir)
-    return views.named_stints(c.stints, c.driver_names, drivers)
+def _stints_of(spark, feed_dir, drivers, store_root, race):
+    c = _curated(spark, feed_dir, store_root)
+    return views.named_stints(views.of_race(c.stints, race), c.driver_names, drivers)
 
 
-def race_stints(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None) -> DataFrame:
-    c = _curated(spark, feed_dir)
-    return views.race_stints(c.stints, c.driver_names, drivers)
+def race_stints(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None,
+                store_root: str | None = None, race: Sequence | None = None) -> DataFrame:
+    c = _curated(spark, feed_dir, store_root)
+    return views.race_stints(views.of_race(c.stints, race), c.driver_names, drivers)
 
 
-def race_laps(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None) -> DataFrame:
-    c = _curated(spark, feed_dir)
-    return views.race_laps(c.lap_times, c.driver_names, drivers)
+def race_laps(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None,
+              store_root: str | None = None, race: Sequence | None = None) -> DataFrame:
+    c = _curated(spark, feed_dir, store_root)
+    return views.race_laps(views.of_race(c.lap_times, race), c.driver_names, drivers)
 
 
-def stint_timeline(spark: SparkSession, feed_dir: str,
-                   drivers: Sequence[str] | None = None) -> DataFrame:
-    return views.stint_timeline(race_stints(spark, feed_dir, drivers))
+def stint_timeline(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None,
+                   store_root: str | None = None, race: Sequence | None = None) -> DataFrame:
+    return views.stint_timeline(_stints_of(spark, feed_dir, drivers, store_root, race))
 
 
-def lap_time_traces(spark: SparkSession, feed_dir: str,
-                    drivers: Sequence[str] | None = None) -> DataFrame:
-    return views.lap_time_traces(race_laps(spark, feed_dir, drivers))
+def lap_time_traces(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None,
+                    store_root: str | None = None, race: Sequence | None = None) -> DataFrame:
+    return views.lap_time_traces(race_laps(spark, feed_dir, drivers, store_root, race))
 
 
-def fastest_stint(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None) -> DataFrame:
-    return views.fastest_stint(_named_stints(spark, feed_dir, drivers))
+def fastest_stint(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None,
+                  store_root: str | None = None, race: Sequence | None = None) -> DataFrame:
+    return views.fastest_stint(_stints_of(spark, feed_dir, drivers, store_root, race))
 
 
-def longest_stint(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None) -> DataFrame:
-    return views.longest_stint(_named_stints(spark, feed_dir, drivers))
+def longest_stint(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None,
+                  store_root: str | None = None, race: Sequence | None = None) -> DataFrame:
+    return views.longest_stint(_stints_of(spark, feed_dir, drivers, store_root, race))
 
 
-def most_aggressive(spark: SparkSession, feed_dir: str,
-                    drivers: Sequence[str] | None = None) -> DataFrame:
-    return views.most_aggressive(_named_stints(spark, feed_dir, drivers))
+def most_aggressive(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None,
+                    store_root: str | None = None, race: Sequence | None = None) -> DataFrame:
+    return views.most_aggressive(_stints_of(spark, feed_dir, drivers, store_root, race))
+
+
+def race_kpis(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None,
+              store_root: str | None = None, race: Sequence | None = None) -> DataFrame:
+    return views.race_kpis(_stints_of(spark, feed_dir, drivers, store_root, race))
 
 
 def compound_usage(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None,
-                   compounds: Sequence[str] = views.USAGE_COMPOUNDS) -> DataFrame:
-    return views.compound_usage(_named_stints(spark, feed_dir, drivers), compounds)
+                   compounds: Sequence[str] = views.USAGE_COMPOUNDS,
+                   store_root: str | None = None, race: Sequence | None = None) -> DataFrame:
+    return views.compound_usage(_stints_of(spark, feed_dir, drivers, store_root, race), compounds)
 
 
-def race_kpis(spark: SparkSession, feed_dir: str, drivers: Sequence[str] | None = None) -> DataFrame:
-    return views.race_kpis(_named_stints(spark, feed_dir, drivers))
+def race_report(spark: SparkSession, feed_dir: str, store_root: str | None = None,
+                race: Sequence | None = None) -> DataFrame:
+    """Every driver's race from the stored tables, for all races or one."""
+    c = StoredCurated(_loaded(spark, feed_dir, store_root, "race_report"))
+    results, qualifying, laps = (views.of_race(rows, race) for rows in (
+        c.race_results, c.qualifying_results, c.lap_times))
+    return views.race_report(results, c.race_names, c.driver_names, qualifying, laps)
 
 
 # ---- models ---------------------------------------------------------------------------------
@@ -243,8 +286,7 @@ def fuel_corrected_laps(spark: SparkSession, feed_dir: str, sec_per_kg: float,
 
 
 def stint_consistency(spark: SparkSession, feed_dir: str) -> DataFrame:
-    c = _curated(spark, feed_dir)
-    return models.stint_consistency(c.stints, c.lap_times)
+    return models.stint_consistency(_curated(spark, feed_dir).lap_times)
 
 
 def track_pace(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -253,8 +295,7 @@ def track_pace(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def strategy_comparison(spark: SparkSession, feed_dir: str) -> DataFrame:
-    c = _curated(spark, feed_dir)
-    return models.strategy_comparison(c.stints, c.lap_times)
+    return models.strategy_comparison(_curated(spark, feed_dir).lap_times)
 
 
 # ---- loads and stored tables ----------------------------------------------------------------

@@ -20,6 +20,7 @@ from pitwall.operators.stints import segment_stints
 from pitwall.schemas import FEED_RACE_KEY
 from pitwall.curated_sql import CURATED_CTES
 from pitwall.sources.feed import Feed
+from pitwall.sources.store import CuratedStore
 
 
 class _RaceFeed(Feed):
@@ -135,6 +136,22 @@ class Curated:
         }
 
 
+class StoredCurated(Curated):
+    """Curated tables as a loaded store holds them; reports over it never read the raw feed."""
+
+    def __init__(self, store: CuratedStore):
+        self.store = store
+
+    seasons = cached_property(lambda self: self.store.read("seasons"))
+    teams = cached_property(lambda self: self.store.read("teams"))
+    drivers = cached_property(lambda self: self.store.read("drivers"))
+    races = cached_property(lambda self: self.store.read("races"))
+    race_results = cached_property(lambda self: self.store.read("race_results"))
+    qualifying_results = cached_property(lambda self: self.store.read("qualifying_results"))
+    lap_times = cached_property(lambda self: self.store.read("lap_times"))
+    rejected_laps = cached_property(lambda self: self.store.read("rejected_laps"))
+    stints = cached_property(lambda self: self.store.read("stints"))
+
 
 # DuckDB SQL of the curated tables, each on top of CURATED_CTES.
 CLEAN_LAPS_FULL_SQL = CURATED_CTES + "SELECT * FROM c_laps"

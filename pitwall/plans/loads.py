@@ -383,6 +383,20 @@ def initial_lap_store(spark: SparkSession, store_root: str, feed: Feed) -> None:
     store.publish(version, paths)
 
 
+def store_all(spark: SparkSession, store_root: str, feed: Feed) -> CuratedStore:
+    """Store every curated table of a feed, qualifying results included, as a fresh publication."""
+    store = CuratedStore(spark, store_root)
+    version = input_fingerprint([feed.lap_feed], "all", store.published_version())
+    paths: dict[str, str] = {}
+    for name, rows in Curated(feed).tables().items():
+        if name == "stints":
+            rows = segment_stints(store.read_path(paths["lap_times"]))
+        by_race = RACE_KEY if set(RACE_KEY) <= set(rows.columns) else ()
+        paths[name] = store.write(name, rows, version, cluster_by=by_race)
+    store.publish(version, paths)
+    return store
+
+
 # ---------------------------------------------------------------------------------------------
 # Fact round trip, report export, schema catalog, SQL over stored tables
 # ---------------------------------------------------------------------------------------------

@@ -1,7 +1,7 @@
 """Race-level datasets behind the strategy view: lists, named stints and laps, chart rows, KPIs.
 
-Every dataset covers all races in one job and carries the race key; a caller wanting one race
-filters on it and Catalyst pushes the filter to the scan. The optional driver selection is a
+Every dataset covers all races in one job and carries the race key; :func:`of_race` keeps one race,
+a filter that Catalyst pushes to the scan. The optional driver selection is a
 list of ``driver_id`` applied first; an empty selection means everyone.
 
 Per-race picks (fastest stint, longest stint, most aggressive driver) are grouped ``min`` or
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import scalars as X
 from pitwall.curated_sql import CURATED_CTES
+from pitwall.operators.models import driver_strategies
 from pitwall.schemas import RACE_KEY
 
 #: Compound columns of the usage matrix, alphabetical.
@@ -31,6 +32,18 @@ def _select_drivers(df: DataFrame, drivers: Sequence[str] | None) -> DataFrame:
     return df
 
 
+def of_race(rows: DataFrame, race: Sequence | None) -> DataFrame:
+    """Rows of ``race``, a series, year and round number; of all races if it is None."""
+    for column, value in zip(RACE_KEY, race or ()):
+        rows = rows.where(F.col(column) == F.lit(value))
+    return rows
+
+
+def _ordered(rows: DataFrame, *order) -> DataFrame:
+    """Rows with each race together and in ``order``; races are in no particular order."""
+    return rows.repartition(*RACE_KEY).sortWithinPartitions(*RACE_KEY, *order)
+
+
 def race_list(races: DataFrame) -> DataFrame:
     """Races for selection, newest first, undated races first."""
     return races.select("series", F.col("season_id").alias("year"), "round_number", "race_name",
@@ -55,18 +68,17 @@ def named_stints(stints: DataFrame, driver_names: DataFrame,
 def race_stints(stints: DataFrame, driver_names: DataFrame,
                 drivers: Sequence[str] | None = None) -> DataFrame:
     """Stints with driver names; within a race by start lap, then name and id."""
-    return named_stints(stints, driver_names, drivers).orderBy(
-        *RACE_KEY, "start_lap", F.col("driver_name").asc_nulls_last(), "driver_id",
-        "stint_number")
+    return _ordered(named_stints(stints, driver_names, drivers), "start_lap",
+                    F.col("driver_name").asc_nulls_last(), "driver_id", "stint_number")
 
 
 def race_laps(laps: DataFrame, driver_names: DataFrame,
               drivers: Sequence[str] | None = None) -> DataFrame:
     """Laps with driver names; within a race by lap number, then name and id."""
     j = _select_drivers(laps, drivers).join(driver_names, "driver_id", "inner")
-    return j.select(*RACE_KEY, "driver_id", "driver_name", "lap_number", "lap_time", "position",
-                    "tire_compound", "tire_life").orderBy(
-        *RACE_KEY, "lap_number", F.col("driver_name").asc_nulls_last(), "driver_id")
+    return _ordered(j.select(*RACE_KEY, "driver_id", "driver_name", "lap_number", "lap_time",
+                             "position", "tire_compound", "tire_life"),
+                    "lap_number", F.col("driver_name").asc_nulls_last(), "driver_id")
 
 
 def stint_timeline(named_stints: DataFrame) -> DataFrame:
@@ -169,6 +181,24 @@ def race_kpis(named_stints: DataFrame) -> DataFrame:
         F.format_string("Avg stint: %.1f laps", aggr_avg).alias("aggressive_text"))
 
 
+def race_report(results: DataFrame, race_names: DataFrame, driver_names: DataFrame,
+                qualifying: DataFrame, laps: DataFrame) -> DataFrame:
+    """Every driver's race: start, finish, points, laps, fastest lap and tyre strategy.
+
+    One row per result; what a driver lacks (a qualifying row, laps) is NULL, and laps are 0.
+    """
+    key = [*RACE_KEY, "driver_id"]
+    rows = (results.join(race_names, RACE_KEY, "left").join(driver_names, "driver_id", "left")
+            .join(qualifying.select(*key, "grid_position"), key, "left")
+            .join(driver_strategies(laps), key, "left"))
+    return rows.select(
+        *key, "race_name", "driver_name", "grid_position", "final_position",
+        (F.col("grid_position") - F.col("final_position")).alias("places_gained"), "points",
+        "status", F.coalesce("laps", F.lit(0)).alias("laps"),
+        F.col("fastest.lap_time").alias("fastest_lap_time"),
+        F.col("fastest.lap_number").alias("fastest_lap_number"), "strategy")
+
+
 # DuckDB SQL of the race views, on top of the curated table expressions.
 _STINTS_NAMED = """
 SELECT s.*, d.driver_name FROM c_stints s JOIN c_driver_names d USING (driver_id)
@@ -272,3 +302,24 @@ LEFT JOIN fast f USING (series, year, round_number)
 LEFT JOIN long_ l USING (series, year, round_number)
 LEFT JOIN aggr a USING (series, year, round_number)
 """
+
+RACE_REPORT_SQL = CURATED_CTES + """
+, l AS (SELECT series, year, round_number, driver_id, COUNT(*) AS laps, MIN(lap_time) AS fastest
+        FROM c_laps GROUP BY ALL),
+f AS (SELECT l.*, (SELECT MIN(lap_number) FROM c_laps x WHERE x.series = l.series
+        AND x.year = l.year AND x.round_number = l.round_number AND x.driver_id = l.driver_id
+        AND x.lap_time = l.fastest) AS fastest_number FROM l),
+s AS (SELECT series, year, round_number, driver_id,
+        string_agg(COALESCE(tire_compound, 'NONE'), '-' ORDER BY stint_number) AS strategy
+      FROM c_stints GROUP BY ALL)
+SELECT r.series, r.year, r.round_number, r.driver_id, n.race_name, d.driver_name, q.grid_position,
+  r.final_position, q.grid_position - r.final_position AS places_gained, r.points, r.status,
+  COALESCE(f.laps, 0) AS laps, f.fastest AS fastest_lap_time,
+  f.fastest_number AS fastest_lap_number, s.strategy
+FROM c_results r
+LEFT JOIN c_race_names n USING (series, year, round_number)
+LEFT JOIN c_driver_names d USING (driver_id)
+LEFT JOIN c_quali q USING (series, year, round_number, driver_id)
+LEFT JOIN f USING (series, year, round_number, driver_id)
+LEFT JOIN s USING (series, year, round_number, driver_id)
+"""

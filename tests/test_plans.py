@@ -51,3 +51,9 @@ def test_pit_stops_reuse_the_lap_partitioning(spark, sf001):
 def test_fuel_correction_reuses_the_lap_partitioning(spark, sf001):
     plan = _plan(jobs.fuel_corrected_laps(spark, sf001, 0.03, 110.0))
     assert _lap_shuffles(plan) == 1 and plan.count("lap_feed") == 1, plan
+
+
+def test_stint_models_scan_and_shuffle_laps_once(spark, sf001):
+    for name in ("stint_consistency", "strategy_comparison"):
+        plan = _plan(getattr(jobs, name)(spark, sf001))
+        assert _lap_shuffles(plan) == 1 and plan.count("lap_feed") == 1, name
