@@ -1,9 +1,12 @@
 """A hashed maximum-entropy language model over a whole corpus.
 
-The most frequent words are grouped into classes; all others share one more class, in which they
-keep the proportions of their counts. The model gives the probability of a word's class and of the
-word within its class, each a softmax over weights of hashed features: the words one, two and three
-places before, and the last two together. It starts from word counts alone.
+Every word is reached by choices. The first one picks a class: the most frequent words are grouped
+into classes of their own, and a second choice picks one of them. All other words share a class, in
+which the bits of a word's hash lead down a tree to a leaf. The number of leaves grows with the
+vocabulary, so that a leaf holds few words, which keep the proportions of their counts. Choices are
+softmaxes over weights of hashed features: the words one and two places before and, for classes,
+the one three places before and the last two together. The numbers of weights grow with the
+vocabulary as well. The model starts from word counts alone.
 
 Training runs in rounds. In each one, every task takes gradient steps through its share of the
 documents, starting from common weights, and the weighted mean of the tasks' changes gives the next
@@ -21,10 +24,11 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,28 +43,46 @@ HELD_WORDS = 500_000
 
 CLASSES, CLASS_WORDS = 32, 32
 MODEL_WORDS = CLASSES * CLASS_WORDS
-#: Words that differ as features; then one value for all others and one for places before a text.
-NEAR_WORDS = 2048
-CLASS_ROWS, WORD_ROWS = 4 * NEAR_WORDS, 1 << 14
-#: Tokens of one gradient step, rounds of training and step size.
-STEP_TOKENS, ROUNDS, RATE = 8192, 2, 0.3
+#: Different words for each leaf of the tree and weight of its choices, and for each row of weights
+#: of classes and of words within them, at most; and the fewest of each.
+LEAF_WORDS, TREE_WORDS, CLASS_ROW_WORDS, WORD_ROW_WORDS = 4, 8, 128, 128
+LEAST_LEAVES, LEAST_TREE, LEAST_CLASS_ROWS, LEAST_WORD_ROWS = 2, 1 << 18, 1 << 15, 1 << 14
+#: Tokens of one gradient step, rounds of training, and step sizes of softmaxes and of the tree.
+STEP_TOKENS, ROUNDS, RATE, TREE_RATE = 8192, 2, 0.3, 0.01
 #: Pieces in which tasks hand over their weights.
 PIECES = 32
+#: A round has at most so many tasks, or the root of the number of tokens divided by ``TASK_ROOT`` if
+#: that is more. Every task hands over all weights, which grow with the corpus too.
+TASKS, TASK_ROOT = 16, 500
+
+
+def _bits(words: int, each: int, least: int) -> int:
+    """Bits that number ``least`` places, or more if ``words`` would exceed ``each`` per place."""
+    return (max(least, -(-words // each)) - 1).bit_length()
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Frequent words by falling training count, and the totals of all training tokens."""
+    """Frequent words by falling training count, and totals of all training tokens.
+
+    ``leaves`` has the counts of the words of each leaf, with half a token added for each known word
+    and for the unknown ones. Words with a class of their own are left out.
+    """
 
     words: list[bytes]
     counts: np.ndarray
     tokens: int
     distinct: int
+    leaves: np.ndarray
 
     @cached_property
     def rank(self) -> dict[bytes, int]:
         return dict(zip(self.words, range(len(self.words))))
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return np.fromiter(map(crc32, self.words), np.uint32, len(self.words))
+
     @property
     def total(self) -> float:
         """All tokens with half a token added for each known word and for the unknown ones."""
@@ -68,31 +90,53 @@ class Vocabulary:
 
     @cached_property
     def modelled(self) -> int:
-        """Number of words that have a class of their own kind."""
+        """Number of words that have a choice of their own within a class."""
         return min(MODEL_WORDS, int((self.counts > 0).sum()))
 
     @cached_property
-    def others(self) -> float:
-        """What the words without one add to :attr:`total`."""
-        return self.total - float((self.counts[:self.modelled] + 0.5).sum())
+    def row_bits(self) -> tuple[int, int, int]:
+        """Bits of the row numbers of weights of classes, of words within them and of the tree."""
+        return (_bits(self.distinct, CLASS_ROW_WORDS, LEAST_CLASS_ROWS),
+                _bits(self.distinct, WORD_ROW_WORDS, LEAST_WORD_ROWS),
+                _bits(self.distinct, TREE_WORDS, LEAST_TREE))
+
+    @property
+    def sizes(self) -> list[int]:
+        """Numbers of weights of the three kinds."""
+        return [width << bits for width, bits in zip((CLASSES + 1, CLASS_WORDS, 1), self.row_bits)]
+
+    @cached_property
+    def shares(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What counts alone say: logarithms for classes and for words within them, and log-odds
+        of the right side at each node of the tree. The root is node 1, and node ``n`` leads to
+        ``2 * n`` and ``2 * n + 1``.
+        """
+        own = np.full(MODEL_WORDS, 1e-9)
+        own[:self.modelled] = self.counts[:self.modelled] + 0.5
+        own = own.reshape(CLASSES, CLASS_WORDS)
+        level, odds = self.leaves, []
+        while len(level) > 1:
+            left, right = level[::2], level[1::2]
+            odds.insert(0, np.log(right / left))
+            level = left + right
+        return (np.log(np.append(own.sum(1), level)).astype(np.float32),
+                np.log(own).astype(np.float32),
+                np.concatenate([np.zeros(1), *odds]).astype(np.float32))
 
 
 class Model:
-    """Weights of the features for classes and for words within classes."""
-
-    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None):
-        size = CLASS_ROWS * (CLASSES + 1)
-        self.weights = np.zeros(size + WORD_ROWS * CLASS_WORDS, np.float32) \
-            if weights is None else weights.copy()
-        self.squares = np.ones_like(self.weights)
-        self.parts = [(a[:size].reshape(CLASS_ROWS, -1), a[size:].reshape(WORD_ROWS, -1))
+    """Weights of the features for classes, for words within them and for the tree."""
+
+    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray):
+        self.weights = weights.copy()
+        ends = np.cumsum(vocabulary.sizes[:2])
+        self.squares = np.ones(ends[1], np.float32)
+        self.parts = [[p.reshape(-1, width) for p, width in
+                       zip(np.split(a, ends), (CLASSES + 1, CLASS_WORDS, 1))]
                       for a in (self.weights, self.squares)]
-        share = np.full(MODEL_WORDS, 1e-9)
-        share[:vocabulary.modelled] = vocabulary.counts[:vocabulary.modelled] + 0.5
-        share = share.reshape(CLASSES, CLASS_WORDS)
-        self.modelled = vocabulary.modelled
-        self.class_bias = np.log(np.append(share.sum(1), vocabulary.others)).astype(np.float32)
-        self.word_bias = np.log(share).astype(np.float32)
+        self.modelled, self.leaves = vocabulary.modelled, len(vocabulary.leaves)
+        self.shifts = [np.uint32(32 - bits) for bits in vocabulary.row_bits]
+        self.class_bias, self.word_bias, self.odds = vocabulary.shares
 
     def _softmax(self, bias: np.ndarray, part: int, rows: list[np.ndarray], wanted: np.ndarray,
                  learn: bool) -> np.ndarray:
@@ -111,6 +155,8 @@ class Model:
             p[at, wanted] += 1
             for r in rows:
                 order = np.argsort(r.astype(np.uint16), kind="stable")
+                if len(weights) > 1 << 16:
+                    order = order[np.argsort((r[order] >> 16).astype(np.uint16), kind="stable")]
                 first = np.flatnonzero(np.diff(r[order], prepend=-1))
                 used = r[order[first]]
                 change = np.add.reduceat(p[order], first, axis=0)
@@ -118,49 +164,81 @@ class Model:
                 weights[used] += RATE * change / np.sqrt(squares[used])
         return found
 
-    def run(self, ranks: np.ndarray, lengths: np.ndarray, learn: bool = False) -> np.ndarray:
-        """The natural log-probability of each token; those without a class have that of all such.
+    def _descend(self, leaf: np.ndarray, before: list[np.ndarray], learn: bool) -> np.ndarray:
+        """Log-probabilities of the ways from the root to each ``leaf``; may learn as above."""
+        weights = self.parts[0][2].ravel()
+        depth = np.arange(self.leaves.bit_length() - 1, dtype=np.uint32)[:, None]
+        below = (leaf | np.uint32(self.leaves)) >> depth
+        node = below >> np.uint32(1)
+        mixed = node * np.uint32(0xC2B2AE35)
+        rows = [(((mixed ^ w) * np.uint32(by)) >> self.shifts[2]).ravel().astype(np.int64)
+                for w, by in zip(before, (0x9E3779B1, 0x85EBCA6B))]
+        side = (below & np.uint32(1)).astype(np.float32).ravel() * 2 - 1
+        z = self.odds[node.ravel().astype(np.int64)]
+        for r in rows:
+            z += weights[r]
+        z *= -side
+        against = np.exp(np.minimum(z, 60, out=z), out=z)
+        whole = against + 1
+        if learn:
+            change = TREE_RATE * side * against / whole
+            for r in rows:
+                np.add.at(weights, r, change)
+        return -np.log(whole).reshape(len(depth), -1).sum(axis=0, dtype=np.float64)
+
+    def run(self, ranks: np.ndarray, hashes: np.ndarray, lengths: np.ndarray, learn: bool = False
+            ) -> np.ndarray:
+        """The natural log-probability of each token's word or, where words share one, its leaf.
 
-        ``ranks`` holds the tokens of several texts one after another, -1 for words without a rank.
+        ``ranks`` and ``hashes`` hold the tokens of several texts one after another; the rank is -1
+        for words without one.
         """
         place = np.arange(len(ranks)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        near = np.where((ranks < 0) | (ranks >= NEAR_WORDS - 2), NEAR_WORDS - 2, ranks)
         before = []
         for back in (1, 2, 3):
-            words = np.full(len(ranks), NEAR_WORDS - 1, np.int64)
-            words[back:] = near[:-back]
-            words[place < back] = NEAR_WORDS - 1
+            words = np.zeros(len(ranks), np.uint32)
+            words[back:] = hashes[:-back]
+            words[place < back] = 0
             before.append(words)
         known = (ranks >= 0) & (ranks < self.modelled)
         group = np.where(known, ranks // CLASS_WORDS, CLASSES)
+        a, b, c = (np.uint32(x) for x in (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35))
         out = np.empty(len(ranks))
-        for a in range(0, len(ranks), STEP_TOKENS):
-            cut = slice(a, a + STEP_TOKENS)
-            one, two, three = (b[cut] for b in before)
-            rows = [one, NEAR_WORDS + two, 2 * NEAR_WORDS + three,
-                    3 * NEAR_WORDS + (one * 0x9E3779B1 + two * 0x85EBCA6B >> 13) % NEAR_WORDS]
+        for start in range(0, len(ranks), STEP_TOKENS):
+            cut = slice(start, start + STEP_TOKENS)
+            one, two, three = (w[cut] for w in before)
+            rows = [(x >> self.shifts[0]).astype(np.int64) for x in (
+                one * a, two * b, three * c, (one * c ^ two) * a)]
             out[cut] = self._softmax(self.class_bias, 0, rows, group[cut], learn)
             at = np.flatnonzero(known[cut])
             if len(at):
                 of = group[cut][at]
-                half = WORD_ROWS // 2
-                rows = [(w[at] * CLASSES + of) * 0x9E3779B1 % (1 << 32) * half >> 32
-                        for w in (one, two)]
-                out[a + at] += self._softmax(self.word_bias[of], 1, [rows[0], rows[1] + half],
-                                             ranks[cut][at] % CLASS_WORDS, learn)
+                mixed = of.astype(np.uint32) * c
+                rows = [(((w[at] ^ mixed) * by) >> self.shifts[1]).astype(np.int64)
+                        for w, by in ((one, a), (two, b))]
+                out[start + at] += self._softmax(self.word_bias[of], 1, rows,
+                                                 ranks[cut][at] % CLASS_WORDS, learn)
+            at = np.flatnonzero(~known[cut])
+            if len(at):
+                leaf = hashes[cut][at] & np.uint32(self.leaves - 1)
+                out[start + at] += self._descend(leaf, [one[at], two[at]], learn)
         return out
 
 
 def _encoded(part: pa.RecordBatch, vocabulary: Vocabulary
-             ) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
-    """Tokens of each text, their ranks one after another, and the texts' lengths."""
+             ) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of each text, their ranks and hashes one after another, and the texts' lengths."""
     tokens = texts.word_lists(part)
     for words in tokens:
         words.append(END)
     lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-    ranks = np.fromiter(map(vocabulary.rank.get, chain.from_iterable(tokens), repeat(-1)),
-                        np.int64, int(lengths.sum()))
-    return tokens, ranks, lengths
+    flat = list(chain.from_iterable(tokens))
+    ranks = np.fromiter(map(vocabulary.rank.get, flat, repeat(-1)), np.int64, len(flat))
+    hashes = np.append(vocabulary.hashes, np.uint32(0))[ranks]
+    rare = np.flatnonzero(ranks < 0)
+    hashes[rare] = np.fromiter(map(crc32, map(flat.__getitem__, rare.tolist())), np.uint32,
+                               len(rare))
+    return tokens, ranks, hashes, lengths
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -205,16 +283,24 @@ def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
     frequent = level >= F.lit(float(least))
     rows = sorted(((-r["n"], r["word"].encode()) for r in
                    counts.where(frequent).select("word", "n").collect()))
+    distinct = sum(s["distinct"] for s in sizes)
+    leaves = np.full(1 << _bits(distinct, LEAF_WORDS, LEAST_LEAVES), 0.5)
+    leaf = F.crc32(F.col("word").cast("binary")).bitwiseAND(len(leaves) - 1)
+    sums = counts.where("n > 0").groupBy(leaf.cast("int").alias("leaf")).agg(
+        F.sum(F.col("n") + F.lit(0.5).cast("double")).alias("n")).toArrow()
+    leaves[sums["leaf"].to_numpy()] += sums["n"].to_numpy()
+    for n, word in rows[:MODEL_WORDS]:
+        if n:
+            leaves[crc32(word) & len(leaves) - 1] -= 0.5 - n
     return Vocabulary([w for _, w in rows], np.array([-n for n, _ in rows], np.int64),
-                      sum(s["tokens"] for s in sizes), sum(s["distinct"] for s in sizes)), \
-        counts.where(~frequent)
+                      sum(s["tokens"] for s in sizes), distinct, leaves), counts.where(~frequent)
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
+def train(docs: DataFrame, words: Broadcast[Vocabulary], rounds: int = ROUNDS) -> np.ndarray:
     """The weights after every document of ``docs`` has been learnt from in one of the rounds."""
     context = docs.sparkSession.sparkContext
-    words = context.broadcast(vocabulary)
-    weights = Model(vocabulary).weights
+    weights = np.zeros(sum(words.value.sizes), np.float32)
+    tasks = max(TASKS, int(words.value.tokens ** 0.5 / TASK_ROOT))
     for k in range(rounds):
         start = context.broadcast(weights)
 
@@ -222,8 +308,8 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.n
             model, n = None, 0
             for part in texts.slices(batches):
                 model = model or Model(words.value, start.value)
-                _, ranks, lengths = _encoded(part, words.value)
-                model.run(ranks, lengths, learn=True)
+                _, ranks, hashes, lengths = _encoded(part, words.value)
+                model.run(ranks, hashes, lengths, learn=True)
                 n += len(ranks)
             if model:
                 pieces = np.array_split((model.weights - start.value).astype(np.float16), PIECES)
@@ -245,7 +331,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.n
                                                   pa.array([mean.tobytes()], pa.binary())],
                                                  ["piece", "change"])
 
-        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k).select("text")
+        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k).select("text").coalesce(tasks)
         changes = (share.mapInArrow(learn, "piece int, n long, change binary")
                    .repartition("piece").mapInArrow(add, "piece int, change binary").collect())
         if changes:
@@ -264,8 +350,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     vocabulary, rare_counts = _vocabulary(texts.stored(count_words(docs), "word-counts"))
     context = docs.sparkSession.sparkContext
-    weights = context.broadcast(train(docs.where(~F.col("held_out")), vocabulary))
     shared = context.broadcast(vocabulary)
+    weights = context.broadcast(train(docs.where(~F.col("held_out")), shared))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
@@ -274,11 +360,12 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         logs = np.append(np.log10(words.counts + 0.5), 0.0)
         row = TaskContext.get().partitionId() << 33
         for part in texts.slices(batches):
-            tokens, ranks, lengths = _encoded(part, words)
+            tokens, ranks, hashes, lengths = _encoded(part, words)
             first = np.cumsum(lengths) - lengths
             other = (ranks < 0) | (ranks >= words.modelled)
-            modelled = model.run(ranks, lengths) / np.log(10)
-            modelled += np.where(other, logs[ranks] - np.log10(words.others), 0.0)
+            modelled = model.run(ranks, hashes, lengths) / np.log(10)
+            leaf = hashes[other] & np.uint32(len(words.leaves) - 1)
+            modelled[other] += logs[ranks[other]] - np.log10(words.leaves[leaf])
             known = np.append(words.counts > 0, False)[ranks]
             rare = [[], []]
             sizes = np.zeros(len(lengths) + 1, np.int32)

@@ -86,3 +86,19 @@ def test_language_model(spark, monkeypatch):
     # Words of the two sides alternate, which word counts alone can't know.
     assert sum(x.score for x in unseen) > 0.95 * sum(x.base_score for x in unseen)
     assert language_model.score(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_context_decides_between_infrequent_words(spark):
+    # Over a thousand words occur more often than those that follow "left" and "right".
+    common = [f"common{i}" for i in range(1100)]
+    left, right = ([f"{side}{i}" for i in range(20)] for side in ("port", "starboard"))
+    r = random.Random(4)
+    pairs = [f"left {a} right {b}" for a, b in zip(left, right)] * 30
+    r.shuffle(pairs)
+    known = [" ".join(common)] * 40 + [" ".join(pairs[i:i + 20]) for i in range(0, 600, 20)]
+    unseen = [" ".join(f"left {a} right {b}" for a, b in zip(*sides))
+              for sides in ((left, right), (right, left))]
+    docs = documents(spark, unseen + known).coalesce(2)
+    usual, swapped = language_model.score(docs, F.col("doc_id") <= 2).orderBy("doc_id").take(2)
+    assert usual.base_score == pytest.approx(swapped.base_score)
+    assert usual.score > swapped.score + 1
