@@ -3,11 +3,14 @@
 Strict patterns find email and IP addresses, card and phone numbers. Beyond them, generous generators
 propose overlapping spans: values with digits, assigned values and wide groups of digits. Boosted
 trees score each proposal by its format and its surroundings, and thresholds calibrated for
-precision select those that are added as ``secret`` or ``number``.
+precision select those that are added as ``secret`` or ``number``. Credentials that their form proves
+are always added, however few there are.
 
 The trees learn from proposals whose verdict is known from their form: numbers that strict patterns
 accept, and values of a known credential format or assigned to a name such as ``password``. The
-features leave these names and checks out, so that similar values elsewhere are found as well.
+features leave these names and checks out, so that similar values elsewhere are found as well. The
+trees learn from a sample with as many proposals of each verdict as possible; all others calibrate
+the thresholds.
 
 Missing and empty texts have no spans; repeated rows get equal results; columns other than
 ``doc_id`` and ``text`` are ignored. Positions count code points, ends are exclusive.
@@ -30,9 +33,13 @@ from pitwall.llm import texts, trees
 KINDS = ("email", "ip", "card", "phone", "secret", "number")
 SECRET, NUMBER = 4, 5
 
-#: Expected number of proposals that the trees learn from and are calibrated on.
-MAX_LABELLED = 40_000
-#: Share of selected proposals that must be right on the calibration half.
+#: Expected number of proposals that the trees learn from, at most.
+MAX_LEARNT = 20_000
+#: What a proposal's form says of it.
+UNKNOWN, LIKELY, PROVEN = 0, 1, 2
+#: Steps of a score in which proposals are counted, for each unit of its log-odds.
+STEPS = 20
+#: Share of selected proposals that must be right among those that calibrate.
 PRECISION = 0.98
 #: Fewest right proposals that a threshold rests on.
 LEAST_RIGHT = 20
@@ -52,6 +59,8 @@ _WIDE_NUMBER = re.compile(r"\+?[0-9](?:[ ().-]{0,3}[0-9]){6,}+")
 
 _SECRET_NAMES = re.compile(r"pass(word|wd|phrase)?|pwd|(\w+_)?(token|secret|key)", re.IGNORECASE)
 _KEY_FORMAT = re.compile(r"AKIA[0-9A-Z]{16}")
+_CODE = re.compile(r"[()\[\]{}<>]")
+_PASSWORD = re.compile(r"pass|pwd", re.IGNORECASE)
 
 FEATURES = 11
 _PROPOSALS = ("array<struct<kind:int,start:int,end:int,label:int,features:array<float>>>")
@@ -100,24 +109,41 @@ def _features(text: str, start: int, end: int, kind: int) -> list[float]:
             len(_digits(after))]
 
 
+def _is_proven(name: str, assigned: str, value: str) -> bool:
+    """Whether a value assigned to a secret's name is a credential, not prose or code.
+
+    "The key: patience", ``key=lambda`` and ``password=user.password`` are none. ``assigned`` is what
+    stands between the name and the value.
+    """
+    quoted = assigned[-1] in "\"'"
+    if value[0] in "$<{%" or not quoted and _CODE.search(value):
+        return False
+    return bool(_digits(value)) or ("=" in assigned and bool(_PASSWORD.match(name))
+                                    and not _PASSWORD.search(value))
+
+
 def proposals(text: str, strict: list[tuple[int, int, int]]) -> list[tuple]:
     """``(kind, start, end, label, features)`` of all proposed spans."""
     found: dict[tuple[int, int, int], int] = {}
     for token in _WITH_DIGIT.finditer(text):
         for m in _VALUE.finditer(text, token.start(), token.end()):
             if _digits(m.group()):
-                found[SECRET, m.start(), m.end()] = int(bool(_KEY_FORMAT.fullmatch(m.group())))
+                known = _KEY_FORMAT.fullmatch(m.group())
+                found[SECRET, m.start(), m.end()] = PROVEN if known else UNKNOWN
     if "=" in text or ":" in text:
         for m in _ASSIGNED.finditer(text):
-            label = int(bool(_SECRET_NAMES.fullmatch(m.group(1))))
+            label = UNKNOWN
+            if _SECRET_NAMES.fullmatch(m.group(1)):
+                proven = _is_proven(m.group(1), text[m.end(1):m.start(2)], m.group(2))
+                label = PROVEN if proven else LIKELY
             key = SECRET, m.start(2), m.end(2)
-            found[key] = max(label, found.get(key, 0))
+            found[key] = max(label, found.get(key, UNKNOWN))
     at = 0
     for m in _WIDE_NUMBER.finditer(text):
         while at < len(strict) and strict[at][2] <= m.start():
             at += 1
         known = at < len(strict) and strict[at][0] < m.end()
-        found[NUMBER, m.start(), m.end()] = int(known)
+        found[NUMBER, m.start(), m.end()] = LIKELY if known else UNKNOWN
     return [(kind, start, end, label, _features(text, start, end, kind))
             for (kind, start, end), label in found.items()]
 
@@ -127,19 +153,25 @@ class Selector:
     """Trees that score proposals and the least score of each kind that is selected."""
 
     trees: list
-    thresholds: dict[int, float]
+    thresholds: dict[int, int]
+
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """Log-odds of each row in whole steps."""
+        p = np.clip(trees.probability(self.trees, features), 1e-12, 1 - 1e-12)
+        return np.floor(np.log(p / (1 - p)) * STEPS).astype(np.int64)
 
     def select(self, rows: list[dict], scores: np.ndarray, strict: list[tuple[int, int, int]]
                ) -> list[tuple[int, int, int]]:
-        """Selected proposals that overlap no other one with a higher score and no strict span.
+        """Proven and selected proposals that overlap no better one and no strict span.
 
         A secret may hold strict spans, such as digits that happen to look like a card number.
         """
-        good = sorted((-s, r["start"], r["end"], r["kind"]) for r, s in zip(rows, scores.tolist())
-                      if s >= self.thresholds.get(r["kind"], np.inf))
+        good = sorted((r["label"] != PROVEN, -s, r["start"], r["end"], r["kind"])
+                      for r, s in zip(rows, scores.tolist())
+                      if r["label"] == PROVEN or s >= self.thresholds.get(r["kind"], np.inf))
         if not good:
             return []
-        size = max([g[2] for g in good] + [s[2] for s in strict]) + 2
+        size = max([g[3] for g in good] + [s[2] for s in strict]) + 2
         known, taken, within = np.zeros(size, bool), np.zeros(size, bool), np.zeros(size, int)
         for start, _, end in strict:
             known[start:end] = True
@@ -147,7 +179,7 @@ class Selector:
             within[end] -= 1
         within = np.cumsum(within)  # strict spans that would be cut in two at each place
         added = []
-        for _, start, end, kind in good:
+        for _, _, start, end, kind in good:
             clash = (within[start] or within[end] or known[start:end].all() if kind == SECRET
                      else known[start:end].any())
             if not clash and not taken[start:end].any():
@@ -156,27 +188,52 @@ class Selector:
         return added
 
 
-def fit(x: np.ndarray, y: np.ndarray) -> Selector:
-    """Learn from every second row and calibrate the thresholds on the others."""
-    if not len(y):
+def thresholds(counts: Iterable[tuple[int, int, int, int]]) -> dict[int, int]:
+    """The least score of each kind down to which enough proposals are right.
+
+    ``counts`` has the kind, the score, and the numbers of all and of right proposals with both.
+    """
+    found, seen = {}, {}
+    for kind, score, n, right in sorted(counts, key=lambda c: -c[1]):
+        n, right = np.add(seen.get(kind, (0, 0)), (n, right)).tolist()
+        seen[kind] = n, right
+        if right >= max(LEAST_RIGHT, PRECISION * n):
+            found[kind] = score
+    return found
+
+
+def _fit(found: DataFrame, max_learnt: int) -> Selector:
+    """Learn from a sample of the proposals and calibrate on all others."""
+    proposed = found.select("doc_id", F.inline("proposed")).withColumn(
+        "right", F.col("label") != UNKNOWN)
+    sizes = proposed.groupBy("kind", "right").count().collect()
+    if not sizes:
         return Selector([], {})
-    made = trees.boost(x[::2], y[::2])
-    scores, kinds, right = trees.probability(made, x[1::2]), x[1::2, 0], y[1::2]
-    thresholds = {}
-    for kind in (SECRET, NUMBER):
-        order = np.flatnonzero(kinds == kind)
-        order = order[np.argsort(-scores[order], kind="stable")]
-        hits = np.cumsum(right[order])
-        # A threshold takes all rows of equal score, so only the last of them counts.
-        last = np.append(np.diff(scores[order]) != 0, True)[:len(order)]
-        fine = np.flatnonzero(last & (hits >= LEAST_RIGHT)
-                              & (hits >= PRECISION * np.arange(1, len(order) + 1)))
-        if len(fine):
-            thresholds[kind] = float(scores[order[fine[-1]]])
-    return Selector(made, thresholds)
-
-
-def find(docs: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    share = F.lit(0)
+    for size in sizes:
+        part = min(0.5, max_learnt / len(sizes) / size["count"])
+        share = F.when((F.col("kind") == size["kind"]) & (F.col("right") == size["right"]),
+                       int(part * (1 << 40))).otherwise(share)
+    learnt = F.pmod(F.xxhash64("doc_id", "kind", "start", "end"), F.lit(1 << 40)) < share
+    sample = proposed.where(learnt).toPandas().sort_values(["doc_id", "start", "end", "kind"])
+    selector = Selector(trees.boost(
+        np.array(sample["features"].tolist(), float).reshape(-1, FEATURES),
+        sample["right"].to_numpy(float)), {})
+
+    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column("features").flatten().to_numpy().astype(float)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("kind"), batch.column("right"),
+                 pa.array(selector.scores(x.reshape(-1, FEATURES)))], ["kind", "right", "score"])
+
+    counts = (proposed.where(~learnt).select("kind", "right", "features")
+              .mapInArrow(scored, "kind int, right boolean, score long").groupBy("kind", "score")
+              .agg(F.count("*").alias("n"), F.count_if("right").alias("n_right")).collect())
+    return Selector(selector.trees, thresholds(map(tuple, counts)))
+
+
+def find(docs: DataFrame, max_learnt: int = MAX_LEARNT) -> DataFrame:
     """``doc_id`` and ``spans``: an array of ``kind, start, end`` by start, then kind."""
     def propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts.slices(batches):
@@ -198,17 +255,13 @@ def find(docs: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
     found = texts.stored(docs.select("doc_id", texts.whole().alias("text")).mapInArrow(
         propose, "doc_id long, strict array<struct<start:int,kind:int,end:int>>, proposed "
         + _PROPOSALS), "private-data")
-    sample = texts.sampled(found.select("doc_id", F.inline("proposed")), max_labelled,
-                           "doc_id", "kind", "start", "end").toPandas()
-    sample = sample.sort_values(["doc_id", "start", "end", "kind"])
-    selector = fit(np.array(sample["features"].tolist(), float).reshape(-1, FEATURES),
-                   sample["label"].to_numpy(float))
+    selector = _fit(found, max_learnt)
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             proposed = batch.column("proposed").to_pylist()
             x = np.array([p["features"] for rows in proposed for p in rows], float)
-            scores = trees.probability(selector.trees, x.reshape(-1, FEATURES))
+            scores = selector.scores(x.reshape(-1, FEATURES))
             ends = np.cumsum([len(rows) for rows in proposed])
             spans = []
             for rows, strict, end in zip(proposed, batch.column("strict").to_pylist(),

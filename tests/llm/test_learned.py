@@ -51,6 +51,19 @@ def test_credentials_are_found_without_their_names(spark):
     assert private_data.find(docs.limit(0)).count() == 0
 
 
+def test_few_credentials_are_found(spark):
+    # Made-up credentials: three among many values that are none.
+    keys = ["04dbebab91ab85687d33eeaaf9ac699e", "AKIA" + "B7" * 8, "correcthorsebattery"]
+    credentials = [f'a token = "{keys[0]}" here', f"see {keys[1]} here", f"password={keys[2]} here"]
+    code = ["sorted(rows, key=lambda row: row)", "login(password=user.password)", "the key: patience"]
+    docs = documents(spark, credentials + code
+                     + [f"{t} chapter12section3" for t in prose(200, words=20)])
+    found = {r.doc_id: r.spans for r in private_data.find(docs).collect()}
+    for i, (t, k) in enumerate(zip(credentials, keys), 1):
+        assert [t[s.start:s.end] for s in found[i]] == [k]
+    assert not any(found[i] for i in range(4, 207))
+
+
 def test_quality_scores_on_unseen_rows(spark):
     good, bad = prose(300, 1), [t.replace(" the ", " ### THE ") for t in prose(300, 2)]
     docs = documents(spark, ODD_TEXTS + good + bad, score="clash", n_words="clash")
