@@ -19,6 +19,7 @@ Missing and empty texts have no spans; repeated rows get equal results; columns
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -59,6 +60,7 @@ _WIDE_NUMBER = re.compile(r"\+?[0-9](?:[ ().-]{0,3}[0-9]){6,}+")
 
 _SECRET_NAMES = re.compile(r"pass(word|wd|phrase)?|pwd|(\w+_)?(token|secret|key)", re.IGNORECASE)
 _KEY_FORMAT = re.compile(r"AKIA[0-9A-Z]{16}")
+_DIGITS = re.compile(r"[0-9]++")
 _CODE = re.compile(r"[()\[\]{}<>]")
 _PASSWORD = re.compile(r"pass|pwd", re.IGNORECASE)
 
@@ -97,13 +99,14 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _features(text: str, start: int, end: int, kind: int) -> list[float]:
     """Format of the span, then what surrounds it."""
-    span = text[start:min(end, start + 4096)]
-    n = len(span)
-    digit = [("0" <= c <= "9") for c in span]
+    span = text[start:end]
+    n, counts = len(span), Counter(span)
+    # Each run of digits has two borders, except at the ends of the span.
+    borders = 2 * len(_DIGITS.findall(span)) - ("0" <= span[0] <= "9") - ("0" <= span[-1] <= "9")
     before, after = text[max(0, start - 12):start], text[end:end + 12]
-    return [kind, end - start, sum(digit) / n, sum(map(str.isupper, span)) / n,
-            sum(map(str.islower, span)) / n, len(set(span)) / n,
-            sum(a != b for a, b in zip(digit, digit[1:])) / n,
+    return [kind, n, sum(counts[c] for c in "0123456789") / n,
+            sum(k for c, k in counts.items() if c.isupper()) / n,
+            sum(k for c, k in counts.items() if c.islower()) / n, len(counts) / n, borders / n,
             len(set(span.lower()) - set("0123456789abcdef")),
             float(before.rstrip("\"' ")[-1:] in ("=", ":")), len(_digits(before)),
             len(_digits(after))]

@@ -64,6 +64,13 @@ def test_few_credentials_are_found(spark):
     assert not any(found[i] for i in range(4, 207))
 
 
+def test_long_values_are_judged_as_a_whole():
+    # A made-up value whose second half differs from its first.
+    (_, start, end, _, features), = private_data.proposals("see " + "a" * 5000 + "7B" * 2500, [])
+    assert (start, end) == (4, 10004)
+    assert features[2:7] == [0.25, 0.25, 0.5, 3 / 10000, 5000 / 10000]
+
+
 def test_quality_scores_on_unseen_rows(spark):
     good, bad = prose(300, 1), [t.replace(" the ", " ### THE ") for t in prose(300, 2)]
     docs = documents(spark, ODD_TEXTS + good + bad, score="clash", n_words="clash")
