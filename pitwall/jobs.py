@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import dimensions as dim
 from pitwall.operators import laps as lap_ops
-from pitwall.operators import models
+from pitwall.operators import models, pace, strategy, undercuts
+from pitwall.operators import neutralised as neutral
 from pitwall.operators.pitstops import pit_stops as _pit_stops
 from pitwall.operators.positions import position_deltas as _position_deltas
 from pitwall.operators.quality import constraint_violations as _constraint_violations
@@ -25,11 +26,13 @@ from pitwall.plans import loads
 from pitwall.plans import race_views as views
 from pitwall.plans import reports
 from pitwall.plans.curated import Curated, StoredCurated
+from pitwall.plans.pace_summary import TABLE, store_pace
+from pitwall.plans.pace_summary import pace_percentiles as percentiles_of
 from pitwall.plans.refresh import refresh_reports
 from pitwall.schemas import FEED_SCHEMAS
 from pitwall.session import fresh_work_dir
 from pitwall.sources.feed import Feed
-from pitwall.sources.store import CuratedStore
+from pitwall.sources.store import CuratedStore, input_fingerprint
 
 
 def _curated(spark: SparkSession, feed_dir: str, store_root: str | None = None) -> Curated:
@@ -298,6 +301,72 @@ def strategy_comparison(spark: SparkSession, feed_dir: str) -> DataFrame:
     return models.strategy_comparison(_curated(spark, feed_dir).lap_times)
 
 
+# ---- laps that were not neutralised ---------------------------------------------------------
+
+def neutralised_laps(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every lap with its track status; pace figures without neutralised laps are stored besides.
+
+    ``out_dir`` gets a folder for the laps and one each for ``compound_performance``,
+    ``track_pace``, ``degradation_curves`` and ``stint_consistency`` without neutralised laps.
+    """
+    out = out_dir or fresh_work_dir(spark, "neutralised_laps")
+    c = _curated(spark, feed_dir)
+    c.flagged_laps.write.parquet(f"{out}/flagged_laps")
+    flagged = spark.read.parquet(f"{out}/flagged_laps")
+    laps = neutral.untime_neutralised(flagged)
+    for name, rows in {
+        "compound_performance": reports.compound_performance(laps),
+        "track_pace": models.track_pace(c.races, c.feed.circuit_info, laps),
+        "degradation_curves": models.degradation_curves(laps),
+        "stint_consistency": models.stint_consistency(laps),
+    }.items():
+        rows.write.parquet(f"{out}/{name}")
+    return neutral.neutralised_laps(flagged)
+
+
+def sector_pace(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return pace.sector_pace(_curated(spark, feed_dir).flagged_laps)
+
+
+def teammate_gap(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return pace.teammate_gap(_curated(spark, feed_dir).flagged_laps)
+
+
+def lap_gaps(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return pace.lap_gaps(_curated(spark, feed_dir).flagged_laps)
+
+
+def pace_percentiles(spark: SparkSession, feed_dir: str, store_root: str | None = None,
+                     races: DataFrame | None = None) -> DataFrame:
+    """Percentiles of race pace per season and compound, from summaries stored per race.
+
+    With ``races`` (``series, year, round_number``) only their laps are read and summarised anew.
+    """
+    store = CuratedStore(spark, store_root or fresh_work_dir(spark, "pace_percentiles"))
+    feed = Feed.load(spark, feed_dir)
+    curated = Curated(feed) if races is None else Curated.for_races(
+        feed, races.withColumnRenamed("round_number", "RoundNumber"))
+    version = input_fingerprint([feed.lap_feed], "pace", store.published_version())
+    store_pace(store, curated.flagged_laps, races, version)
+    return percentiles_of(store.read(TABLE))
+
+
+def undercut_by_stop(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return undercuts.undercut_by_stop(_curated(spark, feed_dir).flagged_laps)
+
+
+def fuel_and_wear_fit(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return strategy.fuel_and_wear_fit(_curated(spark, feed_dir).flagged_laps)
+
+
+def optimal_strategy(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return strategy.optimal_strategy(_curated(spark, feed_dir).flagged_laps)
+
+
+def track_grip(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return strategy.track_grip(_curated(spark, feed_dir).flagged_laps)
+
+
 # ---- loads and stored tables ----------------------------------------------------------------
 
 def load_summary(spark: SparkSession, feed_dir: str) -> DataFrame:

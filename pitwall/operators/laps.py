@@ -16,7 +16,9 @@ save little and cost a second shuffle of the largest table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import scalars as X
@@ -73,9 +75,13 @@ def accepted_laps(laps: DataFrame, schedule: DataFrame, results: DataFrame,
     return checked.where(~_refused(checked)).select(*laps.columns)
 
 
-def latest_laps(accepted: DataFrame) -> DataFrame:
-    """One row per lap key from the latest accepted message, partitioned by race."""
-    return collapse_messages(accepted.repartition(*FEED_RACE_KEY), LAP_KEY, last=LAP_VALUES)
+def latest_laps(accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per lap key from the latest accepted message, partitioned by race.
+
+    ``keep`` names further feed columns to take from that message.
+    """
+    return collapse_messages(accepted.repartition(*FEED_RACE_KEY), LAP_KEY,
+                             last=[*LAP_VALUES, *keep])
 
 
 def clean_laps_full(laps: DataFrame, schedule: DataFrame, results: DataFrame,
@@ -84,8 +90,8 @@ def clean_laps_full(laps: DataFrame, schedule: DataFrame, results: DataFrame,
     return full_columns(latest_laps(accepted_laps(laps, schedule, results, checked)))
 
 
-def full_columns(latest: DataFrame) -> DataFrame:
-    """Stored lap columns of the full loader from latest lap messages (feed columns)."""
+def full_columns(latest: DataFrame, *more: Column) -> DataFrame:
+    """Stored lap columns of the full loader from latest lap messages (feed columns), then ``more``."""
     return latest.select(
         "series", "year", F.col("RoundNumber").alias("round_number"),
         F.col("Driver").alias("driver_id"), F.col("LapNumber").cast("int").alias("lap_number"),
@@ -93,8 +99,7 @@ def full_columns(latest: DataFrame) -> DataFrame:
         X.seconds("Sector2Time").alias("sector2_time"),
         X.seconds("Sector3Time").alias("sector3_time"),
         X.whole_number("Position").alias("position"), F.col("Compound").alias("tire_compound"),
-        X.whole_number("TyreLife").alias("tire_life"),
-    ).select(*LAP_TIMES.columns)
+        X.whole_number("TyreLife").alias("tire_life"), *more)
 
 
 def clean_laps_simple(laps: DataFrame, schedule: DataFrame, results: DataFrame,

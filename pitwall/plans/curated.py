@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import dimensions as dim
 from pitwall.operators import laps as lap_ops
 from pitwall.operators.joins import broadcast_if_small
+from pitwall.operators.neutralised import flagged_laps
 from pitwall.operators.stints import segment_stints
 from pitwall.schemas import FEED_RACE_KEY
 from pitwall.curated_sql import CURATED_CTES
@@ -107,6 +108,13 @@ class Curated:
         return lap_ops.clean_laps_full(self.feed.lap_feed, self.feed.race_schedule,
                                        self.feed.session_results, self.checked_laps)
 
+    @cached_property
+    def flagged_laps(self) -> DataFrame:
+        """Laps with their track status, team, start and pit marks; needs the landed feed."""
+        return flagged_laps(lap_ops.accepted_laps(
+            self.feed.lap_feed, self.feed.race_schedule, self.feed.session_results,
+            self.checked_laps))
+
     @cached_property
     def rejected_laps(self) -> DataFrame:
         return lap_ops.quarantine_laps(self.feed.lap_feed, self.feed.race_schedule,
