@@ -1,8 +1,8 @@
 """A hashed maximum-entropy language model over a whole corpus.
 
 Every word is reached by choices. The first one picks a class: the most frequent words are grouped
-into classes of their own, and a second choice picks one of them. All other words share a class, in
-which the bits of a word's hash lead down a tree to a leaf. The number of leaves grows with the
+into classes of classes, and a second and a third choice pick one of them. All other words share a
+class, in which the bits of a word's hash lead down a tree to a leaf. The number of leaves grows with the
 vocabulary, so that a leaf holds few words, which keep the proportions of their counts. Choices are
 softmaxes over weights of hashed features: the words one and two places before and, for classes,
 the one three places before and the last two together. The numbers of weights grow with the
@@ -41,14 +41,15 @@ BROADCAST_WORDS = 200_000
 #: Different words that a counting task holds before it passes them on.
 HELD_WORDS = 500_000
 
-CLASSES, CLASS_WORDS = 32, 32
-MODEL_WORDS = CLASSES * CLASS_WORDS
+#: Frequent words are reached by three choices among so many each.
+WIDTH = 10
+MODEL_WORDS = WIDTH ** 3
 #: Different words for each leaf of the tree and weight of its choices, and for each row of weights
 #: of classes and of words within them, at most; and the fewest of each.
-LEAF_WORDS, TREE_WORDS, CLASS_ROW_WORDS, WORD_ROW_WORDS = 4, 8, 128, 128
-LEAST_LEAVES, LEAST_TREE, LEAST_CLASS_ROWS, LEAST_WORD_ROWS = 2, 1 << 18, 1 << 15, 1 << 14
+LEAF_WORDS, TREE_WORDS, CLASS_ROW_WORDS, WORD_ROW_WORDS = 4, 8, 128, 64
+LEAST_LEAVES, LEAST_TREE, LEAST_CLASS_ROWS, LEAST_WORD_ROWS = 2, 1 << 18, 1 << 17, 1 << 17
 #: Tokens of one gradient step, rounds of training, and step sizes of softmaxes and of the tree.
-STEP_TOKENS, ROUNDS, RATE, TREE_RATE = 8192, 2, 0.3, 0.01
+STEP_TOKENS, ROUNDS, RATE, TREE_RATE = 8192, 2, 0.5, 0.01
 #: Pieces in which tasks hand over their weights.
 PIECES = 32
 #: A round has at most so many tasks, or the root of the number of tokens divided by ``TASK_ROOT`` if
@@ -103,24 +104,27 @@ class Vocabulary:
     @property
     def sizes(self) -> list[int]:
         """Numbers of weights of the three kinds."""
-        return [width << bits for width, bits in zip((CLASSES + 1, CLASS_WORDS, 1), self.row_bits)]
+        return [width << bits for width, bits in zip((WIDTH + 1, WIDTH, 1), self.row_bits)]
 
     @cached_property
     def shares(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What counts alone say: logarithms for classes and for words within them, and log-odds
-        of the right side at each node of the tree. The root is node 1, and node ``n`` leads to
+        """What counts alone say: logarithms for classes and for the choices within them, first of
+        all second and then of all third choices, and log-odds of the right side at each node of the tree. The root is node 1, and node ``n`` leads to
         ``2 * n`` and ``2 * n + 1``.
         """
         own = np.full(MODEL_WORDS, 1e-9)
         own[:self.modelled] = self.counts[:self.modelled] + 0.5
-        own = own.reshape(CLASSES, CLASS_WORDS)
+        own = own.reshape(-1, WIDTH)
+        second = own.sum(1).reshape(-1, WIDTH)
         level, odds = self.leaves, []
         while len(level) > 1:
             left, right = level[::2], level[1::2]
             odds.insert(0, np.log(right / left))
             level = left + right
-        return (np.log(np.append(own.sum(1), level)).astype(np.float32),
-                np.log(own).astype(np.float32),
+        first = np.append(second.sum(1), level)
+        within = np.concatenate([second, own])
+        return (np.log(first / first.sum()).astype(np.float32),
+                np.log(within / within.sum(1, keepdims=True)).astype(np.float32),
                 np.concatenate([np.zeros(1), *odds]).astype(np.float32))
 
 
@@ -129,11 +133,10 @@ class Model:
 
     def __init__(self, vocabulary: Vocabulary, weights: np.ndarray):
         self.weights = weights.copy()
-        ends = np.cumsum(vocabulary.sizes[:2])
-        self.squares = np.ones(ends[1], np.float32)
-        self.parts = [[p.reshape(-1, width) for p, width in
-                       zip(np.split(a, ends), (CLASSES + 1, CLASS_WORDS, 1))]
-                      for a in (self.weights, self.squares)]
+        self.parts = [p.reshape(-1, width) for p, width in
+                      zip(np.split(self.weights, np.cumsum(vocabulary.sizes[:2])),
+                          (WIDTH + 1, WIDTH, 1))]
+        self.squares = [np.ones(len(p), np.float32) for p in self.parts[:2]]
         self.modelled, self.leaves = vocabulary.modelled, len(vocabulary.leaves)
         self.shifts = [np.uint32(32 - bits) for bits in vocabulary.row_bits]
         self.class_bias, self.word_bias, self.odds = vocabulary.shares
@@ -141,13 +144,13 @@ class Model:
     def _softmax(self, bias: np.ndarray, part: int, rows: list[np.ndarray], wanted: np.ndarray,
                  learn: bool) -> np.ndarray:
         """Log-probabilities of the ``wanted`` columns; a gradient step follows on ``learn``."""
-        weights, squares = (p[part] for p in self.parts)
-        p = bias + weights[rows[0]]
+        weights, squares = self.parts[part], self.squares[part]
+        p = bias + weights.take(rows[0], axis=0)
         for r in rows[1:]:
-            p += weights[r]
-        p -= p.max(axis=1, keepdims=True)
-        np.exp(p, out=p)
-        p /= p.sum(axis=1, keepdims=True)
+            p += weights.take(r, axis=0)
+        # Biases are logarithms of shares, so no exponential is large before weights are.
+        np.exp(np.minimum(p, 60, out=p), out=p)
+        p /= (p @ np.ones(p.shape[1], np.float32))[:, None]
         at = np.arange(len(wanted))
         found = np.log(np.maximum(p[at, wanted], 1e-30), dtype=np.float64)
         if learn:
@@ -157,16 +160,21 @@ class Model:
                 order = np.argsort(r.astype(np.uint16), kind="stable")
                 if len(weights) > 1 << 16:
                     order = order[np.argsort((r[order] >> 16).astype(np.uint16), kind="stable")]
-                first = np.flatnonzero(np.diff(r[order], prepend=-1))
-                used = r[order[first]]
-                change = np.add.reduceat(p[order], first, axis=0)
-                squares[used] += change * change
-                weights[used] += RATE * change / np.sqrt(squares[used])
+                places = r.take(order)
+                first = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+                used = places.take(first)
+                change = np.add.reduceat(p.take(order, axis=0), first, axis=0)
+                # One step size for all weights of a row.
+                size = squares.take(used) + np.einsum("ij,ij->i", change, change)
+                squares[used] = size
+                change *= (RATE / np.sqrt(size))[:, None]
+                change += weights.take(used, axis=0)
+                weights[used] = change
         return found
 
     def _descend(self, leaf: np.ndarray, before: list[np.ndarray], learn: bool) -> np.ndarray:
         """Log-probabilities of the ways from the root to each ``leaf``; may learn as above."""
-        weights = self.parts[0][2].ravel()
+        weights = self.parts[2].ravel()
         depth = np.arange(self.leaves.bit_length() - 1, dtype=np.uint32)[:, None]
         below = (leaf | np.uint32(self.leaves)) >> depth
         node = below >> np.uint32(1)
@@ -201,7 +209,7 @@ class Model:
             words[place < back] = 0
             before.append(words)
         known = (ranks >= 0) & (ranks < self.modelled)
-        group = np.where(known, ranks // CLASS_WORDS, CLASSES)
+        group = np.where(known, ranks // WIDTH ** 2, WIDTH)
         a, b, c = (np.uint32(x) for x in (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35))
         out = np.empty(len(ranks))
         for start in range(0, len(ranks), STEP_TOKENS):
@@ -212,12 +220,15 @@ class Model:
             out[cut] = self._softmax(self.class_bias, 0, rows, group[cut], learn)
             at = np.flatnonzero(known[cut])
             if len(at):
-                of = group[cut][at]
+                # The second and the third choice of each word, one after another.
+                rank = ranks[cut][at]
+                of = np.concatenate([rank // WIDTH ** 2, WIDTH + rank // WIDTH])
                 mixed = of.astype(np.uint32) * c
-                rows = [(((w[at] ^ mixed) * by) >> self.shifts[1]).astype(np.int64)
-                        for w, by in ((one, a), (two, b))]
-                out[start + at] += self._softmax(self.word_bias[of], 1, rows,
-                                                 ranks[cut][at] % CLASS_WORDS, learn)
+                rows = [(((np.tile(w[at], 2) ^ mixed) * by) >> self.shifts[1]).astype(np.int64)
+                        for w, by in ((one, a), (two, b), (one * c ^ two, a))]
+                wanted = np.concatenate([rank // WIDTH % WIDTH, rank % WIDTH])
+                out[start + at] += self._softmax(self.word_bias[of], 1, rows, wanted, learn).reshape(
+                    2, -1).sum(0)
             at = np.flatnonzero(~known[cut])
             if len(at):
                 leaf = hashes[cut][at] & np.uint32(self.leaves - 1)

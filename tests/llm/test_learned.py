@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from corpusrows import ODD_TEXTS, documents, prose
 from pyspark.sql import functions as F
@@ -108,6 +109,21 @@ def test_language_model(spark, monkeypatch):
     assert language_model.score(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_probabilities_sum_to_one():
+    r = np.random.default_rng(6)
+    words = [f"w{i}".encode() for i in range(1500)]
+    counts = np.sort(r.integers(1, 900, len(words)))[::-1]
+    v = language_model.Vocabulary(words, counts, int(counts.sum()), len(words), r.random(64) + 0.5)
+    model = language_model.Model(v, r.normal(0, 0.5, sum(v.sizes)).astype(np.float32))
+    # The same two words, then each word that has a choice of its own and each leaf of the others.
+    n = v.modelled + len(v.leaves)
+    ranks, hashes = np.tile([3, 1200, 0], n), np.tile(v.hashes[[3, 1200, 0]], n)
+    ranks[2::3] = [*range(v.modelled), *[-1] * len(v.leaves)]
+    hashes[2::3] = [*v.hashes[:v.modelled], *range(len(v.leaves))]
+    logs = model.run(ranks, hashes.astype(np.uint32), np.full(n, 3))
+    assert np.exp(logs[2::3]).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_context_decides_between_infrequent_words(spark):
     # Over a thousand words occur more often than those that follow "left" and "right".
     common = [f"common{i}" for i in range(1100)]
