@@ -94,7 +94,7 @@ def full_columns(latest: DataFrame, *more: Column) -> DataFrame:
     """Stored lap columns of the full loader from latest lap messages (feed columns), then ``more``."""
     return latest.select(
         "series", "year", F.col("RoundNumber").alias("round_number"),
-        F.col("Driver").alias("driver_id"), F.col("LapNumber").cast("int").alias("lap_number"),
+        F.col("Driver").alias("driver_id"), F.col("LapNumber").try_cast("int").alias("lap_number"),
         X.seconds("LapTime").alias("lap_time"), X.seconds("Sector1Time").alias("sector1_time"),
         X.seconds("Sector2Time").alias("sector2_time"),
         X.seconds("Sector3Time").alias("sector3_time"),
@@ -108,7 +108,7 @@ def clean_laps_simple(laps: DataFrame, schedule: DataFrame, results: DataFrame,
     latest = latest_laps(accepted_laps(laps, schedule, results, checked))
     return latest.select(
         "series", "year", F.col("RoundNumber").alias("round_number"),
-        F.col("Driver").alias("driver_id"), F.col("LapNumber").cast("int").alias("lap_number"),
+        F.col("Driver").alias("driver_id"), F.col("LapNumber").try_cast("int").alias("lap_number"),
         X.seconds("LapTime").alias("lap_time"),
         X.whole_number("Position", zero_is_null=False).alias("position"),
         X.normalize_compound("Compound").alias("tire_compound"),

@@ -26,7 +26,7 @@ def pit_stops(laps: DataFrame, schedule: DataFrame, results: DataFrame) -> DataF
         last=["Compound", "PitInTime", "PitOutTime"])
     rows = latest.select(
         "series", "year", F.col("RoundNumber").alias("round_number"),
-        F.col("Driver").alias("driver_id"), F.col("LapNumber").cast("int").alias("lap_number"),
+        F.col("Driver").alias("driver_id"), F.col("LapNumber").try_cast("int").alias("lap_number"),
         F.col("Compound").alias("tire_compound"),
         F.when(~F.isnan("PitInTime"), F.col("PitInTime")).alias("pit_in"),
         F.when(~F.isnan("PitOutTime"), F.col("PitOutTime")).alias("pit_out"))
