@@ -2,7 +2,9 @@
 
 A task holds one DuckDB connection with the merge table. New words of a slice of documents become
 rows (word, position, token); a recursive query joins neighbouring tokens to the merge table and
-contracts each word's leftmost pair of minimum rank until no pair is left. Documents are then put
+contracts each word's leftmost pair of minimum rank until no pair is left. Words are cut between bytes
+that no token holds side by side; in those that are still long, a step contracts the pair's other places
+too where the outcome is the same. Documents are then put
 together from their words' tokens. Decoding joins token rows to the vocabulary and concatenates
 them in order. Documents never leave their partition, so the job has no shuffle.
 
@@ -33,22 +35,20 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 REMEMBERED_CHUNKS = 800_000
 
 #: Tokens per word in order. The connection runs one thread and keeps the order of rows, so a
-#: row's neighbours are the tokens beside it.
+#: row's neighbours are the tokens beside it. ``{chosen}`` says where pairs are contracted.
 MERGE_WORDS_SQL = """
 WITH RECURSIVE step(word, pos, id, done) AS (
   SELECT word, pos, id, false FROM start_tokens
   UNION ALL
   (WITH paired AS MATERIALIZED (
-     SELECT s.word, s.pos, s.id, m.merged << 24 | s.pos AS choice
+     SELECT s.word, s.pos, s.id, m.alone, m.merged << 24 | s.pos AS choice
      FROM (SELECT word, pos, id,
                   CASE WHEN lead(word) OVER () = word
                        THEN id::BIGINT << 20 | lead(id) OVER () END AS pair
            FROM step WHERE NOT done) s
      LEFT JOIN merges m ON m.pair = s.pair),
    best AS (SELECT word, min(choice) AS choice FROM paired GROUP BY word),
-   chosen AS (
-     SELECT p.word, p.pos, p.id, b.choice, coalesce(p.choice = b.choice, false) AS merges_here
-     FROM paired p LEFT JOIN best b ON p.word = b.word)
+   {chosen}
    SELECT word, pos, CASE WHEN merges_here THEN (choice >> 24)::INT ELSE id END, choice IS NULL
    FROM (SELECT *, lag(merges_here, 1, false) OVER () AS merged_away FROM chosen)
    WHERE NOT merged_away)
@@ -56,6 +56,30 @@ WITH RECURSIVE step(word, pos, id, done) AS (
 SELECT word, id FROM step WHERE done
 """
 
+#: The leftmost place of each word's pair of lowest rank.
+LEFTMOST = """
+   chosen AS (
+     SELECT p.word, p.pos, p.id, b.choice, coalesce(p.choice = b.choice, false) AS merges_here
+     FROM paired p LEFT JOIN best b ON p.word = b.word)
+"""
+
+#: All places of that pair, unless its token can be part of a pair of lower rank (``alone``). Of
+#: places side by side, which share tokens, every second one. Gives the same tokens in fewer steps.
+EVERYWHERE = """
+   lowest AS (
+     SELECT p.word, p.pos, p.id, b.choice, row_number() OVER () AS n,
+       coalesce(CASE WHEN p.alone THEN p.choice = b.choice
+                ELSE p.choice >> 24 = b.choice >> 24 END, false) AS lowest
+     FROM paired p LEFT JOIN best b ON p.word = b.word),
+   chosen AS (
+     SELECT *, lowest AND (n - coalesce(max(CASE WHEN NOT lowest THEN n END) OVER (
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0)) % 2 = 1 AS merges_here
+     FROM lowest)
+"""
+
+#: Bytes of a word from which on its pairs are contracted everywhere at once.
+LONG_WORD = 100
+
 #: Each document's bytes, as characters below 256, from its tokens in order.
 DECODE_SQL = """
 SELECT doc, string_agg(piece, '') AS bytes
@@ -78,11 +102,18 @@ class Codec:
         ranks = self.ranks
         pairs = [(ranks[t[:i]] << 20 | ranks[t[i:]], r) for t, r in ranks.items()
                  for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+        early = {part for pair, merged in pairs for part in (pair >> 20, pair & 0xFFFFF)
+                 if part > merged}
+        #: Whether a token holds two bytes side by side.
+        self.beside = np.zeros((256, 256), bool)
+        for token in ranks:
+            self.beside[list(token[:-1]), list(token[1:])] = True
         self.con = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         # Joins keep the order of their left side's rows if the optimizer doesn't swap the sides.
         self.con.execute("SET disabled_optimizers = 'join_order,build_side_probe_side'")
         self._table("merges", pa.table({"pair": pa.array([p for p, _ in pairs], pa.int64()),
-                                        "merged": pa.array([m for _, m in pairs], pa.int64())}))
+                                        "merged": pa.array([m for _, m in pairs], pa.int64()),
+                                        "alone": pa.array([m in early for _, m in pairs])}))
         self._table("vocabulary", pa.table({
             "id": pa.array(ranks.values(), pa.int32()),
             "piece": pa.array([t.decode("latin-1") for t in ranks], pa.string())}))
@@ -100,17 +131,20 @@ class Codec:
         """The token ids of each word, as little-endian unsigned 32-bit integers."""
         if not words:
             return []
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
         data = np.frombuffer(b"".join(words), np.uint8)
-        begin = np.repeat(np.cumsum(lengths) - lengths, lengths)
+        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        first = np.append(True, (np.diff(word) > 0) | ~self.beside[data[:-1], data[1:]])
+        starts, part = np.flatnonzero(first), np.cumsum(first) - 1
         self.con.register("start_tokens", pa.table({
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), lengths),
-            "pos": (np.arange(len(data)) - begin).astype(np.int32), "id": self.first[data]}))
-        out = self.con.sql(MERGE_WORDS_SQL).to_arrow_table()
+            "word": part.astype(np.int32),
+            "pos": (np.arange(len(data)) - starts[part]).astype(np.int32), "id": self.first[data]}))
+        longest = np.diff(starts, append=len(data)).max()
+        out = self.con.sql(MERGE_WORDS_SQL.format(
+            chosen=EVERYWHERE if longest >= LONG_WORD else LEFTMOST)).to_arrow_table()
         self.con.unregister("start_tokens")
-        word = out["word"].to_numpy()
-        ids = out["id"].to_numpy()[np.argsort(word, kind="stable")].astype("<u4").tobytes()
-        ends = (np.cumsum(np.bincount(word, minlength=len(words))) * 4).tolist()
+        part = out["word"].to_numpy()
+        ids = out["id"].to_numpy()[np.argsort(part, kind="stable")].astype("<u4").tobytes()
+        ends = (np.cumsum(np.bincount(word[starts[part]], minlength=len(words))) * 4).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def learn(self, new: set[str]) -> dict[str, bytes]:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import base64
+import random
+import string
+import time
 import zlib
 
 import numpy as np
@@ -74,3 +77,18 @@ def test_token_files_hold_the_library_ids_in_order(spark):
         ids = [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2]
         assert tuple(row) == (i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+
+
+def test_long_words_take_few_steps():
+    r = random.Random(8)
+    with open(texts.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as f:
+        codec = bpe.Codec(f.read())
+    words = ["".join(r.choice(letters) for _ in range(n)) for letters, n in (
+        (string.ascii_lowercase, 100_000), ("aab", 5000), ("0123", 1500), ("é日", 5000), ("=-", 5000))]
+    words += ["".join(r.choice("aeinrst") for _ in range(r.randrange(250))) for _ in range(500)]
+    started = time.monotonic()
+    encoded = codec.encode(words)
+    assert time.monotonic() - started < 60
+    expected = _encoding()
+    for word, ids in zip(words, encoded):
+        assert np.frombuffer(ids, "<u4").tolist() == expected.encode_ordinary(word)
