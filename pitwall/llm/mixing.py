@@ -27,8 +27,9 @@ from pitwall.operators.joins import broadcast_if_small
 WEIGHTS = (5, 2, 1)
 #: No source is taken more often than this.
 MAX_PASSES = 3
-#: Key ranges per source. A range holds a small share of a source's rows at any size.
-RANGES = 1 << 16
+#: Key ranges for each factor of e between keys. Whatever the quality weights of a source's documents
+#: are, a range holds at most one in ``e * RANGES`` of them on average.
+RANGES = 1 << 13
 #: Per-source figures up to this number of sources are broadcast.
 BROADCAST_SOURCES = 100_000
 
@@ -83,7 +84,7 @@ def mix(docs: DataFrame, carry: Sequence[str] = ("*",), weights: Sequence[float]
     uniform = (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) + 0.5) / float(1 << 53)
     rows = texts.stored(
         rows.mapInArrow(_measure, schema).withColumn("key", -F.log(uniform) / F.col("quality"))
-        .withColumn("range", ((1 - F.exp(-F.col("key"))) * RANGES).cast("int")), "mixing-sizes")
+        .withColumn("range", F.floor(F.log("key") * RANGES).cast("int")), "mixing-sizes")
     keyed = rows.select(F.col("document.source").alias("source"), doc_id.alias("doc_id"),
                         "size", "key", "range")
 

@@ -58,6 +58,29 @@ def test_the_mix_reaches_its_targets(spark):
     assert mixing.repeat_documents(docs).columns == docs.columns
 
 
+def test_targets_share_what_capped_sources_leave(spark):
+    sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 1000), (None, 0)],
+                                  "source string, source_size long")
+    got = {r.source: r.target for r in mixing._targets(sizes, (5, 2, 1), 3).collect()}
+    # Source a stops at 300 words; b and c share the other 1800 as 2 to 1. The fourth has no words.
+    assert got == {"a": 300, "b": pytest.approx(1200), "c": pytest.approx(600), None: 0}
+
+
+def test_key_ranges_stay_small_at_low_quality(spark, monkeypatch):
+    # Tables of numbers all have the lowest quality weight.
+    docs = documents(spark, [f"{i} 12 345 6789 0 11" for i in range(3000)])
+    held, stored = [], mixing.texts.stored
+
+    def watched(rows, purpose):
+        if purpose == "mixing-sizes":
+            held.extend(r["count"] for r in rows.groupBy("range").count().collect())
+        return stored(rows, purpose)
+
+    monkeypatch.setattr(mixing.texts, "stored", watched)
+    assert sum(r["size"] * r["copies"] for r in mixing.mix(docs).collect()) == 6 * 3000
+    assert sum(held) == 3000 and max(held) <= 10
+
+
 def test_the_pipeline_runs_its_stages_in_order(spark):
     folder = fresh_work_dir(spark, "test-corpus")
     good = prose(60, words=200)
