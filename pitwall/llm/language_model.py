@@ -150,7 +150,7 @@ class Model:
             p += weights.take(r, axis=0)
         # Biases are logarithms of shares, so no exponential is large before weights are.
         np.exp(np.minimum(p, 60, out=p), out=p)
-        p /= (p @ np.ones(p.shape[1], np.float32))[:, None]
+        p /= np.einsum("ij->i", p)[:, None]
         at = np.arange(len(wanted))
         found = np.log(np.maximum(p[at, wanted], 1e-30), dtype=np.float64)
         if learn:
