@@ -5,7 +5,7 @@ into classes of classes, and a second and a third choice pick one of them. All o
 class, in which the bits of a word's hash lead down a tree to a leaf. The number of leaves grows with the
 vocabulary, so that a leaf holds few words, which keep the proportions of their counts. Choices are
 softmaxes over weights of hashed features: the words one and two places before and, for classes,
-the one three places before and the last two together. The numbers of weights grow with the
+both together. The numbers of weights grow with the
 vocabulary as well. The model starts from word counts alone.
 
 Training runs in rounds. In each one, every task takes gradient steps through its share of the
@@ -49,7 +49,7 @@ MODEL_WORDS = WIDTH ** 3
 LEAF_WORDS, TREE_WORDS, CLASS_ROW_WORDS, WORD_ROW_WORDS = 4, 8, 128, 64
 LEAST_LEAVES, LEAST_TREE, LEAST_CLASS_ROWS, LEAST_WORD_ROWS = 2, 1 << 18, 1 << 17, 1 << 17
 #: Tokens of one gradient step, rounds of training, and step sizes of softmaxes and of the tree.
-STEP_TOKENS, ROUNDS, RATE, TREE_RATE = 8192, 2, 0.5, 0.01
+STEP_TOKENS, ROUNDS, RATE, TREE_RATE = 32768, 2, 0.5, 0.01
 #: Pieces in which tasks hand over their weights.
 PIECES = 32
 #: A round has at most so many tasks, or the root of the number of tokens divided by ``TASK_ROOT`` if
@@ -203,7 +203,7 @@ class Model:
         """
         place = np.arange(len(ranks)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         before = []
-        for back in (1, 2, 3):
+        for back in (1, 2):
             words = np.zeros(len(ranks), np.uint32)
             words[back:] = hashes[:-back]
             words[place < back] = 0
@@ -214,9 +214,9 @@ class Model:
         out = np.empty(len(ranks))
         for start in range(0, len(ranks), STEP_TOKENS):
             cut = slice(start, start + STEP_TOKENS)
-            one, two, three = (w[cut] for w in before)
+            one, two = (w[cut] for w in before)
             rows = [(x >> self.shifts[0]).astype(np.int64) for x in (
-                one * a, two * b, three * c, (one * c ^ two) * a)]
+                one * a, two * b, (one * c ^ two) * a)]
             out[cut] = self._softmax(self.class_bias, 0, rows, group[cut], learn)
             at = np.flatnonzero(known[cut])
             if len(at):
