@@ -18,7 +18,7 @@ from pitwall.operators import laps as lap_ops
 from pitwall.operators.joins import broadcast_if_small
 from pitwall.operators.neutralised import flagged_laps
 from pitwall.operators.stints import segment_stints
-from pitwall.schemas import FEED_RACE_KEY
+from pitwall.schemas import FEED_RACE_KEY, QUALIFYING_RESULTS
 from pitwall.curated_sql import CURATED_CTES
 from pitwall.sources.feed import Feed
 from pitwall.sources.store import CuratedStore
@@ -155,11 +155,17 @@ class StoredCurated(Curated):
     drivers = cached_property(lambda self: self.store.read("drivers"))
     races = cached_property(lambda self: self.store.read("races"))
     race_results = cached_property(lambda self: self.store.read("race_results"))
-    qualifying_results = cached_property(lambda self: self.store.read("qualifying_results"))
     lap_times = cached_property(lambda self: self.store.read("lap_times"))
     rejected_laps = cached_property(lambda self: self.store.read("rejected_laps"))
     stints = cached_property(lambda self: self.store.read("stints"))
 
+    @cached_property
+    def qualifying_results(self) -> DataFrame:
+        """Stored qualifying results; none if they have not been loaded yet."""
+        if self.store.has(QUALIFYING_RESULTS.name):
+            return self.store.read(QUALIFYING_RESULTS.name)
+        return self.store.spark.createDataFrame([], QUALIFYING_RESULTS.schema)
+
 
 # DuckDB SQL of the curated tables, each on top of CURATED_CTES.
 CLEAN_LAPS_FULL_SQL = CURATED_CTES + "SELECT * FROM c_laps"

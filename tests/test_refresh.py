@@ -7,6 +7,7 @@ import pytest
 from pitwall import jobs
 from pitwall.plans import loads
 from pitwall.plans.refresh import refresh_reports
+from pitwall.session import fresh_work_dir
 from pitwall.sources.feed import Feed
 from sqlcheck import assert_same_rows, rows_of_spark
 
@@ -41,3 +42,11 @@ def test_one_race_of_the_race_report(spark, sf0001, store):
     race = tuple(everything.select("series", "year", "round_number").first())
     one = rows_of_spark(jobs.race_report(spark, sf0001, store.root, race))
     assert_same_rows(one, [row for row in rows_of_spark(everything) if row[:3] == race])
+
+
+def test_a_store_without_qualifying_results_has_reports(spark, sf0001):
+    root = fresh_work_dir(spark, "test-no-qualifying")
+    loaded = jobs.season_load(spark, sf0001, root).count()
+    rows = jobs.race_report(spark, sf0001, root).collect()
+    assert loaded and rows and all(r.grid_position is None for r in rows)
+    assert jobs.quali_vs_race(spark, sf0001, store_root=root).count() == 0
