@@ -7,7 +7,8 @@ precision select those that are added as ``secret`` or ``number``. Credentials t
 are always added, however few there are.
 
 The trees learn from proposals whose verdict is known from their form: numbers that strict patterns
-accept, and values of a known credential format or assigned to a name such as ``password``. The
+accept, values of a known credential format, passwords, and long random-looking values assigned to a
+name such as ``api_key``. Other values of such names, like ``primary_key: id12345``, prove nothing. The
 features leave these names and checks out, so that similar values elsewhere are found as well. The
 trees learn from a sample with as many proposals of each verdict as possible; all others calibrate
 the thresholds.
@@ -40,10 +41,9 @@ MAX_LEARNT = 20_000
 UNKNOWN, LIKELY, PROVEN = 0, 1, 2
 #: Steps of a score in which proposals are counted, for each unit of its log-odds.
 STEPS = 20
-#: Share of selected proposals that must be right among those that calibrate.
+#: Share of selected proposals that must be right among those that calibrate and one wrong one more,
+#: so that few examples count as weak evidence.
 PRECISION = 0.98
-#: Fewest right proposals that a threshold rests on.
-LEAST_RIGHT = 20
 
 # A match can start only where a run of its first characters starts or the last match ended, so long
 # runs are read once. Possessive quantifiers change no match here: what follows never overlaps.
@@ -61,6 +61,7 @@ _WIDE_NUMBER = re.compile(r"\+?[0-9](?:[ ().-]{0,3}[0-9]){6,}+")
 _SECRET_NAMES = re.compile(r"pass(word|wd|phrase)?|pwd|(\w+_)?(token|secret|key)", re.IGNORECASE)
 _KEY_FORMAT = re.compile(r"AKIA[0-9A-Z]{16}")
 _DIGITS = re.compile(r"[0-9]++")
+_LETTER_BY_DIGIT = re.compile(r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")
 _CODE = re.compile(r"[()\[\]{}<>]")
 _PASSWORD = re.compile(r"pass|pwd", re.IGNORECASE)
 
@@ -112,17 +113,23 @@ def _features(text: str, start: int, end: int, kind: int) -> list[float]:
             len(_digits(after))]
 
 
+def _looks_random(value: str) -> bool:
+    """Whether a value is long and changes between letters and digits as often as random ones do."""
+    return len(value) >= 16 and len(_LETTER_BY_DIGIT.findall(value)) >= len(value) / 8
+
+
 def _is_proven(name: str, assigned: str, value: str) -> bool:
-    """Whether a value assigned to a secret's name is a credential, not prose or code.
+    """Whether a value assigned to a secret's name is a credential, not prose, code or an identifier.
 
-    "The key: patience", ``key=lambda`` and ``password=user.password`` are none. ``assigned`` is what
-    stands between the name and the value.
+    "The key: patience", ``key=lambda``, ``password=user.password`` and ``cache_key = user_2024`` are
+    none. ``assigned`` is what stands between the name and the value.
     """
     quoted = assigned[-1] in "\"'"
     if value[0] in "$<{%" or not quoted and _CODE.search(value):
         return False
-    return bool(_digits(value)) or ("=" in assigned and bool(_PASSWORD.match(name))
-                                    and not _PASSWORD.search(value))
+    if _PASSWORD.match(name):
+        return bool(_digits(value)) or "=" in assigned and not _PASSWORD.search(value)
+    return _looks_random(value)
 
 
 def proposals(text: str, strict: list[tuple[int, int, int]]) -> list[tuple]:
@@ -135,10 +142,9 @@ def proposals(text: str, strict: list[tuple[int, int, int]]) -> list[tuple]:
                 found[SECRET, m.start(), m.end()] = PROVEN if known else UNKNOWN
     if "=" in text or ":" in text:
         for m in _ASSIGNED.finditer(text):
-            label = UNKNOWN
-            if _SECRET_NAMES.fullmatch(m.group(1)):
-                proven = _is_proven(m.group(1), text[m.end(1):m.start(2)], m.group(2))
-                label = PROVEN if proven else LIKELY
+            proven = _SECRET_NAMES.fullmatch(m.group(1)) and _is_proven(
+                m.group(1), text[m.end(1):m.start(2)], m.group(2))
+            label = PROVEN if proven else UNKNOWN
             key = SECRET, m.start(2), m.end(2)
             found[key] = max(label, found.get(key, UNKNOWN))
     at = 0
@@ -200,7 +206,7 @@ def thresholds(counts: Iterable[tuple[int, int, int, int]]) -> dict[int, int]:
     for kind, score, n, right in sorted(counts, key=lambda c: -c[1]):
         n, right = np.add(seen.get(kind, (0, 0)), (n, right)).tolist()
         seen[kind] = n, right
-        if right >= max(LEAST_RIGHT, PRECISION * n):
+        if right >= PRECISION * (n + 1):
             found[kind] = score
     return found
 

@@ -65,6 +65,19 @@ def test_few_credentials_are_found(spark):
     assert not any(found[i] for i in range(4, 207))
 
 
+def test_identifiers_are_no_credentials(spark):
+    # Made-up credentials and identifiers, all assigned to names of keys.
+    r = random.Random(3)
+    keys = ["".join(r.choice("0123456789abcdef") for _ in range(40)) for _ in range(100)]
+    plain = ["primary_key: id12345", "cache_key = user_2024", "key: chapter12", "sort_key=created_at_2",
+             "foreign_key: customer_orders_2024_archive", "token = 12345678901234567"]
+    all_texts = [f'{t} api_key = "{k}"' for t, k in zip(prose(100, words=20), keys)]
+    found = {r.doc_id: r.spans for r in private_data.find(documents(spark, plain + all_texts)).collect()}
+    assert not any(s.kind == "secret" for i in range(1, 7) for s in found[i])
+    for i, (t, k) in enumerate(zip(all_texts, keys), 7):
+        assert [t[s.start:s.end] for s in found[i]] == [k]
+
+
 def test_long_values_are_judged_as_a_whole():
     # A made-up value whose second half differs from its first.
     (_, start, end, _, features), = private_data.proposals("see " + "a" * 5000 + "7B" * 2500, [])
