@@ -86,10 +86,21 @@ def load_summary(curated: Curated) -> DataFrame:
 # Full season load
 # ---------------------------------------------------------------------------------------------
 
-def merged_dimensions(store: CuratedStore, c: Curated) -> dict[str, DataFrame]:
-    """The stored dimensions and results with those of ``c`` merged in by the upsert rules."""
-    cur = {t: (store.read(t) if store.has(t) else None)
-           for t in ("seasons", "teams", "drivers", "races", "race_results")}
+#: Race columns of the stored tables that a load changes for its own races only.
+RACE_TABLES = {"races": RACES.key, "race_results": RACE_KEY, "lap_times": RACE_KEY,
+               "stints": RACE_KEY, "rejected_laps": RACE_KEY}
+
+
+def _stored(store: CuratedStore, name: str, races: DataFrame) -> DataFrame | None:
+    """A stored table, of which only the given races if it is stored by race."""
+    if not store.has(name):
+        return None
+    return store.read(name, races if name in RACE_TABLES else None)
+
+
+def merged_dimensions(store: CuratedStore, c: Curated, races: DataFrame) -> dict[str, DataFrame]:
+    """Stored dimensions, and the stored rows of ``races``, with ``c`` merged in by the upsert rules."""
+    cur = {t: _stored(store, t, races) for t in ("seasons", "teams", "drivers", "races", "race_results")}
     schedule, results = c.feed.race_schedule, c.feed.session_results
     return {
         "seasons": dim.ensure_seasons(schedule, cur["seasons"]),
@@ -100,6 +111,18 @@ def merged_dimensions(store: CuratedStore, c: Curated) -> dict[str, DataFrame]:
     }
 
 
+def _write_changes(store: CuratedStore, version: str, tables: dict[str, DataFrame],
+                   races: DataFrame) -> dict[str, str]:
+    """Write whole tables, and the rows of ``races`` in tables stored by race.
+
+    What a stopped run of the same version has written is taken as it is. Returns the folders.
+    """
+    done = store.written(version)
+    return {name: done.get(name) or (
+        store.replace_races(name, rows, races, version, RACE_TABLES[name]) if name in RACE_TABLES
+        else store.write(name, rows, version)) for name, rows in tables.items()}
+
+
 def season_load_version(store: CuratedStore, feed: Feed, years: Sequence[int] | None = None,
                         formats: Sequence[str] | None = dim.DEFAULT_FORMATS) -> str:
     """The name of a season load: its files and parameters, and the publication it builds on.
@@ -117,32 +140,14 @@ def season_load_version(store: CuratedStore, feed: Feed, years: Sequence[int] |
 def _write_seasons(store: CuratedStore, version: str, c: Curated, races: DataFrame,
                    failed: DataFrame) -> None:
     """Write and publish what a season load changes, but for what a stopped run has written."""
-    done = store.written(version)
-    paths: dict[str, str] = {}
-    overlays: dict[str, tuple[str, str]] = {}
-
-    def write(name: str, build) -> None:
-        paths[name] = done.get(name) or store.write(name, build(), version)
-
-    def replace(name: str, build) -> DataFrame:
-        """Facts of the loaded races; those of other races stay."""
-        if not store.has(name):
-            paths[name] = done.get(name) or store.write(name, build(), version,
-                                                        cluster_by=RACE_KEY)
-            return store.read_path(paths[name])
-        overlays[name] = (done[name], done[f"{name}.races"]) if name in done else store.overlay(
-            name, build(), races, RACE_KEY, version)
-        return store.read_path(overlays[name][0])
-
-    write("failed_races", lambda: failed)
-    write("load_report", lambda: load_report(c, failed))
-    for name, rows in merged_dimensions(store, c).items():
-        write(name, lambda rows=rows, name=name: dim.enrich_drivers(rows, c.feed.driver_lookup)
-              if name == "drivers" else rows)
-    laps = replace("lap_times", lambda: c.lap_times)
-    replace("stints", lambda: segment_stints(laps))
-    replace("rejected_laps", lambda: c.rejected_laps)
-    store.publish(version, paths, overlays)
+    tables = merged_dimensions(store, c, races)
+    tables["drivers"] = dim.enrich_drivers(tables["drivers"], c.feed.driver_lookup)
+    tables |= {"failed_races": failed, "load_report": load_report(c, failed),
+               "lap_times": c.lap_times, "rejected_laps": c.rejected_laps}
+    paths = _write_changes(store, version, tables, races)
+    laps = store.read_path(paths["lap_times"], races)
+    paths |= _write_changes(store, version, {"stints": segment_stints(laps)}, races)
+    store.publish(version, paths)
 
 
 def season_load(spark: SparkSession, feed_dir: str, store_root: str,
@@ -162,7 +167,7 @@ def season_load(spark: SparkSession, feed_dir: str, store_root: str,
 
     listed = dim.season_schedule(feed.race_schedule, formats, years)
     failed = race_rule_failures(Curated.for_races(feed, _feed_key(listed)).races)
-    good = listed.join(failed.select(*RACE_KEY), RACE_KEY, "left_anti").select(*RACE_KEY)
+    good = listed.join(failed.select(*RACE_KEY), RACE_KEY, "left_anti").select(*RACE_KEY).checkpoint()
     if not store.was_published(version):
         _write_seasons(store, version, Curated.for_races(feed, _feed_key(good)), good, failed)
     return _summary(store, good)
@@ -170,12 +175,9 @@ def season_load(spark: SparkSession, feed_dir: str, store_root: str,
 
 def _summary(store: CuratedStore, loaded: DataFrame) -> DataFrame:
     """Names and stored row counts of the races in ``loaded``."""
-    only = broadcast_if_small(loaded.select(*RACE_KEY))
-    races = store.read("races").join(only.withColumnRenamed("year", "season_id"), RACES.key,
-                                     "left_semi")
-    facts = [store.read(t).join(only, RACE_KEY, "left_semi")
-             for t in ("race_results", "lap_times", "stints", "rejected_laps")]
-    return load_counts(races, *facts).select(*SUMMARY_COLUMNS)
+    races = loaded.select(*RACE_KEY)
+    return load_counts(*[store.read(t, races) for t in (
+        "races", "race_results", "lap_times", "stints", "rejected_laps")]).select(*SUMMARY_COLUMNS)
 
 
 def qualifying_load(spark: SparkSession, feed_dir: str, store_root: str) -> DataFrame:
@@ -188,7 +190,7 @@ def qualifying_load(spark: SparkSession, feed_dir: str, store_root: str) -> Data
                               QUALIFYING_RESULTS.key)
     version = input_fingerprint([feed.race_schedule, feed.quali_results], "qualifying_load",
                                 store.published_version())
-    store.publish(version, {name: store.write(name, rows, version, cluster_by=RACE_KEY)})
+    store.publish(version, {name: store.write(name, rows, version, RACE_KEY)})
     return store.read(name)
 
 
@@ -202,25 +204,6 @@ def find_race(schedule: DataFrame, series: str, year: int, grand_prix: str) -> D
     return _feed_key(cur.where((F.col("series") == series) & (F.col("event_name") == grand_prix)))
 
 
-def _publish_race_load(spark, store, version, tables: dict[str, DataFrame],
-                       facts: dict[str, DataFrame], races: DataFrame) -> None:
-    """Write merged dimensions and the race's facts, then publish them in one step.
-
-    Facts of a stored table become an overlay covering the race, so the other races' folders
-    are neither rewritten nor removed.
-    """
-    done = store.written(version)
-    paths, overlays = {}, {}
-    for name, df in tables.items():
-        paths[name] = done.get(name) or store.write(name, df, version)
-    for name, rows in facts.items():
-        if store.has(name):
-            overlays[name] = store.overlay(name, rows, races, RACE_KEY, version)
-        else:
-            paths[name] = done.get(name) or store.write(name, rows, version, RACE_KEY)
-    store.publish(version, paths, overlays)
-
-
 def race_load(spark: SparkSession, feed_dir: str, store_root: str, series: str, year: int,
               grand_prix: str) -> DataFrame:
     """Merge one named race into the stored tables: upsert dimensions, replace its facts."""
@@ -234,8 +217,9 @@ def race_load(spark: SparkSession, feed_dir: str, store_root: str, series: str,
     facts = {"lap_times": laps, "stints": segment_stints(laps), "rejected_laps": c.rejected_laps}
     version = input_fingerprint([feed.race_schedule, feed.session_results, feed.lap_feed],
                                 "race_load", series, year, grand_prix, store.published_version())
-    race = race.withColumnRenamed("RoundNumber", "round_number")
-    _publish_race_load(spark, store, version, merged_dimensions(store, c), facts, race)
+    race = race.withColumnRenamed("RoundNumber", "round_number").select(*RACE_KEY).checkpoint()
+    store.publish(version, _write_changes(store, version, merged_dimensions(store, c, race) | facts,
+                                          race))
     return _summary(store, race)
 
 
@@ -303,27 +287,21 @@ def replace_race_load(spark: SparkSession, feed_dir: str, store_root: str, serie
         return spark.createDataFrame([], schema)
     c = Curated.for_races(feed, race)
     new = replacing_tables(c.feed)
-    tables = {}
-    for name, key in REPLACE_KEYS.items():
-        current = store.read(name) if store.has(name) else None
-        tables[name] = dim.replace_by_key(current, new[name], key)
+    race = race.withColumnRenamed("RoundNumber", "round_number").select(*RACE_KEY).checkpoint()
+    tables = {name: dim.replace_by_key(_stored(store, name, race), new[name], key)
+              for name, key in REPLACE_KEYS.items()}
     laps = new["lap_times"].select(*[
         f.name if f.name in new["lap_times"].columns else F.lit(None).cast(f.dataType).alias(f.name)
         for f in LAP_TIMES.schema]).checkpoint()
-    facts = {"lap_times": laps}
+    tables["lap_times"] = laps
     if store.has("stints"):
-        facts["stints"] = spark.createDataFrame([], STINTS.schema)
+        tables["stints"] = spark.createDataFrame([], STINTS.schema)
     version = input_fingerprint([feed.race_schedule, feed.session_results, feed.lap_feed],
                                 "replace_race_load", series, year, grand_prix,
                                 store.published_version())
-    _publish_race_load(spark, store, version, tables, facts,
-                       race.withColumnRenamed("RoundNumber", "round_number"))
-    only = F.broadcast(race.withColumnRenamed("RoundNumber", "round_number"))
-    res = store.read("race_results").join(only, RACE_KEY, "left_semi")
-    lap_rows = store.read("lap_times").join(only, RACE_KEY, "left_semi")
-    base = race.withColumnRenamed("RoundNumber", "round_number")
-    return (base.join(_count_by_race(res, "driver_count"), RACE_KEY, "left")
-            .join(_count_by_race(lap_rows, "lap_count"), RACE_KEY, "left")
+    store.publish(version, _write_changes(store, version, tables, race))
+    return (race.join(_count_by_race(store.read("race_results", race), "driver_count"), RACE_KEY, "left")
+            .join(_count_by_race(store.read("lap_times", race), "lap_count"), RACE_KEY, "left")
             .na.fill(0, ["driver_count", "lap_count"]))
 
 
@@ -336,26 +314,24 @@ def late_lap_merge(spark: SparkSession, store_root: str, feed: Feed, late: DataF
 
     ``late`` holds the newly landed lap messages. Touched races are rebuilt from all their
     messages (stored state is itself derived from the feed), so corrections and repeats resolve
-    exactly as in a full load; untouched race partitions are not rewritten.
+    exactly as in a full load; groups without a touched race are not rewritten.
     Returns per touched race: laps added, laps whose values changed, and stints afterwards.
     """
     store = CuratedStore(spark, store_root)
     touched = broadcast_if_small(late.select(*FEED_RACE_KEY).distinct())
-    touched_c = touched.withColumnRenamed("RoundNumber", "round_number")
+    touched_c = touched.withColumnRenamed("RoundNumber", "round_number").checkpoint()
     # A driver is known by any race's results, so only the laps are restricted.
     c = Curated(feed.replace(lap_feed=feed.lap_feed.join(touched, FEED_RACE_KEY, "left_semi")))
-    before = store.read("lap_times").join(touched_c, RACE_KEY, "left_semi").checkpoint()
+    before = store.read("lap_times", touched_c).checkpoint()
     after = c.lap_times.checkpoint()
     stints = segment_stints(after).checkpoint()
     rejects = c.rejected_laps.checkpoint()
     version = input_fingerprint([feed.lap_feed, late], "late_lap_merge",
                                 store.published_version())
-    overlays = {"lap_times": store.overlay("lap_times", after, touched_c, RACE_KEY, version),
-                "stints": store.overlay("stints", stints, touched_c, RACE_KEY, version)}
+    tables = {"lap_times": after, "stints": stints}
     if store.has("rejected_laps"):
-        overlays["rejected_laps"] = store.overlay("rejected_laps", rejects, touched_c, RACE_KEY,
-                                                  version)
-    store.publish(version, overlays=overlays)
+        tables["rejected_laps"] = rejects
+    store.publish(version, _write_changes(store, version, tables, touched_c))
     key = LAP_TIMES.key
     vals = [c for c in LAP_TIMES.columns if c not in key]
     b = before.select(*key, F.struct(*vals).alias("_b"))
@@ -392,7 +368,7 @@ def store_all(spark: SparkSession, store_root: str, feed: Feed) -> CuratedStore:
         if name == "stints":
             rows = segment_stints(store.read_path(paths["lap_times"]))
         by_race = RACE_KEY if set(RACE_KEY) <= set(rows.columns) else ()
-        paths[name] = store.write(name, rows, version, cluster_by=by_race)
+        paths[name] = store.write(name, rows, version, by_race or (RACES.key if name == "races" else ()))
     store.publish(version, paths)
     return store
 
@@ -405,8 +381,9 @@ FACT_SPECS = (LAP_TIMES, STINTS)
 
 
 def write_facts(store: CuratedStore, laps: DataFrame, stints: DataFrame, version: str) -> None:
-    """Store lap and stint facts split by race, as new base folders published together."""
-    paths = {spec.name: store.write(spec.name, df.select(*spec.columns), version, RACE_KEY)
+    """Store lap and stint facts split by race, published together."""
+    paths = {spec.name: store.write(spec.name, df.select(*spec.columns), version, RACE_KEY,
+                                     folder_per_race=True)
              for spec, df in zip(FACT_SPECS, (laps, stints))}
     store.publish(version, paths)
 
@@ -414,10 +391,9 @@ def write_facts(store: CuratedStore, laps: DataFrame, stints: DataFrame, version
 def rewrite_races(store: CuratedStore, laps: DataFrame, stints: DataFrame, races: DataFrame,
                   version: str) -> None:
     """Replace the facts of ``races`` with the given rows; a race without rows ends empty."""
-    overlays = {spec.name: store.overlay(spec.name, df.select(*spec.columns), races, RACE_KEY,
-                                         version)
-                for spec, df in zip(FACT_SPECS, (laps, stints))}
-    store.publish(version, overlays=overlays)
+    paths = {spec.name: store.replace_races(spec.name, df.select(*spec.columns), races, version)
+             for spec, df in zip(FACT_SPECS, (laps, stints))}
+    store.publish(version, paths)
 
 
 def read_facts(store: CuratedStore) -> dict[str, DataFrame]:
@@ -471,7 +447,7 @@ def schema_catalog(spark: SparkSession, store_root: str, version: str = "empty")
     paths = {}
     for spec in CURATED.values():
         empty = spark.createDataFrame([], spec.schema)
-        paths[spec.name] = store.write(spec.name, empty, version, spec.partition_by)
+        paths[spec.name] = store.write(spec.name, empty, version, RACE_TABLES.get(spec.name, ()))
     store.publish(version, paths)
     rows = []
     for spec in CURATED.values():

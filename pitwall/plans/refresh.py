@@ -52,15 +52,14 @@ def refresh_reports(store: CuratedStore, race: Sequence | None = None) -> DataFr
     c = StoredCurated(store)
     version = fingerprint("reports", race, store.published_version())
     paths = {name: store.write(name, rows, version) for name, rows in report_tables(c).items()}
-    overlays = {}
     for name, rows in race_tables(c, race).items():
-        if race is not None and store.has(name):
+        if race is None:
+            paths[name] = store.write(name, rows, version, RACE_KEY)
+        else:
             only = store.spark.createDataFrame([tuple(race)],
                                                "series string, year int, round_number int")
-            overlays[name] = store.overlay(name, rows, only, RACE_KEY, version)
-        else:
-            paths[name] = store.write(name, rows, version, cluster_by=RACE_KEY)
-    store.publish(version, paths, overlays)
+            paths[name] = store.replace_races(name, rows, only, version)
+    store.publish(version, paths)
     return reduce(DataFrame.unionByName, [
         store.read(name).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("table_name"), "row_count") for name in [*paths, *overlays]])
+        .select(F.lit(name).alias("table_name"), "row_count") for name in paths])

@@ -11,17 +11,14 @@ A load writes every table of its version to a fresh folder, records each finishe
 folders. Readers resolve tables through the latest publication, so they see either the
 previous complete set or the new one, never a mix.
 
-Race-level replacement never rewrites or deletes anything: the new rows of the touched races
-go to a fresh *overlay* folder together with the list of races they cover, and the table's
-publication entry gains that overlay. A reader takes each race from the latest overlay that
-covers it, else from the base folder, so an overlay may also leave a race with no rows, and
-untouched races are not rewritten. :meth:`CuratedStore.compact` folds the overlays into a new
-base folder when they pile up.
-
-Partitioned tables are hash-partitioned on their partition columns before writing, so each
-race folder receives one file instead of one per writing task. Library code never removes a
-file: a stopped load leaves at most some unpublished folders, and a restarted load with the
-same version finds the finished tables in ``_progress`` and writes only the rest.
+Tables with race columns are stored in groups of races: one folder for each year and bucket of
+its races. Replacing races writes fresh folders for the groups they belong to and copies the other
+races of these groups; all other groups stay as they are, and reading chosen races opens only
+their groups' folders. The number of groups grows with the years, not with the rows.
+
+Library code never removes a file: a stopped load leaves at most some unpublished folders, and a
+restarted load with the same version finds the finished tables in ``_progress`` and writes only
+the rest.
 """
 
 from __future__ import annotations
@@ -32,19 +29,41 @@ import time
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.operators.joins import broadcast_if_small
+from pitwall.schemas import RACE_KEY
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()), T.StructField("table_name", T.StringType()),
     T.StructField("path", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("tables", T.StringType()), T.StructField("schema", T.StringType()),
+    T.StructField("details", T.StringType()),
 ])
 
-RACE_COLUMNS = ("series", "year", "round_number")
+#: Groups into which the races of a year are split.
+GROUPS_A_YEAR = 8
+_GROUP = "storage_group"
+
+
+def _group(key: Sequence[str], folder_per_race: bool) -> Column:
+    """Group of the race that the columns ``key`` (series, year, round number) name."""
+    series, year, number = map(F.col, key)
+    race = F.xxhash64(series, number.cast("long"))
+    return F.concat_ws("-", F.lit("races"), year,
+                       F.hex(race) if folder_per_race else F.pmod(race, F.lit(GROUPS_A_YEAR)))
+
+
+def _groups(rows: DataFrame, group: Column | str) -> list[str]:
+    return sorted(r[0] for r in rows.select(group).distinct().collect())
+
+
+def _match_races(rows: DataFrame, key: Sequence[str], races: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join with ``races`` (series, year, round number), in which nulls are equal."""
+    races = broadcast_if_small(races.toDF("_series", "_year", "_number").distinct())
+    same = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(key, races.columns)]
+    return rows.join(races, same[0] & same[1] & same[2], how)
 
 
 def fingerprint(*parts: object) -> str:
@@ -69,7 +88,7 @@ class CuratedStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._logs: dict[tuple, list] = {}
-        self._shapes: dict[str, T.StructType] = {}
+        self._written: dict[str, dict] = {}
 
     # logs ------------------------------------------------------------------------------------
     def _log(self, name: str) -> str:
@@ -77,7 +96,7 @@ class CuratedStore:
 
     def _append(self, log: str, rows: list[dict]) -> None:
         seq = time.time_ns()
-        blank = {"tables": None, "path": None, "table_name": None, "schema": None}
+        blank = {"path": None, "table_name": None}
         data = [dict(blank, seq=seq, **r) for r in rows]
         (self.spark.createDataFrame(data, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self._log(log)))
@@ -109,20 +128,19 @@ class CuratedStore:
                 out[r.table_name] = (r.seq, r.path)
         return {k: v[1] for k, v in out.items()}
 
-    def _schema(self, path: str) -> T.StructType:
-        """Schema of a written folder."""
-        if path not in self._shapes:
-            row = self._read_log("_progress", "path", path)[0]
-            self._shapes[path] = T.StructType.fromJson(json.loads(row.schema))
-        return self._shapes[path]
+    def _details(self, path: str) -> dict:
+        """What was noted of a written folder: schema, race columns and groups."""
+        if path not in self._written:
+            self._written[path] = json.loads(self._read_log("_progress", "path", path)[0].details)
+        return self._written[path]
 
     def _entries(self) -> dict[str, dict]:
         rows = self._read_log("_published")
-        return json.loads(rows[0].tables) if rows else {}
+        return json.loads(rows[0].details) if rows else {}
 
-    def published(self) -> dict[str, str]:
-        """Base folder of every table of the latest publication (empty before the first)."""
-        return {k: v["base"] for k, v in self._entries().items()}
+    def published(self) -> dict[str, list[str]]:
+        """Folders of every table of the latest publication (empty before the first)."""
+        return {k: sorted(v["folders"].values()) for k, v in self._entries().items()}
 
     def published_version(self) -> str | None:
         rows = self._read_log("_published")
@@ -132,106 +150,97 @@ class CuratedStore:
         return bool(self._read_log("_published", "version", version))
 
     # tables ----------------------------------------------------------------------------------
-    def _write_folder(self, table: str, df: DataFrame, version: str,
-                      partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> dict:
-        path = f"{self.root}/tables/{table}/{version}-{uuid.uuid4().hex[:8]}"
-        if partition_by or cluster_by:
-            df = df.repartition(*(partition_by or cluster_by))
-        if cluster_by:
-            df = df.sortWithinPartitions(*cluster_by)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._shapes[path] = df.schema
-        return {"version": version, "table_name": table, "path": path,
-                "schema": df.schema.json()}
-
-    def write(self, table: str, df: DataFrame, version: str,
-              partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> str:
-        """Write rows to a fresh folder and record it as written for ``version``.
-
-        ``partition_by`` makes a folder for each value; ``cluster_by`` only keeps equal values
-        together and sorted, so that readers skip files and row groups by their statistics.
-        """
-        entry = self._write_folder(table, df, version, partition_by, cluster_by)
-        self._append("_progress", [entry])
-        return entry["path"]
-
-    def overlay(self, table: str, rows: DataFrame, races: DataFrame, keys: Sequence[str],
-                version: str) -> tuple[str, str]:
-        """Write replacement rows for some races of ``table``; publish with :meth:`publish`.
-
-        The overlay covers the races in ``races`` and those in ``rows``; a covered race
-        without rows ends with none. Overlays are short-lived (until :meth:`compact`), so
-        their rows are clustered by race into a few files rather than split into race
-        folders.
+    def write(self, table: str, df: DataFrame, version: str, race_key: Sequence[str] = (),
+              folder_per_race: bool = False) -> str:
+        """Write the whole table to a fresh folder and record it as written for ``version``.
+
+        ``race_key`` names the columns of series, year and round number. They put races into
+        groups, each race's rows together and sorted. With ``folder_per_race`` each race is a group.
         """
-        keys = list(keys)
-        covered = races.select(*keys).unionByName(rows.select(*keys)).distinct()
-        entries = [self._write_folder(table, rows, version, cluster_by=keys),
-                   self._write_folder(f"{table}.races", covered, version)]
-        self._append("_progress", entries)
-        return entries[0]["path"], entries[1]["path"]
-
-    def publish(self, version: str, tables: dict[str, str] | None = None,
-                overlays: dict[str, tuple[str, str]] | None = None) -> None:
-        """Make new base folders and overlays current for readers, in one appended row.
-
-        An overlay whose columns differ from its table's is refused before anything changes.
+        return self._write(table, df, version, race_key, folder_per_race, None)
+
+    def _write(self, table: str, df: DataFrame, version: str, race_key: Sequence[str],
+               folder_per_race: bool, replaced: list[str] | None) -> str:
+        path = f"{self.root}/tables/{table}/{version}-{uuid.uuid4().hex[:8]}"
+        key = list(race_key)
+        if key:
+            rows = df.withColumn(_GROUP, _group(key, folder_per_race)).repartition(*key)
+            rows.sortWithinPartitions(_GROUP, *key).write.mode("errorifexists").partitionBy(
+                _GROUP).parquet(path)
+            groups = _groups(self.spark.read.schema(f"{_GROUP} string").parquet(path), _GROUP)
+        else:
+            df.write.mode("errorifexists").parquet(path)
+            groups = [""]
+        self._written[path] = {
+            "schema": df.schema.jsonValue(), "race_key": key, "replaced": replaced,
+            "folder_per_race": folder_per_race,
+            "folders": {g: f"{path}/{_GROUP}={g}" if g else path for g in groups}}
+        self._append("_progress", [{"version": version, "table_name": table, "path": path,
+                                    "details": json.dumps(self._written[path])}])
+        return path
+
+    def replace_races(self, table: str, rows: DataFrame, races: DataFrame, version: str,
+                      race_key: Sequence[str] = RACE_KEY) -> str:
+        """Write fresh folders for the groups of ``races``, in which ``rows`` take their place.
+
+        ``races`` has series, year and round number in this order, and ``rows`` has rows of these
+        races only; a race without any ends with none. Rows whose columns differ from the
+        table's are refused. A table not stored yet is written whole.
         """
+        if not self.has(table):
+            return self.write(table, rows, version, race_key)
+        entry = self._entries()[table]
+        new, old = ({f.name: f.dataType.simpleString() for f in schema}
+                    for schema in (rows.schema, T.StructType.fromJson(entry["schema"])))
+        if new != old:
+            raise ValueError(f"rows for {table} have columns {new}; the table has {old}")
+        touched = self._touched(entry, races)
+        kept = _match_races(self._read(entry, touched), race_key, races, "left_anti")
+        return self._write(table, kept.unionByName(rows), version, race_key,
+                           entry["folder_per_race"], touched)
+
+    def publish(self, version: str, tables: dict[str, str]) -> None:
+        """Make written tables and replaced races current for readers, in one appended row."""
         current = self._entries()
-        for name, path in (tables or {}).items():
-            current[name] = {"base": path, "overlays": []}
-        for name, pair in (overlays or {}).items():
-            new, old = ({f.name: f.dataType.simpleString() for f in self._schema(path)}
-                        for path in (pair[0], current[name]["base"]))
-            if new != old:
-                raise ValueError(f"rows for {name} have columns {new}; the table has {old}")
-            current[name]["overlays"] = current[name]["overlays"] + [list(pair)]
-        self._append("_published", [{"version": version, "tables": json.dumps(current)}])
+        for name, path in tables.items():
+            entry = dict(self._details(path))
+            replaced = entry.pop("replaced")
+            if replaced is not None:
+                entry["folders"] = {g: f for g, f in current[name]["folders"].items()
+                                    if g not in replaced} | entry["folders"]
+            current[name] = entry
+        self._append("_published", [{"version": version, "details": json.dumps(current)}])
 
     def has(self, table: str) -> bool:
         return table in self._entries()
 
-    def overlay_count(self, table: str) -> int:
-        return len(self._entries()[table]["overlays"])
-
-    def read(self, table: str, keys: Sequence[str] = RACE_COLUMNS) -> DataFrame:
-        """The published rows of a table, each race from the latest overlay covering it.
-
-        The lists of covered races are broadcast if they are small.
-        """
-        entry = self._entries()[table]
-        base = self.read_path(entry["base"])
-        if not entry["overlays"]:
-            return base
-        keys = list(keys)
-        levels = None
-        for i, (_, races_path) in enumerate(entry["overlays"], start=1):
-            lv = self.read_path(races_path).select(*keys, F.lit(i).alias("_level"))
-            levels = lv if levels is None else levels.unionByName(lv)
-        winners = broadcast_if_small(levels.groupBy(*keys).agg(F.max("_level").alias("_level")))
-        out = base.join(winners.select(*keys), keys, "left_anti")
-        for i, (rows_path, _) in enumerate(entry["overlays"], start=1):
-            mine = winners.where(F.col("_level") == i).select(*keys)
-            out = out.unionByName(self.read_path(rows_path).join(mine, keys, "left_semi"))
-        return out
-
-    def read_path(self, path: str) -> DataFrame:
-        """The rows of a written folder, with the columns in the order they were written."""
-        schema = self._schema(path)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-    def replace_races(self, table: str, rows: DataFrame, partition_by: Sequence[str],
-                      races: DataFrame | None = None, version: str | None = None) -> None:
-        """Replace the rows of the races in ``rows`` (and in ``races``) of a published table."""
-        version = version or f"replace-{uuid.uuid4().hex[:8]}"
-        pair = self.overlay(table, rows, races if races is not None else rows, partition_by,
-                            version)
-        self.publish(version, overlays={table: pair})
-
-    def compact(self, table: str, partition_by: Sequence[str], version: str) -> None:
-        """Fold a table's overlays into a new base folder (nothing is removed)."""
-        path = self.write(table, self.read(table, partition_by), version, partition_by)
-        self.publish(version, tables={table: path})
+    def read(self, table: str, races: DataFrame | None = None) -> DataFrame:
+        """The published rows of a table, or those of ``races`` (series, year, round number)."""
+        return self._read_races(self._entries()[table], races)
+
+    def _read_races(self, entry: dict, races: DataFrame | None) -> DataFrame:
+        if races is None:
+            return self._read(entry, list(entry["folders"]))
+        return _match_races(self._read(entry, self._touched(entry, races)), entry["race_key"], races,
+                            "left_semi")
+
+    def read_path(self, path: str, races: DataFrame | None = None) -> DataFrame:
+        """The rows that were written to a folder, published or not; with ``races``, only theirs."""
+        return self._read_races(self._details(path), races)
+
+    def _touched(self, entry: dict, races: DataFrame) -> list[str]:
+        """Stored groups that may hold ``races``; a table without groups is one."""
+        if not entry["race_key"]:
+            return list(entry["folders"])
+        groups = _groups(races, _group(races.columns, entry["folder_per_race"]))
+        return [g for g in groups if g in entry["folders"]]
+
+    def _read(self, entry: dict, groups: Sequence[str]) -> DataFrame:
+        schema = T.StructType.fromJson(entry["schema"])
+        if not groups:
+            return self.spark.createDataFrame([], schema)
+        return self._scan(schema, [entry["folders"][g] for g in groups])
+
+    def _scan(self, schema: T.StructType, folders: list[str]) -> DataFrame:
+        """Rows of folders, with the columns in the order they were written."""
+        return self.spark.read.schema(schema).parquet(*folders).select(*schema.fieldNames())

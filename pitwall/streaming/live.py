@@ -6,8 +6,8 @@ a stored lap state in ``foreachBatch``:
 * messages are checked against the fixed schedule and results; refused ones join the stored
   quarantine of their race, one row per distinct message;
 * accepted messages are collapsed to the latest per lap and merged with the stored state of
-  the races they touch, again keeping the latest message per lap; only those races get new
-  folders (store overlays), and nothing is deleted. A batch replayed after a restart finds
+  the races they touch, again keeping the latest message per lap; only the stored
+  groups of these races are read and written, and nothing is deleted. A batch replayed after a restart finds
   its own publication and changes nothing;
 * for the compound pace, exact per race and compound power sums are recomputed for the
   touched races and stored beside the state; the comparison is a small aggregate over them.
@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions import scalars as X
 from pitwall.operators import laps as lap_ops
-from pitwall.operators.joins import broadcast_if_small
 from pitwall.operators.messages import ORDER_FIELDS, collapse_messages
 from pitwall.schemas import FEED_RACE_KEY, LAP_FEED, LAP_TIMES, RACE_KEY
 from pitwall.sources.store import CuratedStore
@@ -34,10 +33,6 @@ from pitwall.sources.store import CuratedStore
 STATE_COLUMNS = lap_ops.LAP_KEY + lap_ops.LAP_VALUES + list(ORDER_FIELDS)
 
 
-#: Overlays a stored table may collect before the merger folds them into a new base folder.
-COMPACT_AFTER = 16
-
-
 def _state_schema() -> T.StructType:
     fields = {f.name: f for f in LAP_FEED.fields}
     return T.StructType([fields[c] for c in STATE_COLUMNS])
@@ -76,7 +71,7 @@ class LapBatchMerger:
     """``foreachBatch`` function merging micro-batches of lap messages into a stored state.
 
     The state (latest message per lap), the quarantine and the compound partial sums live in a
-    :class:`~pitwall.sources.store.CuratedStore`. Each batch writes overlays for the races it
+    :class:`~pitwall.sources.store.CuratedStore`. Each batch replaces the races it
     touches and publishes them in one step named after the batch id; a batch replayed after a
     restart finds its publication and does nothing.
     """
@@ -99,37 +94,22 @@ class LapBatchMerger:
         rejects = lap_ops.quarantine_laps(batch, self.schedule, self.results, checked)
         incoming = lap_ops.accepted_laps(batch, self.schedule, self.results, checked).select(
             *STATE_COLUMNS)
-        touched = broadcast_if_small(
-            incoming.select(*FEED_RACE_KEY).unionByName(
-                rejects.select("series", "year", F.col("round_number").alias("RoundNumber")))
-            .distinct()).checkpoint()
-        touched_c = touched.withColumnRenamed("RoundNumber", "round_number")
-
-        old = (store.read("lap_state", FEED_RACE_KEY).join(touched, FEED_RACE_KEY, "left_semi")
-               if store.has("lap_state") else None)
+        touched = incoming.select(*FEED_RACE_KEY).union(
+            rejects.select(*RACE_KEY)).distinct().checkpoint()
+
+        old = store.read("lap_state", touched) if store.has("lap_state") else None
         both = incoming if old is None else old.unionByName(incoming)
         state = collapse_messages(both, lap_ops.LAP_KEY, last=lap_ops.LAP_VALUES).select(
             *lap_ops.LAP_KEY, *lap_ops.LAP_VALUES, F.col("last_load_order").alias("load_order"),
             F.col("last_msg_id").alias("msg_id")).checkpoint()
-        old_rej = (store.read("rejected_laps").join(touched_c, RACE_KEY, "left_semi")
-                   if store.has("rejected_laps") else None)
+        old_rej = store.read("rejected_laps", touched) if store.has("rejected_laps") else None
         rej = (rejects if old_rej is None else old_rej.unionByName(rejects)).dropDuplicates(
             ["msg_id"]).checkpoint()
-        new = {"lap_state": (state, touched, FEED_RACE_KEY),
-               "rejected_laps": (rej, touched_c, RACE_KEY)}
+        new = {"lap_state": (state, FEED_RACE_KEY), "rejected_laps": (rej, RACE_KEY)}
         if self.track_compound_pace:
-            new["compound_partials"] = (compound_partials(stored_laps(state)).checkpoint(),
-                                        touched_c, RACE_KEY)
-        bases, overlays = {}, {}
-        for name, (rows, races, keys) in new.items():
-            if store.has(name):
-                overlays[name] = store.overlay(name, rows, races, keys, version)
-            else:
-                bases[name] = store.write(name, rows, version, keys)
-        store.publish(version, bases, overlays)
-        for name, (_, _, keys) in new.items():
-            if store.overlay_count(name) >= COMPACT_AFTER:
-                store.compact(name, keys, f"{version}-compact")
+            new["compound_partials"] = compound_partials(stored_laps(state)), RACE_KEY
+        store.publish(version, {name: store.replace_races(name, rows, touched, version, key)
+                                for name, (rows, key) in new.items()})
 
 
 def start_lap_ingest(spark: SparkSession, source_dir: str, schedule: DataFrame,
@@ -157,7 +137,7 @@ def read_live_laps(spark: SparkSession, store_root: str) -> DataFrame:
     store = CuratedStore(spark, store_root)
     if not store.has("lap_state"):
         return stored_laps(spark.createDataFrame([], _state_schema()))
-    return stored_laps(store.read("lap_state", FEED_RACE_KEY)).select(*LAP_TIMES.columns)
+    return stored_laps(store.read("lap_state")).select(*LAP_TIMES.columns)
 
 
 def read_live_rejects(spark: SparkSession, store_root: str) -> DataFrame:

@@ -207,12 +207,31 @@ def test_other_columns_are_refused_before_publication(spark):
     rows = spark.createDataFrame([("Test Cup", 2023, 1, 5)], "series string, year int, "
                                                              "round_number int, n int")
     store.publish("a", {"t": store.write("t", rows, "a")})
-    pair = store.overlay("t", rows.drop("n"), rows, key, "b")
     with pytest.raises(ValueError):
-        store.publish("b", overlays={"t": pair})
+        store.replace_races("t", rows.drop("n"), rows.select(*key), "b")
     assert store.read("t").count() == 1
 
 
+def test_replacing_races_leaves_other_groups_alone(spark):
+    store = CuratedStore(spark, fresh_work_dir(spark, "test-groups"))
+    key = ["series", "year", "round_number"]
+    table = "series string, year int, round_number int, n int"
+    races = [(s, y, r) for s in ("Test Cup", "", None) for y in (2022, 2023, None) for r in (1, 2, 3, None)]
+    want = {race: [race + (n,) for n in range(3)] for race in races}
+    rows = spark.createDataFrame([row for part in want.values() for row in part], table)
+    store.publish("a", {"t": store.write("t", rows, "a", key)})
+    before = set(store.published()["t"])
+    for i, race in enumerate([("Test Cup", 2023, 2), (None, 2022, None), ("New Cup", 2024, 1)]):
+        want[race] = [race + (9,)] if i != 1 else []
+        new, only = spark.createDataFrame(want[race], table), spark.createDataFrame([race], table[:-7])
+        store.publish(f"b{i}", {"t": store.replace_races("t", new, only, f"b{i}")})
+        assert_same_rows(rows_of_spark(store.read("t")), [row for part in want.values() for row in part])
+        assert_same_rows(rows_of_spark(store.read("t", only)), want[race])
+        now = set(store.published()["t"])
+        assert len(before - now) <= 1 and len(now - before) <= 1
+        before = now
+
+
 def test_late_laps_of_a_session_without_results(spark):
     """A testing session has laps but no results; its drivers are known from other races."""
     f = feedrows.feed(
