@@ -10,7 +10,9 @@ a stored lap state in ``foreachBatch``:
   groups of these races are read and written, and nothing is deleted. A batch replayed after a restart finds
   its own publication and changes nothing;
 * for the compound pace, exact per race and compound power sums are recomputed for the
-  touched races and stored beside the state; the comparison is a small aggregate over them.
+  touched races and stored beside the state; the comparison is a small aggregate over them;
+* if wanted, the stints of the touched races are segmented anew from their merged laps, so a late or
+  corrected lap may lengthen, split or join stints, and stored stints always belong to the stored laps.
 
 No watermark is set: a message is never dropped for arriving late. The stored state is the lap
 table itself, so no unbounded streaming state is kept in the state store, and the query resumes
@@ -27,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall.functions import scalars as X
 from pitwall.operators import laps as lap_ops
 from pitwall.operators.messages import ORDER_FIELDS, collapse_messages
-from pitwall.schemas import FEED_RACE_KEY, LAP_FEED, LAP_TIMES, RACE_KEY
+from pitwall.operators.stints import segment_stints
+from pitwall.schemas import FEED_RACE_KEY, LAP_FEED, LAP_TIMES, RACE_KEY, STINTS
 from pitwall.sources.store import CuratedStore
 
 STATE_COLUMNS = lap_ops.LAP_KEY + lap_ops.LAP_VALUES + list(ORDER_FIELDS)
@@ -77,13 +80,14 @@ class LapBatchMerger:
     """
 
     def __init__(self, store_root: str, schedule: DataFrame, results: DataFrame,
-                 track_compound_pace: bool = True):
+                 track_compound_pace: bool = True, track_stints: bool = False):
         self.store_root = store_root
         # Only the race keys and driver codes of the fixed inputs are used; keep them cached
         # so each micro-batch does not recompute them.
         self.schedule = schedule.select(*FEED_RACE_KEY).distinct().cache()
         self.results = results.select("Abbreviation").distinct().cache()
         self.track_compound_pace = track_compound_pace
+        self.track_stints = track_stints
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         store = CuratedStore(batch.sparkSession, self.store_root)
@@ -108,13 +112,16 @@ class LapBatchMerger:
         new = {"lap_state": (state, FEED_RACE_KEY), "rejected_laps": (rej, RACE_KEY)}
         if self.track_compound_pace:
             new["compound_partials"] = compound_partials(stored_laps(state)), RACE_KEY
+        if self.track_stints:
+            new["stints"] = segment_stints(stored_laps(state)), RACE_KEY
         store.publish(version, {name: store.replace_races(name, rows, touched, version, key)
                                 for name, (rows, key) in new.items()})
 
 
 def start_lap_ingest(spark: SparkSession, source_dir: str, schedule: DataFrame,
                      results: DataFrame, store_root: str, max_files_per_trigger: int | None = None,
-                     available_now: bool = True, track_compound_pace: bool = True) -> StreamingQuery:
+                     available_now: bool = True, track_compound_pace: bool = True,
+                     track_stints: bool = False) -> StreamingQuery:
     """Start the continuous lap ingestion from landed lap files under ``source_dir``.
 
     With ``available_now`` the query processes everything landed so far and stops; otherwise it
@@ -125,7 +132,7 @@ def start_lap_ingest(spark: SparkSession, source_dir: str, schedule: DataFrame,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir).select(*[f.name for f in LAP_FEED.fields])
     writer = (stream.writeStream.foreachBatch(
-        LapBatchMerger(store_root, schedule, results, track_compound_pace))
+        LapBatchMerger(store_root, schedule, results, track_compound_pace, track_stints))
         .option("checkpointLocation", _checkpoint_location(store_root)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
@@ -140,6 +147,12 @@ def read_live_laps(spark: SparkSession, store_root: str) -> DataFrame:
     return stored_laps(store.read("lap_state")).select(*LAP_TIMES.columns)
 
 
+def read_live_stints(spark: SparkSession, store_root: str) -> DataFrame:
+    """Current stints of a live ingestion that tracks them; none before its first batch."""
+    store = CuratedStore(spark, store_root)
+    return store.read("stints") if store.has("stints") else spark.createDataFrame([], STINTS.schema)
+
+
 def read_live_rejects(spark: SparkSession, store_root: str) -> DataFrame:
     """Quarantined messages of a live ingestion, one row per distinct message."""
     return CuratedStore(spark, store_root).read("rejected_laps")

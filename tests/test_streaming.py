@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import feedrows
 from sqlcheck import assert_same_rows, rows_of_spark
 from pitwall.plans import reports
 from pitwall.plans.curated import Curated
@@ -27,14 +28,39 @@ def test_stream_with_restart_equals_batch(spark, sf001):
     root = fresh_work_dir(spark, "test-live")
     _land(spark, laps, landing, early)
     live.start_lap_ingest(spark, landing, feed.race_schedule, feed.session_results, root,
-                          max_files_per_trigger=16).awaitTermination()
+                          max_files_per_trigger=16, track_stints=True).awaitTermination()
     # The query stopped; more laps land, and a new run resumes from the checkpoint.
     _land(spark, laps, landing, ~early)
     live.start_lap_ingest(spark, landing, feed.race_schedule, feed.session_results, root,
-                          max_files_per_trigger=16).awaitTermination()
+                          max_files_per_trigger=16, track_stints=True).awaitTermination()
     batch = Curated(feed)
     assert_same_rows(rows_of_spark(live.read_live_laps(spark, root)), rows_of_spark(batch.lap_times))
+    assert_same_rows(rows_of_spark(live.read_live_stints(spark, root)), rows_of_spark(batch.stints))
     assert_same_rows(rows_of_spark(live.read_live_rejects(spark, root).select(*batch.rejected_laps.columns)),
                      rows_of_spark(batch.rejected_laps))
     assert_same_rows(rows_of_spark(live.read_live_compound_pace(spark, root)),
                      rows_of_spark(reports.compound_performance(batch.lap_times)), rel=1e-12)
+
+
+def test_late_and_corrected_laps_repair_stints(spark):
+    """Made-up laps: a gap is filled, a stint split and joined again, and a driver left alone."""
+    f = feedrows.feed(spark, [feedrows.race()], [feedrows.result("AAA"), feedrows.result("BBB")])
+    merge = live.LapBatchMerger(fresh_work_dir(spark, "test-stints"), f.race_schedule,
+                                f.session_results, track_compound_pace=False, track_stints=True)
+    assert live.read_live_stints(spark, merge.store_root).count() == 0
+    batches = [
+        ([("AAA", 1, "SOFT"), ("AAA", 4, "SOFT"), ("BBB", 1, "HARD")], [(1, 1, 4, "SOFT", 2)]),
+        ([("AAA", 2, "SOFT"), ("AAA", 3, "HARD")],
+         [(1, 1, 2, "SOFT", 2), (2, 3, 3, "HARD", 1), (3, 4, 4, "SOFT", 1)]),
+        ([("AAA", 3, "SOFT")], [(1, 1, 4, "SOFT", 4)]),
+    ]
+    for epoch, (laps, want) in enumerate(batches):
+        rows = [feedrows.lap(d, n, Compound=c, load_order=10 * epoch + i)
+                for i, (d, n, c) in enumerate(laps)]
+        batch = feedrows.feed(spark, [], [], rows).lap_feed
+        for _ in range(2 if epoch == 1 else 1):  # a batch repeated after a restart changes nothing
+            merge(batch, epoch)
+        stints = live.read_live_stints(spark, merge.store_root).orderBy("driver_id", "stint_number")
+        got = [tuple(r) for r in stints.select("driver_id", "stint_number", "start_lap", "end_lap",
+                                               "tire_compound", "stint_length").collect()]
+        assert got == [("AAA", *w) for w in want] + [("BBB", 1, 1, 1, "HARD", 1)]
