@@ -22,7 +22,7 @@ def pit_stops(laps: DataFrame, schedule: DataFrame, results: DataFrame) -> DataF
     """One row per pit stop: in-lap, out-lap, pit-lane seconds, compounds before and after."""
     acc = lap_ops.accepted_laps(laps, schedule, results)
     latest = lap_ops.collapse_messages(
-        acc.repartition(*lap_ops.FEED_RACE_KEY), lap_ops.LAP_KEY,
+        lap_ops.by_race(acc, laps), lap_ops.LAP_KEY,
         last=["Compound", "PitInTime", "PitOutTime"])
     rows = latest.select(
         "series", "year", F.col("RoundNumber").alias("round_number"),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedrows import feed, lap, race, result
+from pitwall.operators import laps as lap_ops
 from pitwall.operators.pitstops import pit_stops
 
 NAN = float("nan")
@@ -37,6 +39,17 @@ def test_a_missing_out_mark_does_not_take_the_next_stops(spark):
     assert got == [(2, None, None), (8, 9, 20.0), (9, 10, 21.0)]
 
 
+def test_many_laps_are_dealt_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lap_ops, "LAPS_PER_TASK", 4)
+    rounds = range(1, 61)
+    f = feed(spark, [race(rnd=r) for r in rounds], [result("AAA")],
+             [lap("AAA", n, rnd=r, PitInTime=100.0 * n) for r in rounds for n in (1, 2)])
+    stops = pit_stops(f.lap_feed, f.race_schedule, f.session_results)
+    per_task = [r["count"] for r in stops.groupBy(F.spark_partition_id()).count().collect()]
+    # 30 partitions for 60 races of two laps; hashing puts a few races together.
+    assert sum(per_task) == 120 and len(per_task) > 15 and max(per_task) <= 16
+
+
 def test_runs_on_sample_tables(spark, sf001):
     from pitwall import jobs
     df = jobs.pit_stops(spark, sf001)
