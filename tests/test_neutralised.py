@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedrows import feed, lap, race, result
+from pitwall.operators import laps as lap_ops
 from pitwall.operators import models, pace, undercuts
 from pitwall.operators.neutralised import neutralised_laps, untime_neutralised
 from pitwall.plans import reports
@@ -75,3 +77,14 @@ def test_laps_are_shuffled_once(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("REPARTITION_BY_COL") == 1, job.__name__
         assert not re.findall(r"Exchange hashpartitioning\([^)]*round_number", plan), job.__name__
+
+
+def test_gaps_of_many_laps_are_dealt_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lap_ops, "LAPS_PER_TASK", 4)
+    monkeypatch.setattr(lap_ops, "FEW_LAPS", 100)
+    rounds = range(1, 61)
+    c = Curated(feed(spark, [race(rnd=r) for r in rounds], [result("AAA")],
+                     [lap("AAA", n, rnd=r) for r in rounds for n in (1, 2)]))
+    per_task = [r["count"] for r in pace.lap_gaps(c.flagged_laps)
+                .groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 120 and len(per_task) > 15 and max(per_task) <= 16

@@ -41,6 +41,7 @@ def test_a_missing_out_mark_does_not_take_the_next_stops(spark):
 
 def test_many_laps_are_dealt_over_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(lap_ops, "LAPS_PER_TASK", 4)
+    monkeypatch.setattr(lap_ops, "FEW_LAPS", 100)
     rounds = range(1, 61)
     f = feed(spark, [race(rnd=r) for r in rounds], [result("AAA")],
              [lap("AAA", n, rnd=r, PitInTime=100.0 * n) for r in rounds for n in (1, 2)])
