@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from feedrows import feed, lap, race, result
+from pitwall.operators import laps as lap_ops
 from pitwall.operators.quality import constraint_violations
+from pitwall.plans.curated import Curated
 from pitwall.schemas import DRIVERS, LAP_TIMES, RACE_RESULTS, RACES, STINTS, TEAMS
 
 
@@ -34,3 +37,15 @@ def test_each_rule_is_reported_once(spark):
         ("race_results", "reference", "series|year|round_number", "Cup|2023|9|ZZZ"),
         ("lap_times", "length", "tire_compound", "Cup|2023|1|AAA|1"),
     ])
+
+
+def test_many_laps_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(lap_ops, "LAPS_PER_TASK", 4)
+    monkeypatch.setattr(lap_ops, "FEW_LAPS", 10)
+    c = Curated(feed(spark, [race()], [result("AAA")], [lap("AAA", n) for n in range(1, 21)],
+                     lookup=[{"driver_id": "AAA", "driver_name": "Ann"}]))
+    found = constraint_violations(c.races, c.teams, c.drivers, c.race_results, c.lap_times, c.stints)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Every reading of the laps gets 20 / 4 partitions, which adaptive execution does not merge.
+    assert plan.count("5), REPARTITION_BY_NUM") >= 3 and "REPARTITION_BY_COL" not in plan
+    assert found.count() == 0
