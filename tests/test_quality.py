@@ -49,3 +49,14 @@ def test_many_laps_are_dealt_by_their_number(spark, monkeypatch):
     # Every reading of the laps gets 20 / 4 partitions, which adaptive execution does not merge.
     assert plan.count("5), REPARTITION_BY_NUM") >= 3 and "REPARTITION_BY_COL" not in plan
     assert found.count() == 0
+
+
+def test_scan_tasks_need_not_sort_many_laps(spark, monkeypatch):
+    monkeypatch.setattr(lap_ops, "LAPS_PER_TASK", 1)
+    monkeypatch.setattr(lap_ops, "FEW_LAPS", 10)
+    c = Curated(feed(spark, [race()], [result("AAA")], [lap("AAA", n) for n in range(1, 251)],
+                     lookup=[{"driver_id": "AAA", "driver_name": "Ann"}]))
+    found = constraint_violations(c.races, c.teams, c.drivers, c.race_results, c.lap_times, c.stints)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Spark writes 200 partitions without sorting; for 250 a scan task would sort its laps first.
+    assert plan.count(" 200), REPARTITION_BY_NUM") >= 3 and " 250), REPARTITION_BY_NUM" not in plan
